@@ -22,6 +22,7 @@ from clickpulse.schemas import EVENT_FIELDS, LAKE_COLUMNS
 from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
 from clickpulse.sources import topic as tp
+from clickpulse.streaming import jobs as sj
 from clickpulse.streaming import replay as rp
 from clickpulse.workspace import new_folder
 
@@ -333,6 +334,111 @@ def speed_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return rp.reconcile(stream_counts, lake_counts)
 
 
+# ---------------------------------------------------------------- live streams
+
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's retained topic copy consumed as a stream (Kafka columns)."""
+    return tp.subscribe(tp.read_topic_files_stream(spark, folder, "click_messages.parquet"))
+
+
+def _run_to_end(*queries, timeout_s: int = 3600) -> None:
+    for q in queries:
+        if not q.awaitTermination(timeout_s):
+            q.stop()
+            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def _archive(spark: SparkSession, source: DataFrame, trigger: str | None) -> tuple[str, str]:
+    root = new_folder(spark, "archive")
+    lake_path, quarantine = f"{root}/lake", f"{root}/quarantine"
+    _run_to_end(sj.archive_stream(source, lake_path, quarantine, f"{root}/checkpoint", trigger))
+    return lake_path, quarantine
+
+
+def stream_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the whole retained topic into a new lake as a stream that stops when caught up,
+    then scan the lake folder."""
+    lake_path, _ = _archive(spark, _topic_stream(spark, folder), "availableNow")
+    return lk.read_lake(spark, lake_path)
+
+
+def stream_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic from the lake's archived offsets onward; returns the appended rows."""
+    source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
+    lake_path, _ = _archive(spark, source, "availableNow")
+    return lk.read_lake(spark, lake_path)
+
+
+def lake_recover_without_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """After losing the archive's checkpoint: resume from the lake's offsets into a new folder
+    with a new checkpoint, and read the old lake and the new folder together."""
+    old = tables.lake(spark, folder)
+    source = sj.resume_after_lake(_topic_stream(spark, folder), old)
+    lake_path, _ = _archive(spark, source, "availableNow")
+    return old.unionByName(lk.read_lake(spark, lake_path))
+
+
+def _serve(spark: SparkSession, events: DataFrame, views: dict, trigger: str | None) -> sj.ServedTable:
+    root = new_folder(spark, "served")
+    served = sj.ServedTable(f"{root}/tables", views)
+    _run_to_end(sj.serve_stream(sj.running_activity_and_sketches(events), served,
+                                f"{root}/checkpoint", trigger))
+    return served
+
+
+def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "availableNow") -> DataFrame:
+    """The streaming job: resume after the lake's offsets, archive and quarantine, and serve
+    running counts, views per purchase and estimated visitors per product and hour.
+
+    Returns the two served tables joined, read from a session other than the streaming one.
+    """
+    source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
+    root = new_folder(spark, "streaming-job")
+    archive = sj.archive_stream(source, f"{root}/lake", f"{root}/quarantine",
+                                f"{root}/checkpoint-archive", trigger)
+    served = sj.ServedTable(f"{root}/tables", {
+        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view})
+    events = sj.event_stream(source, dedup_delay="10 minutes")
+    counts = sj.serve_stream(sj.running_activity_and_sketches(events), served,
+                             f"{root}/checkpoint-serve", trigger)
+    _run_to_end(archive, counts)
+    reader = spark.newSession()
+    activity = sj.read_served(reader, "activity_by_product")
+    visitors = sj.read_served(reader, "visitors_by_product")
+    return activity.join(visitors, ["product", "timestamp_hour"], "full")
+
+
+def stream_live_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts served as a named table every micro-batch, read from another session."""
+    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    _serve(spark, events, {"activity_by_product": sj.activity_view}, "availableNow")
+    return sj.read_served(spark.newSession(), "activity_by_product")
+
+
+def stream_visitors_live_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Running visitor estimates served as a named table, read from another session."""
+    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    _serve(spark, events, {"visitors_by_product": sj.visitors_view}, "availableNow")
+    return sj.read_served(spark.newSession(), "visitors_by_product")
+
+
+def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each micro-batch's visitor sketches into a stored, versioned sketch table; returns
+    the final version's keys with estimates, last-seen times and versions."""
+    root = new_folder(spark, "sketch-table")
+    table = sj.SketchTable(f"{root}/table")
+    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    query = sj.sketch_table_stream(events, table, f"{root}/checkpoint", "availableNow")
+    _run_to_end(query)
+    last = query.lastProgress["batchId"] if query.lastProgress else 0
+    stored = spark.read.parquet(table.version_path(last))
+    return stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors"),
+                         "last_seen", "version")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "tables", "act", "bo", "off", "sk", "bj",
-    "pub", "cat", "lk", "tp", "rp", "new_folder", "EVENT_FIELDS", "LAKE_COLUMNS"}]
+    "pub", "cat", "lk", "tp", "rp", "sj", "new_folder", "EVENT_FIELDS", "LAKE_COLUMNS"}]
