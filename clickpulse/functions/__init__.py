@@ -8,6 +8,7 @@ from clickpulse.functions.columns import (
     event_json,
     hour_bucket,
     int_div,
+    log_fields,
     log_line,
     sketch_key,
     strip_one_cr,
@@ -16,5 +17,5 @@ from clickpulse.functions.columns import (
 
 __all__ = [
     "MS_PER_HOUR", "action_counts", "csv_field_split", "day_bucket", "event_json", "hour_bucket",
-    "int_div", "log_line", "sketch_key", "strip_one_cr", "views_per_purchase",
+    "int_div", "log_fields", "log_line", "sketch_key", "strip_one_cr", "views_per_purchase",
 ]

@@ -66,11 +66,11 @@ def sketch_key(visitor: Column | str = "visitor") -> Column:
 
 def strip_one_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), "\r\\z", "")
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike('(?s)^".*"$')
+    quoted = field.rlike('(?s)^".*"\\z')
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -99,10 +99,15 @@ def event_json(prefix: str = "") -> Column:
     )
 
 
-def log_line() -> Column:
-    """The event as one tab-separated log line ending in a newline.
+def log_fields() -> Column:
+    """The event's fields joined by tabs, in wire order; a null field prints as ``null``.
 
-    Fields in wire order, no quoting or escaping; a null field prints as ``null``.
+    No quoting or escaping: tabs, quotes or non-ASCII inside a field pass through unchanged.
     """
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in EVENT_FIELDS]
-    return F.concat(F.concat_ws("\t", *parts), F.lit("\n"))
+    return F.concat_ws("\t", *parts)
+
+
+def log_line() -> Column:
+    """The event as one tab-separated log line ending in a newline."""
+    return F.concat(log_fields(), F.lit("\n"))

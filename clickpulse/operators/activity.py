@@ -135,4 +135,4 @@ GROUP BY product
 
 def lookback_sql(as_of_s: int) -> str:
     """Reference SQL for the lookback rows."""
-    return f"SELECT * FROM activity_lake WHERE timestamp_hour >= ({int(as_of_s)} - 21600) * 1000"
+    return f"SELECT * FROM activity_lake WHERE timestamp_hour >= (CAST({int(as_of_s)} AS BIGINT) - 21600) * 1000"

@@ -98,7 +98,7 @@ SELECT product, timestamp_hour,
        count(*) FILTER (WHERE action = 'add_to_cart') AS add_to_cart_count,
        count(*) FILTER (WHERE action = 'page_view') AS page_view_count,
        count(DISTINCT visitor) AS unique_visitors
-FROM activity_lake WHERE timestamp_hour >= ({int(as_of_s)} - 21600) * 1000
+FROM activity_lake WHERE timestamp_hour >= (CAST({int(as_of_s)} AS BIGINT) - 21600) * 1000
 GROUP BY product, timestamp_hour
 """
 
@@ -112,7 +112,7 @@ WITH n AS (
          count(*) FILTER (WHERE action = 'add_to_cart') AS add_to_cart_count,
          count(*) FILTER (WHERE action = 'page_view') AS page_view_count,
          CAST(TIMESTAMPTZ '{written_at}' AS TIMESTAMPTZ) AS written_at
-  FROM activity_lake WHERE timestamp_hour >= ({int(as_of_s)} - 21600) * 1000
+  FROM activity_lake WHERE timestamp_hour >= (CAST({int(as_of_s)} AS BIGINT) - 21600) * 1000
   GROUP BY product, timestamp_hour)
 SELECT * FROM n
 UNION ALL

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions import event_json, log_line
+from clickpulse.functions import event_json, log_fields, log_line
 from clickpulse.schemas import EVENT_FIELDS
 from clickpulse.sources.topic import DEFAULT_TOPIC, good_events
 
@@ -64,6 +64,5 @@ def write_log_lines(events: DataFrame, folder: str) -> DataFrame:
     Each written line is the event's fields joined by tabs, ended by the writer's newline.
     """
     lines = events.select(log_line().alias("line"))
-    (events.select(F.regexp_replace(log_line(), "\n$", "").alias("value"))
-     .write.mode("errorifexists").text(folder))
+    events.select(log_fields().alias("value")).write.mode("errorifexists").text(folder)
     return lines

@@ -361,3 +361,32 @@ def sketch_table_stream(events: DataFrame, table: SketchTable, checkpoint: str,
     writer = (events.select(*PRODUCT_HOUR, "visitor", "slot").writeStream.foreachBatch(table)
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
+
+
+# ---------------------------------------------------------------- event-time watermark
+
+WATERMARK_DELAY = "120 minutes"
+
+
+def watermarked_counts(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Running counts per product and hourly event-time window, with a watermark.
+
+    Hours whose end falls behind the watermark are evicted from the state store (update mode)
+    or emitted once and then evicted (append mode); rows for such hours arriving later are
+    dropped as too late. The window start equals ``timestamp_hour`` for times after 1970.
+    """
+    timed = events.withColumn("event_time", F.timestamp_millis("adjustedTimestamp"))
+    counts = (timed.withWatermark("event_time", delay)
+              .groupBy("product", F.window("event_time", "1 hour").alias("w"))
+              .agg(*action_counts()))
+    return counts.select(
+        "product", (F.unix_millis(F.col("w.start"))).alias("timestamp_hour"), *COUNT_COLUMNS,
+        views_per_purchase().alias("views_per_purchase"))
+
+
+def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str | None = MICRO_BATCH) -> StreamingQuery:
+    """Write a query in append mode to a Parquet folder; the file sink's commit log makes a
+    replayed micro-batch land once."""
+    writer = (rows.writeStream.outputMode("append").format("parquet")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return _start(writer, trigger)
