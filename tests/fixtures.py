@@ -50,3 +50,39 @@ def lake_frame(spark, rows):
     """Lake rows from dicts; missing columns are null."""
     names = [f.name for f in LAKE.fields]
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LAKE)
+
+
+def write_batch_files(folder, batches):
+    """Write one Parquet file of Kafka rows per micro-batch, oldest first.
+
+    File modification times increase with the batch, which is the order a file stream source
+    with ``maxFilesPerTrigger=1`` reads them in.
+    """
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    os.makedirs(folder, exist_ok=True)
+    base = time.time() - 10_000
+    existing = len([f for f in os.listdir(folder) if f.endswith(".parquet")])
+    for i, rows in enumerate(batches):
+        n = existing + i
+        cols = list(zip(*rows)) if rows else [[] for _ in range(7)]
+        table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
+        path = os.path.join(folder, f"batch-{n:06d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (base + n, base + n))
+
+
+def edge_batches():
+    """The edge-case messages grouped by micro-batch, as Kafka rows."""
+    batches = {}
+    for batch, part, offset, ms, action, visitor, product in EDGE_ROWS:
+        value = None if ms is None else event_payload(H0 + ms, action, visitor, product)
+        batches.setdefault(batch, []).append(message_row(batch, part, offset, value))
+    return [batches[b] for b in sorted(batches)]
