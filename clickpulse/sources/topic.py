@@ -78,18 +78,21 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add the decoded event fields and ``payload_status`` ('good', 'bad' or 'null').
 
     Only the event fields of good payloads are set; bad payloads keep their raw ``value``.
+    The parsed struct is unpacked by a generator (``inline``), which filters cannot be pushed
+    through, so each payload is parsed exactly once however many columns and filters use it.
+    Filters on the raw message (topic, null or invalid UTF-8 payloads) still run before parsing.
     """
     parsed = F.from_json(F.col("value").cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    with_event = messages.withColumn("_event", parsed)
+    keep = [c for c in messages.columns if c not in EVENT_FIELDS and c != _CORRUPT]
+    unpacked = messages.select(*keep, F.inline(F.array(parsed)))
     good = (F.is_valid_utf8(F.col("value"))
-            & F.col(f"_event.{_CORRUPT}").isNull()
-            & F.col("_event.adjustedTimestamp").isNotNull())
+            & F.col(_CORRUPT).isNull()
+            & F.col("adjustedTimestamp").isNotNull())
     status = (F.when(F.col("value").isNull(), F.lit(NULL))
               .when(good, F.lit(GOOD))
               .otherwise(F.lit(BAD)))
-    fields = [F.when(status == GOOD, F.col(f"_event.{name}")).alias(name) for name in EVENT_FIELDS]
-    keep = [c for c in messages.columns if c not in EVENT_FIELDS]
-    return with_event.select(*keep, status.alias("payload_status"), *fields)
+    fields = [F.when(status == GOOD, F.col(name)).alias(name) for name in EVENT_FIELDS]
+    return unpacked.select(*keep, status.alias("payload_status"), *fields)
 
 
 def good_events(messages: DataFrame) -> DataFrame:
