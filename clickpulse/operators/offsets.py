@@ -164,7 +164,7 @@ n AS (SELECT kafkaPartition, max(untilOffset) AS nextOffset FROM activity_lake
       WHERE topic = 'shop-clicks' GROUP BY ALL),
 s AS (SELECT p."partition", coalesce(n.nextOffset, -2) AS start FROM p LEFT JOIN n ON p."partition" = n.kafkaPartition)
 SELECT 'shop-clicks' AS topic,
-       '{"shop-clicks": {' || string_agg('"' || "partition" || '": ' || start, ', ' ORDER BY "partition") || '}}' AS spec
+       '{"shop-clicks":{' || string_agg('"' || "partition" || '":' || start, ',' ORDER BY CAST("partition" AS VARCHAR)) || '}}' AS spec
 FROM s
 """
 

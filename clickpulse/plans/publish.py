@@ -66,3 +66,17 @@ def write_log_lines(events: DataFrame, folder: str) -> DataFrame:
     lines = events.select(log_line().alias("line"))
     events.select(log_fields().alias("value")).write.mode("errorifexists").text(folder)
     return lines
+
+
+# Reference SQL (DuckDB): publishing then decoding gives back the lake's events.
+PUBLISH_AND_DECODE_SQL = """
+SELECT adjustedTimestamp, referrer, action, prevPage, visitor, page, product FROM activity_lake
+"""
+
+EVENT_LOG_LINES_SQL = """
+SELECT coalesce(CAST(adjustedTimestamp AS VARCHAR), 'null') || chr(9) || coalesce(referrer, 'null') || chr(9)
+       || coalesce(action, 'null') || chr(9) || coalesce(prevPage, 'null') || chr(9)
+       || coalesce(visitor, 'null') || chr(9) || coalesce(page, 'null') || chr(9)
+       || coalesce(product, 'null') || chr(10) AS line
+FROM activity_lake
+"""

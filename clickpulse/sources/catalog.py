@@ -46,3 +46,25 @@ def distinct_products(catalog: DataFrame) -> DataFrame:
     """Distinct product keys with the first line holding each and how many lines do."""
     return (catalog.groupBy("product")
             .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")))
+
+
+# Reference SQL (DuckDB) for the lookup lists.
+LOAD_PRODUCT_CATALOG_SQL = """
+WITH l AS (SELECT line_no, regexp_replace(line, '\\r$', '') AS product FROM product_lines),
+f AS (SELECT line_no, product, regexp_extract(product, '^("(?:[^"]|"")*"|[^,]*)', 1) AS b FROM l),
+r AS (SELECT *, CASE WHEN substr(product, length(b) + 1, 1) = ',' THEN substr(product, length(b) + 2) END AS n FROM f)
+SELECT line_no, product,
+       CASE WHEN product IS NULL THEN NULL
+            WHEN b LIKE '"%"' THEN replace(b[2:-2], '""', '"') ELSE b END AS brand,
+       CASE WHEN n LIKE '"%"' THEN replace(n[2:-2], '""', '"') ELSE n END AS name
+FROM r
+"""
+
+LOAD_REFERRERS_SQL = """
+SELECT line_no, regexp_replace(line, '\\r$', '') AS referrer FROM referrer_lines
+"""
+
+CATALOG_DISTINCT_PRODUCTS_SQL = """
+SELECT regexp_replace(line, '\\r$', '') AS product, min(line_no) AS first_line_no, count(*) AS line_count
+FROM product_lines GROUP BY 1
+"""

@@ -6,7 +6,9 @@ from clickpulse import jobs
 from clickpulse.operators import activity as act
 from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
+from clickpulse.plans import publish as pub
 from clickpulse.plans.batch_job import batch_job_sql
+from clickpulse.sources import catalog as cat
 from clickpulse.sources import topic_sql as ts
 from clickpulse.tables import ARCHIVE_AS_OF_SQL
 
@@ -42,6 +44,12 @@ CASES = {
     "stream_idle_expiry": (jobs.stream_idle_expiry, ts.STREAM_IDLE_EXPIRY_SQL),
     "speed_batch_reconcile": (jobs.speed_batch_reconcile, ts.SPEED_BATCH_RECONCILE_SQL),
     "stream_live_views": (jobs.stream_live_views, ts.STREAM_ACTIVITY_SQL),
+    "publish_and_decode": (jobs.publish_and_decode, pub.PUBLISH_AND_DECODE_SQL),
+    "event_log_lines": (jobs.event_log_lines, pub.EVENT_LOG_LINES_SQL),
+    "load_product_catalog": (jobs.load_product_catalog, cat.LOAD_PRODUCT_CATALOG_SQL),
+    "load_referrers": (jobs.load_referrers, cat.LOAD_REFERRERS_SQL),
+    "catalog_distinct_products": (jobs.catalog_distinct_products, cat.CATALOG_DISTINCT_PRODUCTS_SQL),
+    "starting_offsets_spec": (jobs.starting_offsets_spec, off.STARTING_OFFSETS_SQL),
 }
 
 
