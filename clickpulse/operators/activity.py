@@ -80,7 +80,7 @@ def unknown_products(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.join(listed, "product", "left_anti")
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
 ACTIVITY_BY_PRODUCT_SQL = """
 SELECT product, timestamp_hour,
        count(*) FILTER (WHERE action = 'purchase') AS purchase_count,
@@ -134,5 +134,5 @@ GROUP BY product
 
 
 def lookback_sql(as_of_s: int) -> str:
-    """Reference SQL for the lookback rows."""
+    """Expected-result SQL for the lookback rows."""
     return f"SELECT * FROM activity_lake WHERE timestamp_hour >= (CAST({int(as_of_s)} AS BIGINT) - 21600) * 1000"

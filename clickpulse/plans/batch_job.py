@@ -91,7 +91,7 @@ def console_report(lake: DataFrame) -> DataFrame:
 
 
 def batch_job_sql(as_of_s: int) -> str:
-    """Reference SQL (DuckDB) for the batch job's result."""
+    """Expected-result SQL (DuckDB) for the batch job's result."""
     return f"""
 SELECT product, timestamp_hour,
        count(*) FILTER (WHERE action = 'purchase') AS purchase_count,
@@ -104,7 +104,7 @@ GROUP BY product, timestamp_hour
 
 
 def upsert_sql(as_of_s: int, run_id: int, written_at: str) -> str:
-    """Reference SQL (DuckDB) for the batch output after one upserted run."""
+    """Expected-result SQL (DuckDB) for the batch output after one upserted run."""
     return f"""
 WITH n AS (
   SELECT CAST({int(run_id)} AS BIGINT) AS run_id, product, timestamp_hour,

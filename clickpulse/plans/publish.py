@@ -68,7 +68,7 @@ def write_log_lines(events: DataFrame, folder: str) -> DataFrame:
     return lines
 
 
-# Reference SQL (DuckDB): publishing then decoding gives back the lake's events.
+# Expected-result SQL (DuckDB): publishing then decoding gives back the lake's events.
 PUBLISH_AND_DECODE_SQL = """
 SELECT adjustedTimestamp, referrer, action, prevPage, visitor, page, product FROM activity_lake
 """

@@ -48,7 +48,7 @@ def distinct_products(catalog: DataFrame) -> DataFrame:
             .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")))
 
 
-# Reference SQL (DuckDB) for the lookup lists.
+# Expected-result SQL (DuckDB) for the lookup lists.
 LOAD_PRODUCT_CATALOG_SQL = """
 WITH l AS (SELECT line_no, regexp_replace(line, '\\r$', '') AS product FROM product_lines),
 f AS (SELECT line_no, product, regexp_extract(product, '^("(?:[^"]|"")*"|[^,]*)', 1) AS b FROM l),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for decoding the retained topic, used to test the Spark code.
+"""Expected-result SQL (DuckDB) for decoding the retained topic, used to test the Spark code.
 
 ``GOOD_MESSAGES`` is a WITH-clause prefix defining ``m`` (one row per message of 'shop-clicks'),
 ``bad`` (undecodable payloads) and ``g`` (decoded good events with ``slot`` and

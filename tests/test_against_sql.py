@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL run by DuckDB over the same tables."""
+"""Each batch job equals its expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     job, sql = CASES[name]
     got = job(spark, folder)
@@ -66,7 +66,7 @@ def test_matches_reference_sql(spark, name, scale):
 
 @pytest.mark.parametrize("name", ["activity_by_product", "decode_messages", "stream_late_data_watermark",
                                   "stream_idle_expiry", "offset_coverage_audit"])
-def test_matches_reference_sql_at_sf001(spark, name):
+def test_matches_expected_sql_at_sf001(spark, name):
     folder = data_dir("sf0.01")
     job, sql = CASES[name]
     assert rows_of(job(spark, folder)) == sql_rows(duck_for(folder), sql)[1]
