@@ -96,8 +96,12 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def good_events(messages: DataFrame) -> DataFrame:
-    """Decoded events of good payloads, with the message columns but not the raw bytes."""
-    decoded = decode(messages.drop("key"))
+    """Decoded events of good payloads, with the message columns but not the raw bytes.
+
+    Null and invalid UTF-8 payloads are filtered before parsing, next to the scan.
+    """
+    present = messages.drop("key").where(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value")))
+    decoded = decode(present)
     return decoded.where(F.col("payload_status") == GOOD).drop("payload_status", "value")
 
 

@@ -114,3 +114,16 @@ WHERE s.timestamp_hour IS NULL OR l.timestamp_hour IS NULL
    OR s.purchase_count <> l.purchase_count OR s.add_to_cart_count <> l.add_to_cart_count
    OR s.page_view_count <> l.page_view_count
 """
+
+STREAM_VISITORS_IDLE_EXPIRY_EXACT_SQL = GOOD_MESSAGES + """,
+ks AS (SELECT DISTINCT product, timestamp_hour, slot FROM g),
+seg AS (SELECT *, CASE WHEN lag(slot) OVER w IS NULL OR (slot - lag(slot) OVER w) * 4000 > 7200000 THEN 1 ELSE 0 END AS starts
+        FROM ks WINDOW w AS (PARTITION BY product, timestamp_hour ORDER BY slot)),
+lastseg AS (SELECT product, timestamp_hour, max(CASE WHEN starts = 1 THEN slot END) AS seg_start, max(slot) AS last_slot
+            FROM seg GROUP BY product, timestamp_hour),
+f AS (SELECT max(epoch_ms("timestamp") // 4000) AS final_slot FROM m)
+SELECT g.product, g.timestamp_hour, count(DISTINCT g.visitor) AS unique_visitors
+FROM g JOIN lastseg l ON g.product IS NOT DISTINCT FROM l.product AND g.timestamp_hour = l.timestamp_hour, f
+WHERE g.slot >= l.seg_start AND (f.final_slot - l.last_slot) * 4000 <= 7200000
+GROUP BY g.product, g.timestamp_hour
+"""
