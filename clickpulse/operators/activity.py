@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import action_counts, csv_field_split, views_per_purchase
-from clickpulse.schemas import PRODUCT_HOUR
+from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
 
 LOOKBACK_S = 6 * 60 * 60
 
@@ -62,10 +62,16 @@ def recent(activity: DataFrame, as_of_s: int | None = None, lookback_s: int = LO
 
 
 def activity_by_brand(activity: DataFrame) -> DataFrame:
-    """Action counts per brand and hour; the brand is the product's first CSV field."""
+    """Action counts per brand and hour; the brand is the product's first CSV field.
+
+    Counts are first taken per product and hour, so the brand is parsed once per product-hour
+    instead of once per event; the second aggregation runs over those few rows.
+    """
     brand, _ = csv_field_split("product")
-    return (activity.select(brand.alias("brand"), "timestamp_hour", "action")
-            .groupBy("brand", "timestamp_hour").agg(*action_counts()))
+    per_product = activity_by_product(activity)
+    return (per_product.select(brand.alias("brand"), "timestamp_hour", *COUNT_COLUMNS)
+            .groupBy("brand", "timestamp_hour")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]))
 
 
 def unknown_products(activity: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -93,20 +93,35 @@ def spec_for_kafka(starts: DataFrame, topic: str = DEFAULT_TOPIC) -> str:
     return json.dumps({topic: {str(r.partition): int(r.start) for r in rows}})
 
 
+OFFSET_BLOCK = 1 << 20  # ranges are scanned in blocks of about a million offsets
+
+
 def coverage_gaps(lake: DataFrame) -> DataFrame:
     """Offset runs inside each partition's archived span that no micro-batch range covers.
 
     Per (topic, kafkaPartition) the distinct ranges are sorted by start; a gap opens where a
-    range starts past the furthest end seen so far. The span runs from the smallest
-    ``fromOffset`` to the largest ``untilOffset``; empty ranges cover nothing.
+    range starts past the furthest end reached by the ranges before it. The span runs from the
+    smallest ``fromOffset`` to the largest ``untilOffset``; empty ranges cover nothing.
+
+    The furthest end reached is a prefix maximum, taken in two levels so that no task holds a
+    whole partition's history: inside blocks of about a million offsets (clustered by block),
+    then across the blocks' own maxima (one row per block).
     """
     ranges = lake.select(*PARTITION_KEY, "fromOffset", "untilOffset").distinct()
     span = ranges.groupBy(*PARTITION_KEY).agg(
         F.min("fromOffset").alias("span_from"), F.max("untilOffset").alias("span_until"))
-    covering = ranges.where(F.col("untilOffset") > F.col("fromOffset"))
-    w = Window.partitionBy(*PARTITION_KEY).orderBy("fromOffset", "untilOffset")
-    before = covering.withColumn(
-        "reach", F.max("untilOffset").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    covering = (ranges.where(F.col("untilOffset") > F.col("fromOffset"))
+                .withColumn("block", F.floor(F.col("fromOffset") / OFFSET_BLOCK)))
+    order = ["fromOffset", "untilOffset"]
+    inside = (Window.partitionBy(*PARTITION_KEY, "block").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covering = covering.withColumn("reach_in_block", F.max("untilOffset").over(inside))
+    blocks = covering.groupBy(*PARTITION_KEY, "block").agg(F.max("untilOffset").alias("block_reach"))
+    across = (Window.partitionBy(*PARTITION_KEY).orderBy("block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(*PARTITION_KEY, "block", F.max("block_reach").over(across).alias("reach_before"))
+    reach = F.greatest("reach_in_block", "reach_before")
+    before = covering.join(blocks, [*PARTITION_KEY, "block"]).withColumn("reach", reach)
     inner = (before.where(F.col("reach") < F.col("fromOffset"))
              .select(*PARTITION_KEY, F.col("reach").alias("gap_from"),
                      F.col("fromOffset").alias("gap_until")))

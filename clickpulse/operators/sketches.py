@@ -52,8 +52,12 @@ def site_hourly_estimates(hourly_sketches: DataFrame) -> DataFrame:
 
 
 def write_sketch_store(hourly_sketches: DataFrame, path: str) -> None:
-    """Store product-hour sketches partitioned by hour, replacing only the hours written."""
-    (hourly_sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Store product-hour sketches partitioned by hour, replacing only the hours written.
+
+    Rows are clustered by hour first (one row per product and hour), so each hour folder gets
+    one file rather than one per task.
+    """
+    (hourly_sketches.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(path))
 
 

@@ -28,7 +28,8 @@ RESULT_COLUMNS = [*PRODUCT_HOUR, *COUNT_COLUMNS, "unique_visitors"]
 
 
 def _write_by_hour(result: DataFrame, output: str) -> None:
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One row per product and hour: clustering by hour gives one file per hour folder.
+    (result.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(output))
 
 

@@ -79,3 +79,14 @@ def test_batch_job_and_rerun(spark):
     _, expected = sql_rows(con, batch_job_sql(as_of))
     assert rows_of(jobs.batch_job(spark, folder, print_results=False)) == expected
     assert rows_of(jobs.batch_job_rerun(spark, folder)) == expected
+
+
+def test_small_blocks_match_sql(spark, monkeypatch):
+    from clickpulse.operators import offsets
+    from clickpulse.streaming import replay
+    monkeypatch.setattr(offsets, "OFFSET_BLOCK", 64)
+    monkeypatch.setattr(replay, "SLOTS_PER_BLOCK", 7)
+    folder = data_dir("sf0.001")
+    for name in ["offset_coverage_audit", "stream_dropped_late_rows", "stream_late_data_watermark"]:
+        job, sql = CASES[name]
+        assert rows_of(job(spark, folder)) == sql_rows(duck_for(folder), sql)[1], name

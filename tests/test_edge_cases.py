@@ -206,3 +206,15 @@ def test_offset_lineage_ranges_cover_and_do_not_overlap(spark):
     spans = sorted({(r.partition, r.fromOffset, r.untilOffset) for r in rows})
     for (p1, f1, u1), (p2, f2, u2) in zip(spans, spans[1:]):
         assert p1 != p2 or u1 <= f2
+
+
+def test_coverage_gaps_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(off, "OFFSET_BLOCK", 4)
+    test_coverage_gaps(spark)
+
+
+def test_watermarks_across_small_blocks(spark, monkeypatch):
+    events = rp.stream_events(edge_messages(spark))
+    expected = sorted(tuple(r) for r in rp.slot_watermarks(events).collect())
+    monkeypatch.setattr(rp, "SLOTS_PER_BLOCK", 2)
+    assert sorted(tuple(r) for r in rp.slot_watermarks(events).collect()) == expected
