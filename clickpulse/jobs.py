@@ -73,8 +73,7 @@ def offset_lineage(spark: SparkSession, folder: str) -> DataFrame:
     msgs = tp.subscribe(tables.messages(spark, folder))
     decoded = tp.decode(msgs.drop("key")).withColumn("slot", tp.slot("timestamp"))
     narrow = decoded.select("topic", "partition", "offset", "slot", "payload_status")
-    clustered = (narrow.repartition("topic", "partition", "slot")
-                 .dropDuplicates(["topic", "partition", "slot", "offset"]))
+    clustered = tp.one_per_offset(narrow.repartition("topic", "partition", "slot"))
     ranged = off.batch_offset_ranges(clustered, ["slot"])
     good = ranged.where(F.col("payload_status") == tp.GOOD)
     return good.select("partition", "offset", off.lineage_map().alias("inputProps"))

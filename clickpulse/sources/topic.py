@@ -64,8 +64,15 @@ def subscribe(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 
 
 def one_per_offset(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): rows equal in these three are copies."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset).
+
+    Rows equal in these three are copies of one message, equal in every column, so
+    de-duplicating whole rows keeps exactly one per offset. Grouping by the whole row lets
+    Spark use hash aggregation (no sort and no ``first`` over strings), and it fixes the
+    exchange's columns, so every branch of a query that reuses the same events reads one
+    shuffle instead of decoding and shuffling the topic again.
+    """
+    return messages.dropDuplicates()
 
 
 def slot(timestamp: Column | str = "timestamp") -> Column:
@@ -116,12 +123,14 @@ def with_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("timestamp_hour", hour_bucket("adjustedTimestamp"))
 
 
-def retained_events(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def retained_events(messages: DataFrame, topic: str = DEFAULT_TOPIC,
+                    fields: list[str] | None = None) -> DataFrame:
     """Good events of one topic, one per message, with partition, offset, slot and hour.
 
-    Decoding happens before de-duplication so that the shuffle carries the narrow decoded
-    columns the caller uses (Catalyst prunes the rest), not the raw payload bytes.
+    Decoding happens before de-duplication, so the shuffle carries the decoded ``fields``
+    (default all seven), not the raw payload bytes.
     """
+    fields = fields or EVENT_FIELDS
     events = good_events(subscribe(messages, topic))
-    events = events.withColumn("slot", slot("timestamp"))
+    events = events.select("topic", "partition", "offset", slot("timestamp").alias("slot"), *fields)
     return with_hour(one_per_offset(events))

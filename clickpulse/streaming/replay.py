@@ -23,6 +23,7 @@ from clickpulse.functions import action_counts, sketch_key, views_per_purchase
 from clickpulse.operators.sketches import LG_CONFIG_K
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
 from clickpulse.sources.topic import DEFAULT_TOPIC, SLOT_MS, retained_events, slot, subscribe
+from clickpulse.workspace import materialize
 
 WATERMARK_DELAY_MS = 120 * 60 * 1000
 IDLE_TIMEOUT_MS = 120 * 60 * 1000
@@ -32,9 +33,13 @@ SLOTS_PER_BLOCK = 900  # one hour of 4-second slots
 RUNNING_COLUMNS = [*PRODUCT_HOUR, *COUNT_COLUMNS, "views_per_purchase"]
 
 
+# The event fields the stream's results use; one fixed set keeps one reusable shuffle per query.
+STREAM_FIELDS = ["adjustedTimestamp", "action", "visitor", "product"]
+
+
 def stream_events(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Good events of the topic, one per message, with ``slot`` and ``timestamp_hour``."""
-    return retained_events(messages, topic)
+    return retained_events(messages, topic, STREAM_FIELDS)
 
 
 def final_slot(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> Column:
@@ -70,28 +75,38 @@ def sliding_latest(events: DataFrame, last_slot: Column, window_ms: int = SLIDIN
             .select(*RUNNING_COLUMNS))
 
 
-def slot_watermarks(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Per slot with good events: the watermark, the largest event time of earlier slots minus
-    the delay (null for the first slot).
+def slot_maxima(events: DataFrame) -> DataFrame:
+    """Per slot with good events, the largest event time: one row per 4-second slot.
+
+    The table is checkpointed, so the watermark's branches and the final watermark read it
+    rather than decoding the topic again.
+    """
+    return materialize(events.groupBy("slot").agg(F.max("adjustedTimestamp").alias("slot_max")))
+
+
+def slot_watermarks(per_slot: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per slot: the watermark, the largest event time of earlier slots minus the delay (null
+    for the first slot).
 
     Prefix maxima are taken inside hour-long blocks of slots, clustered by block, and then
     across the blocks' own maxima, a table of one row per hour of stream time.
     """
-    per_slot = (events.groupBy("slot").agg(F.max("adjustedTimestamp").alias("slot_max"))
-                .withColumn("block", F.floor(F.col("slot") / SLOTS_PER_BLOCK)))
+    per_slot = per_slot.withColumn("block", F.floor(F.col("slot") / SLOTS_PER_BLOCK))
     inside = Window.partitionBy("block").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    per_slot = per_slot.withColumn("earlier_in_block", F.max("slot_max").over(inside))
+    windowed = per_slot.withColumn("earlier_in_block", F.max("slot_max").over(inside))
     blocks = per_slot.groupBy("block").agg(F.max("slot_max").alias("block_max"))
     across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("block", F.max("block_max").over(across).alias("earlier_blocks"))
-    joined = per_slot.join(blocks, "block")
+    joined = windowed.join(blocks, "block")
     earlier = F.greatest("earlier_in_block", "earlier_blocks")
     return joined.select("slot", (earlier - F.lit(delay_ms)).alias("watermark"))
 
 
-def with_watermark(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def with_watermark(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
+                   per_slot: DataFrame | None = None) -> DataFrame:
     """Add each event's slot watermark and ``late``: event time below it."""
-    marked = events.join(slot_watermarks(events, delay_ms), "slot")
+    per_slot = slot_maxima(events) if per_slot is None else per_slot
+    marked = events.join(slot_watermarks(per_slot, delay_ms), "slot")
     late = F.coalesce(F.col("adjustedTimestamp") < F.col("watermark"), F.lit(False))
     return marked.withColumn("late", late)
 
@@ -112,8 +127,9 @@ def watermarked_counts(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) ->
 def hourly_append(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Product-hours emitted once in append mode: those whose hour ended at or before the
     final watermark, counted over kept messages."""
-    final_wm = events.select(F.max("adjustedTimestamp")).scalar() - F.lit(delay_ms)
-    kept = with_watermark(events, delay_ms).where(~F.col("late"))
+    per_slot = slot_maxima(events)
+    final_wm = per_slot.select(F.max("slot_max")).scalar() - F.lit(delay_ms)
+    kept = with_watermark(events, delay_ms, per_slot).where(~F.col("late"))
     counts = running_counts(kept)
     return (counts.where(F.col("timestamp_hour") + F.lit(3_600_000) <= final_wm)
             .select(*RUNNING_COLUMNS))

@@ -30,3 +30,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root; nothing is created yet."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a small derived table into the shared folder and cut its lineage.
+
+    Used where several branches of one plan need the same table and recomputing it would mean
+    scanning and decoding the input again.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -214,7 +214,7 @@ def test_coverage_gaps_across_small_blocks(spark, monkeypatch):
 
 
 def test_watermarks_across_small_blocks(spark, monkeypatch):
-    events = rp.stream_events(edge_messages(spark))
-    expected = sorted(tuple(r) for r in rp.slot_watermarks(events).collect())
+    per_slot = rp.slot_maxima(rp.stream_events(edge_messages(spark)))
+    expected = sorted(tuple(r) for r in rp.slot_watermarks(per_slot).collect())
     monkeypatch.setattr(rp, "SLOTS_PER_BLOCK", 2)
-    assert sorted(tuple(r) for r in rp.slot_watermarks(events).collect()) == expected
+    assert sorted(tuple(r) for r in rp.slot_watermarks(per_slot).collect()) == expected
