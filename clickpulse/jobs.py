@@ -392,22 +392,21 @@ def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "avail
     """The streaming job: resume after the lake's offsets, archive and quarantine, and serve
     running counts, views per purchase and estimated visitors per product and hour.
 
-    Returns the two served tables joined, read from a session other than the streaming one.
+    Serves the activity and visitor tables and one table with both; returns the combined table,
+    read from a session other than the streaming one.
     """
     source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
     root = new_folder(spark, "streaming-job")
     archive = sj.archive_stream(source, f"{root}/lake", f"{root}/quarantine",
                                 f"{root}/checkpoint-archive", trigger)
     served = sj.ServedTable(f"{root}/tables", {
-        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view})
+        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view,
+        "product_hour_metrics": sj.metrics_view})
     events = sj.event_stream(source, dedup_delay="10 minutes")
     counts = sj.serve_stream(sj.running_activity_and_sketches(events), served,
                              f"{root}/checkpoint-serve", trigger)
     _run_to_end(archive, counts)
-    reader = spark.newSession()
-    activity = sj.read_served(reader, "activity_by_product")
-    visitors = sj.read_served(reader, "visitors_by_product")
-    return activity.join(visitors, ["product", "timestamp_hour"], "full")
+    return sj.read_served(spark.newSession(), "product_hour_metrics")
 
 
 def stream_live_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,12 +30,13 @@ def write_lake(rows: DataFrame, path: str, mode: str = "append",
                max_records_per_file: int | None = None) -> None:
     """Write lake rows nested by topic, kafkaPartition and timestamp_hour, in that order.
 
-    Rows are first range-partitioned on the folder columns plus the offsets, so each task
-    writes a contiguous run of folders (few files per folder) while a hot folder still spreads
-    over several tasks instead of landing in one.
+    Rows are clustered by the folder columns with Spark's ``REBALANCE`` hint: each folder's
+    rows meet in one task (one file per folder), while adaptive execution splits a folder that
+    outgrows the advisory partition size over several tasks and merges small ones, so a hot
+    hour never lands in a single task.
     """
-    ordered = lake_rows(rows).repartitionByRange(*LAKE_PARTITION_COLUMNS, "fromOffset")
-    writer = ordered.write.mode(mode).partitionBy(*LAKE_PARTITION_COLUMNS)
+    clustered = lake_rows(rows).hint("rebalance", *LAKE_PARTITION_COLUMNS)
+    writer = clustered.write.mode(mode).partitionBy(*LAKE_PARTITION_COLUMNS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)

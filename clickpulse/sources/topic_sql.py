@@ -127,3 +127,12 @@ FROM g JOIN lastseg l ON g.product IS NOT DISTINCT FROM l.product AND g.timestam
 WHERE g.slot >= l.seg_start AND (f.final_slot - l.last_slot) * 4000 <= 7200000
 GROUP BY g.product, g.timestamp_hour
 """
+
+# The streaming job resumes after the lake's offsets: counts and exact visitors of what it reads.
+STREAMING_JOB_EXACT_SQL = GOOD_MESSAGES.replace(
+    "WHERE topic = 'shop-clicks'),",
+    """WHERE topic = 'shop-clicks' AND "offset" >= coalesce((SELECT max(untilOffset) FROM activity_lake a
+        WHERE a.topic = click_messages.topic AND a.kafkaPartition = click_messages."partition"), -1)),""", 1) + f"""
+SELECT *, {VPP} FROM (SELECT product, timestamp_hour, {COUNTS}, count(DISTINCT visitor) AS unique_visitors
+                      FROM g GROUP BY product, timestamp_hour)
+"""

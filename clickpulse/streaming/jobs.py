@@ -173,6 +173,12 @@ def visitors_view(state: DataFrame) -> DataFrame:
     return state.select(*PRODUCT_HOUR, F.hll_sketch_estimate("sketch").alias("unique_visitors"))
 
 
+def metrics_view(state: DataFrame) -> DataFrame:
+    """Serve counts, views per purchase and visitor estimates together, one row per key."""
+    return state.select(*PRODUCT_HOUR, *COUNT_COLUMNS, views_per_purchase().alias("views_per_purchase"),
+                        F.hll_sketch_estimate("sketch").alias("unique_visitors"))
+
+
 class ServedTable:
     """``foreachBatch`` sink publishing a complete result table every micro-batch.
 

@@ -80,3 +80,16 @@ def test_merged_sketches_equal_direct_sketch(spark):
              for r in lake.groupBy("product").agg(F.count_distinct("visitor")).collect()}
     _within(direct, exact)
     _within(merged, exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streaming_job_counts_exact_and_visitors_close(spark, scale):
+    folder = data_dir(scale)
+    got = {(r.product, r.timestamp_hour): tuple(r)[2:] for r in jobs.streaming_job(spark, folder).collect()}
+    cols, rows = sql_rows(duck_for(folder), ts.STREAMING_JOB_EXACT_SQL)
+    exact = {(r[0], r[1]): r[2:] for r in rows}
+    assert len(got) == len(exact) == len(rows)
+    for key, (p, a, v, uv, vpp) in exact.items():
+        gp, ga, gv, gvpp, guv = got[key]
+        assert (gp, ga, gv, gvpp) == (p, a, v, vpp)
+        assert abs(guv - uv) <= max(1, 0.05 * uv)
