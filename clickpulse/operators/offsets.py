@@ -151,6 +151,21 @@ def batch_offset_ranges(messages: DataFrame, batch_cols: list[str]) -> DataFrame
             .withColumn("untilOffset", F.max("offset").over(w) + 1))
 
 
+def flatten_lineage(tagged: DataFrame, props: str = "inputProps") -> DataFrame:
+    """Turn the lineage map of tagged activity rows back into typed lake columns.
+
+    Reads ``topic``, ``kafkaPartition``, ``fromOffset`` and ``untilOffset`` from the map and
+    drops the map.
+    """
+    m = F.col(props)
+    return (tagged
+            .withColumn("topic", m["topic"])
+            .withColumn("kafkaPartition", m["kafkaPartition"].cast("int"))
+            .withColumn("fromOffset", m["fromOffset"].cast("long"))
+            .withColumn("untilOffset", m["untilOffset"].cast("long"))
+            .drop(props))
+
+
 def lineage_map() -> F.Column:
     """The lineage map of a lake row: topic, partition and offset range as text."""
     return F.create_map(

@@ -230,6 +230,48 @@ def read_served(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(f"{db}.{name}")
 
 
+def console_stream(rows: DataFrame, output_mode: str = "update", trigger: str | None = MICRO_BATCH,
+                   num_rows: int = 1000) -> StreamingQuery:
+    """Print every micro-batch's rows to the console (debugging; prints on the driver)."""
+    writer = (rows.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", str(num_rows)).option("truncate", "false"))
+    return _start(writer, trigger)
+
+
+class SlidingLatest:
+    """``foreachBatch`` sink publishing the keys updated in the last ``window_ms`` of stream time.
+
+    Input rows are a running aggregation's updated keys (update mode) with their ``last_slot``.
+    Each batch merges them over the previous version (newest row per key wins) and publishes,
+    under the global view ``name``, the keys whose last update lies in the window that ends with
+    this batch. Keys that fell out of the window stay in the stored version, so they reappear
+    when updated again; versions are written to their own folders, so a retried batch rewrites
+    its own version.
+    """
+
+    def __init__(self, root: str, name: str, window_ms: int = 28_000):
+        self.root, self.name, self.window_ms = root, name, window_ms
+        self._last: str | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{self.root}/{self.name}/version={batch_id}"
+        keys = list(PRODUCT_HOUR)
+        if self._last is not None:
+            previous = spark.read.parquet(self._last)
+            cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
+            merged = previous.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
+        else:
+            merged = batch
+        merged.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        newest = stored.select(F.max("last_slot")).first()[0]
+        span = self.window_ms // SLOT_MS - 1
+        visible = stored if newest is None else stored.where(F.col("last_slot") >= F.lit(newest - span))
+        visible.createOrReplaceGlobalTempView(self.name)
+        self._last = path
+
+
 # ---------------------------------------------------------------- idle expiry
 
 IDLE_STATE_SCHEMA = "purchase_count LONG, add_to_cart_count LONG, page_view_count LONG, last_slot LONG"

@@ -218,3 +218,23 @@ def test_watermarks_across_small_blocks(spark, monkeypatch):
     expected = sorted(tuple(r) for r in rp.slot_watermarks(per_slot).collect())
     monkeypatch.setattr(rp, "SLOTS_PER_BLOCK", 2)
     assert sorted(tuple(r) for r in rp.slot_watermarks(per_slot).collect()) == expected
+
+
+def test_sql_view_matches_dataframe(spark):
+    from clickpulse.plans import sql_views
+    events = rp.stream_events(edge_messages(spark))
+    assert sorted(map(tuple, sql_views.activity_by_product_sql(events).collect())) == \
+        sorted(map(tuple, act.activity_by_product(events).collect()))
+    assert sorted(map(tuple, sql_views.visitors_by_product_sql(events).collect())) == \
+        sorted(map(tuple, act.unique_visitors(events).collect()))
+
+
+def test_flatten_lineage_round_trip(spark):
+    msgs = edge_messages(spark)
+    decoded = tp.decode(msgs).withColumn("slot", tp.slot("timestamp"))
+    ranged = off.batch_offset_ranges(decoded, ["slot"])
+    tagged = ranged.select("offset", off.lineage_map().alias("inputProps"))
+    flat = off.flatten_lineage(tagged)
+    assert flat.columns == ["offset", "topic", "kafkaPartition", "fromOffset", "untilOffset"]
+    assert {tuple(r) for r in flat.collect()} == {
+        (r.offset, r.topic, r.partition, r.fromOffset, r.untilOffset) for r in ranged.collect()}

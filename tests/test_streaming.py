@@ -134,3 +134,39 @@ def test_sketch_table_merges_each_batch_once(spark, scratch):
     table(rp.stream_events(edge_messages(spark)).where(F.col("offset") == 4), last)
     again = spark.read.parquet(table.version_path(last))
     assert rows_of(again.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch"), "version")) == before
+
+
+def test_live_sliding_latest_matches_replay(spark, scratch):
+    src = f"{scratch}/topic"
+    batches = edge_batches()
+    write_batch_files(src, batches)
+    events = sj.event_stream(_source(spark, src))
+    sink = sj.SlidingLatest(f"{scratch}/served", "sliding_counts")
+    q = sj.update_stream(sj.running_counts(events), sink, f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    live = sj.read_served(spark, "sliding_counts").select(*rp.RUNNING_COLUMNS[:5])
+    msgs = edge_messages(spark)
+    expected = rp.sliding_latest(rp.stream_events(msgs), rp.final_slot(msgs)).select(*rp.RUNNING_COLUMNS[:5])
+    assert rows_of(live) == rows_of(expected)
+
+
+def test_live_sliding_latest_drops_keys_outside_the_window(spark, scratch):
+    src = f"{scratch}/topic"
+    plan = [(0, [("purchase", "A"), ("page_view", "C")]), (10, [("page_view", "B")]),
+            (12, [("page_view", "A"), ("page_view", "A")])]
+    batches, offset = [], 0
+    for slot_no, items in plan:
+        rows = []
+        for action, product in items:
+            rows.append(message_row(slot_no, 0, offset, event_payload(H0, action, "v", product)))
+            offset += 1
+        batches.append(rows)
+    write_batch_files(src, batches)
+    events = sj.event_stream(_source(spark, src))
+    sink = sj.SlidingLatest(f"{scratch}/served", "sliding_window_counts")
+    q = sj.update_stream(sj.running_counts(events), sink, f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    live = sj.read_served(spark, "sliding_window_counts").select(*rp.RUNNING_COLUMNS[:5])
+    msgs = spark.createDataFrame([r for b in batches for r in b], KAFKA_MESSAGE)
+    expected = rp.sliding_latest(rp.stream_events(msgs), rp.final_slot(msgs)).select(*rp.RUNNING_COLUMNS[:5])
+    assert rows_of(live) == rows_of(expected) == [("A", H0, 1, 0, 2), ("B", H0, 0, 0, 1)]
