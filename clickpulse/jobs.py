@@ -58,6 +58,12 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("partition", "offset", "value")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable payloads per partition, arrival day and kind, to chase faulty producers."""
+    bad = tp.one_per_offset(tp.bad_payloads(tp.subscribe(tables.messages(spark, folder))))
+    return tp.quarantine_summary(bad)
+
+
 def activity_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded events with their time floored to the start of the UTC hour."""
     rows = tp.with_hour(_decoded(spark, folder))
@@ -121,6 +127,11 @@ def lake_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
     return lk.dedup_replays(tables.lake(spark, folder))
 
 
+def lake_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Micro-batch ranges the lake holds more than once, with the extra rows."""
+    return lk.replayed_batches(tables.lake(spark, folder))
+
+
 def recent_activity(spark: SparkSession, folder: str, as_of_s: int | None = None) -> DataFrame:
     """Lake rows of the six hours before ``as_of_s`` (default: end of the archived data)."""
     lake = tables.lake(spark, folder)

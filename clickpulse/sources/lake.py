@@ -52,6 +52,20 @@ def dedup_replays(lake: DataFrame) -> DataFrame:
     return lake.select(*LAKE_COLUMNS).dropDuplicates(LAKE_COLUMNS)
 
 
+def replayed_batches(lake: DataFrame) -> DataFrame:
+    """Micro-batch ranges whose rows the lake holds more than once.
+
+    Per (topic, kafkaPartition, fromOffset, untilOffset): ``rows`` stored, ``distinct_rows`` and
+    ``extra_rows``, the copies a de-duplication would drop. Identical rows are first counted
+    per whole row (a shuffle keyed by the row, spread evenly), then per range.
+    """
+    per_row = lake.select(*LAKE_COLUMNS).groupBy(*LAKE_COLUMNS).agg(F.count("*").alias("copies"))
+    per_batch = per_row.groupBy("topic", "kafkaPartition", "fromOffset", "untilOffset").agg(
+        F.sum("copies").cast("long").alias("rows"), F.count("*").alias("distinct_rows"))
+    return (per_batch.withColumn("extra_rows", F.col("rows") - F.col("distinct_rows"))
+            .where(F.col("extra_rows") > 0))
+
+
 def compact_lake(spark: SparkSession, source: str, target: str,
                  max_records_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite a lake folder into a new folder with fewer, larger files per partition folder.
@@ -66,6 +80,16 @@ def compact_lake(spark: SparkSession, source: str, target: str,
     return read_lake(spark, target)
 
 
+LAKE_REPLAYED_BATCHES_SQL = """
+SELECT topic, kafkaPartition, fromOffset, untilOffset, sum(copies)::BIGINT AS rows, count(*) AS distinct_rows,
+       sum(copies)::BIGINT - count(*) AS extra_rows
+FROM (SELECT topic, kafkaPartition, fromOffset, untilOffset, timestamp_hour, referrer, action, prevPage, page,
+             visitor, product, adjustedTimestamp, count(*) AS copies FROM activity_lake GROUP BY ALL)
+GROUP BY topic, kafkaPartition, fromOffset, untilOffset
+HAVING sum(copies) > count(*)
+"""
+
+
 def files_per_partition_folder(spark: SparkSession, path: str) -> DataFrame:
     """Number of data files in each partition folder of a lake (for compaction checks)."""
     files = spark.read.schema(LAKE).parquet(path).select(F.input_file_name().alias("file"))

@@ -118,6 +118,29 @@ def bad_payloads(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("payload_status") == BAD).select(*messages.columns)
 
 
+def bad_payload_kind() -> Column:
+    """Why a bad payload failed: 'invalid_utf8', 'malformed_json' (cut off, not JSON, or not an
+    object), 'missing_timestamp' or 'timestamp_not_integer'."""
+    text = F.col("value").cast("string")
+    keys = F.json_object_keys(text)
+    has_ts = F.coalesce(F.array_contains(keys, F.lit("adjustedTimestamp")), F.lit(False))
+    ts_text = F.get_json_object(text, "$.adjustedTimestamp")
+    return (F.when(~F.is_valid_utf8(F.col("value")), F.lit("invalid_utf8"))
+            .when(keys.isNull(), F.lit("malformed_json"))
+            .when(~has_ts | ts_text.isNull(), F.lit("missing_timestamp"))
+            .otherwise(F.lit("timestamp_not_integer")))
+
+
+def quarantine_summary(bad: DataFrame) -> DataFrame:
+    """Bad payloads per topic, partition, UTC arrival day and kind, with their offset span."""
+    day = F.to_date(F.timestamp_millis(F.unix_millis("timestamp")))
+    return (bad.select("topic", "partition", "offset", day.alias("arrival_day"),
+                       bad_payload_kind().alias("kind"))
+            .groupBy("topic", "partition", "arrival_day", "kind")
+            .agg(F.count("*").alias("messages"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset")))
+
+
 def with_hour(events: DataFrame) -> DataFrame:
     """Add ``timestamp_hour``, the start of the event's UTC hour."""
     return events.withColumn("timestamp_hour", hour_bucket("adjustedTimestamp"))

@@ -136,3 +136,16 @@ STREAMING_JOB_EXACT_SQL = GOOD_MESSAGES.replace(
 SELECT *, {VPP} FROM (SELECT product, timestamp_hour, {COUNTS}, count(DISTINCT visitor) AS unique_visitors
                       FROM g GROUP BY product, timestamp_hour)
 """
+
+QUARANTINE_SUMMARY_SQL = GOOD_MESSAGES + """,
+k AS (SELECT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_day,
+             CASE WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+                  WHEN try(json_type(s)) IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
+                  WHEN try(json_type(s, '$.adjustedTimestamp')) IS NULL
+                    OR try(json_type(s, '$.adjustedTimestamp')) = 'NULL' THEN 'missing_timestamp'
+                  ELSE 'timestamp_not_integer' END AS kind
+      FROM bad)
+SELECT topic, "partition", arrival_day, kind, count(*) AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM k GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from clickpulse.operators import offsets as off
 from clickpulse.plans import publish as pub
 from clickpulse.plans.batch_job import batch_job_sql
 from clickpulse.sources import catalog as cat
+from clickpulse.sources import lake as lk
 from clickpulse.sources import topic_sql as ts
 from clickpulse.tables import ARCHIVE_AS_OF_SQL
 
@@ -50,6 +51,8 @@ CASES = {
     "load_referrers": (jobs.load_referrers, cat.LOAD_REFERRERS_SQL),
     "catalog_distinct_products": (jobs.catalog_distinct_products, cat.CATALOG_DISTINCT_PRODUCTS_SQL),
     "starting_offsets_spec": (jobs.starting_offsets_spec, off.STARTING_OFFSETS_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, ts.QUARANTINE_SUMMARY_SQL),
+    "lake_replayed_batches": (jobs.lake_replayed_batches, lk.LAKE_REPLAYED_BATCHES_SQL),
 }
 
 
