@@ -110,19 +110,25 @@ class ArchiveWriter:
 
     A batch marks itself done in ``commits`` after both appends succeed; a batch replayed after
     a failure finds its mark and writes nothing, so each batch lands in the lake once.
+
+    ``dedupe_copies`` drops repeated copies of a message inside a micro-batch, which retained
+    copies of a topic can hold; Kafka delivers each offset once, so pass False there to save
+    the shuffle.
     """
 
-    def __init__(self, lake_path: str, quarantine_path: str, commits_path: str):
+    def __init__(self, lake_path: str, quarantine_path: str, commits_path: str,
+                 dedupe_copies: bool = True):
         self.lake_path = lake_path
         self.quarantine_path = quarantine_path
         self.commits_path = commits_path
+        self.dedupe_copies = dedupe_copies
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{self.commits_path}/batch-{batch_id}"
         if path_exists(spark, marker):
             return
-        msgs = one_per_offset(batch)
+        msgs = one_per_offset(batch) if self.dedupe_copies else batch
         ranges = msgs.groupBy("topic", "partition").agg(
             F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"))
         decoded = decode(msgs).join(F.broadcast(ranges), ["topic", "partition"]).persist()
@@ -138,10 +144,12 @@ class ArchiveWriter:
 
 
 def archive_stream(messages: DataFrame, lake_path: str, quarantine_path: str, checkpoint: str,
-                   trigger: str | None = MICRO_BATCH, query_name: str | None = None) -> StreamingQuery:
+                   trigger: str | None = MICRO_BATCH, query_name: str | None = None,
+                   dedupe_copies: bool = True) -> StreamingQuery:
     """Start the archive query on a message stream (already positioned where it resumes)."""
+    sink = ArchiveWriter(lake_path, quarantine_path, f"{checkpoint}/archive-commits", dedupe_copies)
     writer = (messages.writeStream
-              .foreachBatch(ArchiveWriter(lake_path, quarantine_path, f"{checkpoint}/archive-commits"))
+              .foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
