@@ -391,31 +391,29 @@ def lake_recover_without_checkpoint(spark: SparkSession, folder: str) -> DataFra
     return old.unionByName(lk.read_lake(spark, lake_path))
 
 
-def _serve(spark: SparkSession, events: DataFrame, views: dict, trigger: str | None) -> sj.ServedTable:
+def _serve(spark: SparkSession, events: DataFrame, views: dict, trigger: str | None) -> str:
     root = new_folder(spark, "served")
-    served = sj.ServedTable(f"{root}/tables", views)
-    _run_to_end(sj.serve_stream(sj.running_activity_and_sketches(events), served,
+    _run_to_end(sj.serve_hourly(sj.running_activity_and_sketches(events), f"{root}/tables", views,
                                 f"{root}/checkpoint", trigger))
-    return served
+    return root
 
 
 def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "availableNow") -> DataFrame:
     """The streaming job: resume after the lake's offsets, archive and quarantine, and serve
     running counts, views per purchase and estimated visitors per product and hour.
 
-    Serves the activity and visitor tables and one table with both; returns the combined table,
-    read from a session other than the streaming one.
+    The served tables are hour-partitioned catalog tables refreshed every micro-batch (only the
+    hours a batch touched are rewritten). Returns the combined table, read from a session other
+    than the streaming one.
     """
     source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
     root = new_folder(spark, "streaming-job")
     archive = sj.archive_stream(source, f"{root}/lake", f"{root}/quarantine",
                                 f"{root}/checkpoint-archive", trigger)
-    served = sj.ServedTable(f"{root}/tables", {
-        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view,
-        "product_hour_metrics": sj.metrics_view})
     events = sj.event_stream(source, dedup_delay="10 minutes")
-    counts = sj.serve_stream(sj.running_activity_and_sketches(events), served,
-                             f"{root}/checkpoint-serve", trigger)
+    counts = sj.serve_hourly(sj.running_activity_and_sketches(events), f"{root}/tables", {
+        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view,
+        "product_hour_metrics": sj.metrics_view}, f"{root}/checkpoint-serve", trigger)
     _run_to_end(archive, counts)
     return sj.read_served(spark.newSession(), "product_hour_metrics")
 

@@ -34,6 +34,7 @@ from clickpulse.sources.lake import lake_rows, write_lake
 from clickpulse.sources.topic import (
     BAD, DEFAULT_TOPIC, GOOD, MESSAGE_KEY, SLOT_MS, decode, good_events, one_per_offset, slot,
     subscribe, with_hour)
+from clickpulse.workspace import materialize
 
 MICRO_BATCH = "4 seconds"
 IDLE_TIMEOUT_MS = 120 * 60 * 1000
@@ -222,6 +223,86 @@ class ServedTable:
         self._made = keep
 
 
+class HourlyServedTable:
+    """``foreachBatch`` sink keeping a served table up to date hour by hour (update mode).
+
+    The table is a folder partitioned by ``timestamp_hour`` and registered as a catalog table
+    ``name``, which every session of the application reads (with a shared metastore, other
+    applications too); each query lists the folder afresh. A micro-batch brings the new running
+    values of the keys it updated: the rows of the hours it touches are merged with them and
+    only those hour folders are rewritten (dynamic partition overwrite), so a batch costs what
+    it touched, not the size of the table. Rewriting is deterministic, so a retried batch
+    writes the same rows again. While an hour folder is being replaced, a reader may briefly
+    miss that hour.
+    """
+
+    def __init__(self, path: str, name: str, shape: Callable[[DataFrame], DataFrame],
+                 keys: list[str] | None = None):
+        self.path, self.name, self.shape = path, name, shape
+        self.keys = keys or list(PRODUCT_HOUR)
+        self._registered = False
+
+    def _register(self, spark: SparkSession, schema) -> None:
+        if spark.catalog.tableExists(self.name):
+            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"table {self.name} exists and is not an external table")
+            spark.sql(f"DROP TABLE {self.name}")  # external: only the catalog entry goes
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "
+                  f"PARTITIONED BY (timestamp_hour) LOCATION '{self.path}'")
+        # Once per query start (a restart included): register the hour folders already there.
+        spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        self._registered = True
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updates = self.shape(batch)
+        # The hours one micro-batch touched: bounded by the spread of its event times.
+        hours = [r[0] for r in updates.select("timestamp_hour").distinct().collect()]
+        if hours:
+            merged = updates
+            if path_exists(spark, self.path):
+                old = spark.read.schema(updates.schema).parquet(self.path).where(
+                    F.col("timestamp_hour").isin(hours))
+                cond = [old[k].eqNullSafe(updates[k]) for k in self.keys]
+                merged = old.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
+                # Written to the shared checkpoint folder first: the write replaces the files read.
+                merged = materialize(merged)
+            (merged.repartition("timestamp_hour").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
+             .parquet(self.path))
+        if not self._registered and path_exists(spark, self.path):
+            self._register(spark, updates.schema)
+        if self._registered and hours:
+            # The catalog tracks the table's hour partitions; add the ones this batch wrote.
+            parts = " ".join(f"PARTITION (timestamp_hour={int(h)})" for h in hours)
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {parts}")
+            spark.catalog.refreshTable(self.name)
+
+
+class FanOut:
+    """``foreachBatch`` sink handing one micro-batch, computed once, to several sinks."""
+
+    def __init__(self, *sinks):
+        self.sinks = sinks
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        try:
+            for sink in self.sinks:
+                sink(cached, batch_id)
+        finally:
+            cached.unpersist()
+
+
+def serve_hourly(aggregated: DataFrame, root: str, views: dict[str, Callable[[DataFrame], DataFrame]],
+                 checkpoint: str, trigger: str | None = MICRO_BATCH) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, keeping one hour-partitioned served table
+    per view (``root/<name>``, catalog table ``<name>``)."""
+    sinks = [HourlyServedTable(f"{root}/{name}", name, shape) for name, shape in views.items()]
+    return update_stream(aggregated, FanOut(*sinks), checkpoint, trigger)
+
+
 def serve_stream(aggregated: DataFrame, served: ServedTable, checkpoint: str,
                  trigger: str | None = MICRO_BATCH, query_name: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in complete mode and serve every micro-batch's result."""
@@ -233,7 +314,11 @@ def serve_stream(aggregated: DataFrame, served: ServedTable, checkpoint: str,
 
 
 def read_served(spark: SparkSession, name: str) -> DataFrame:
-    """Read a served table (from any session of the application)."""
+    """Read a served table (from any session of the application): a catalog table kept by
+    ``HourlyServedTable``, else the global temporary view of a versioned sink."""
+    if spark.catalog.tableExists(name):
+        table = spark.table(name)  # the partition column is stored last; keys come first
+        return table.select(*PRODUCT_HOUR, *[c for c in table.columns if c not in PRODUCT_HOUR])
     db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
     return spark.table(f"{db}.{name}")
 

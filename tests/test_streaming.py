@@ -170,3 +170,21 @@ def test_live_sliding_latest_drops_keys_outside_the_window(spark, scratch):
     msgs = spark.createDataFrame([r for b in batches for r in b], KAFKA_MESSAGE)
     expected = rp.sliding_latest(rp.stream_events(msgs), rp.final_slot(msgs)).select(*rp.RUNNING_COLUMNS[:5])
     assert rows_of(live) == rows_of(expected) == [("A", H0, 1, 0, 2), ("B", H0, 0, 0, 1)]
+
+
+def test_hourly_served_table_updates_only_touched_hours(spark, scratch):
+    src = f"{scratch}/topic"
+    write_batch_files(src, edge_batches())
+    events = sj.event_stream(_source(spark, src), dedup_delay="10 minutes")
+    q = sj.serve_hourly(sj.running_activity_and_sketches(events), f"{scratch}/tables",
+                        {"hourly_counts": sj.activity_view, "hourly_visitors": sj.visitors_view},
+                        f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    other = spark.newSession()
+    expected = rp.running_counts(rp.stream_events(edge_messages(spark))).select(*rp.RUNNING_COLUMNS)
+    assert rows_of(sj.read_served(other, "hourly_counts")) == rows_of(expected)
+    visitors = {(r.product, r.timestamp_hour): r.unique_visitors
+                for r in sj.read_served(other, "hourly_visitors").collect()}
+    assert visitors == {("A", H0): 4, ("A", H0 + H): 1, ("A", H0 + 5 * H): 2, ("B", H0): 0, ("C", H0): 1}
+    assert sorted(os.listdir(f"{scratch}/tables/hourly_counts"))[:3] == [
+        f"timestamp_hour={H0}", f"timestamp_hour={H0 + H}", f"timestamp_hour={H0 + 5 * H}"]
