@@ -433,15 +433,13 @@ def stream_visitors_live_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each micro-batch's visitor sketches into a stored, versioned sketch table; returns
-    the final version's keys with estimates, last-seen times and versions."""
+    """Merge each micro-batch's visitor sketches into a stored, hour-partitioned sketch table;
+    returns its keys with estimates, last-seen times and the batch that last changed them."""
     root = new_folder(spark, "sketch-table")
     table = sj.SketchTable(f"{root}/table")
     events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
-    query = sj.sketch_table_stream(events, table, f"{root}/checkpoint", "availableNow")
-    _run_to_end(query)
-    last = query.lastProgress["batchId"] if query.lastProgress else 0
-    stored = spark.read.parquet(table.version_path(last))
+    _run_to_end(sj.sketch_table_stream(events, table, f"{root}/checkpoint", "availableNow"))
+    stored = table.read(spark)
     return stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors"),
                          "last_seen", "version")
 

@@ -463,37 +463,51 @@ def update_stream(rows: DataFrame, sink, checkpoint: str, trigger: str | None =
 class SketchTable:
     """A stored table of visitor sketches that every micro-batch merges into.
 
-    Columns: product, timestamp_hour, sketch, last_seen (slot start, epoch ms) and version (the
-    batch that last changed the row). Batch ``n`` reads version ``n - 1`` and writes version
-    ``n`` into its own folder, so a retried batch recomputes the same version rather than
-    merging its input twice. Keys idle for longer than ``idle_ms`` are dropped when given.
+    Columns: product, timestamp_hour, sketch, last_seen (start of the last micro-batch that
+    saw the key, epoch ms) and version (the batch that last changed the row). The table is a
+    folder partitioned by hour; a batch merges its sketches into the hours it touched and
+    rewrites only those hour folders, so its cost follows its own input. Merging is a sketch
+    union with ``max`` for last_seen and version, all idempotent, so a retried batch that had
+    already merged leaves the same rows. With ``idle_ms``, keys in a rewritten hour whose
+    last_seen is older than that before the batch are dropped (their state expires).
     """
 
-    def __init__(self, root: str, idle_ms: int | None = None, lg_k: int = LG_CONFIG_K):
-        self.root, self.idle_ms, self.lg_k = root, idle_ms, lg_k
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/version={batch_id}"
+    def __init__(self, path: str, idle_ms: int | None = None, lg_k: int = LG_CONFIG_K):
+        self.path, self.idle_ms, self.lg_k = path, idle_ms, lg_k
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.groupBy(*PRODUCT_HOUR).agg(
             F.hll_sketch_agg(sketch_key("visitor"), self.lg_k).alias("sketch"),
-            (F.max("slot") * SLOT_MS).alias("last_seen"))
-        now = batch.select(F.max("slot") * SLOT_MS).first()[0]
-        fresh = fresh.withColumn("version", F.lit(batch_id).cast("long"))
-        prev_path = self.version_path(batch_id - 1)
-        if batch_id > 0 and path_exists(spark, prev_path):
-            previous = spark.read.parquet(prev_path)
-            if self.idle_ms is not None and now is not None:
-                previous = previous.where(F.col("last_seen") >= F.lit(now - self.idle_ms))
-            both = previous.unionByName(fresh)
-            merged = both.groupBy(*PRODUCT_HOUR).agg(
-                F.hll_union_agg("sketch").alias("sketch"), F.max("last_seen").alias("last_seen"),
-                F.max("version").alias("version"))
-        else:
+            (F.max("slot") * SLOT_MS).alias("last_seen"),
+            F.lit(batch_id).cast("long").alias("version")).persist()
+        try:
+            # The hours one micro-batch touched, and its clock: bounded by its own spread.
+            stats = fresh.groupBy("timestamp_hour").agg(F.max("last_seen").alias("seen")).collect()
+            if not stats:
+                return
+            hours = [r.timestamp_hour for r in stats]
+            now = max(r.seen for r in stats)
             merged = fresh
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+            if path_exists(spark, self.path):
+                old = spark.read.schema(fresh.schema).parquet(self.path).where(
+                    F.col("timestamp_hour").isin(hours))
+                if self.idle_ms is not None:
+                    old = old.where(F.col("last_seen") >= F.lit(now - self.idle_ms))
+                both = old.unionByName(fresh)
+                merged = materialize(both.groupBy(*PRODUCT_HOUR).agg(
+                    F.hll_union_agg("sketch").alias("sketch"), F.max("last_seen").alias("last_seen"),
+                    F.max("version").alias("version")))
+            (merged.repartition("timestamp_hour").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
+             .parquet(self.path))
+        finally:
+            fresh.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = "product STRING, sketch BINARY, last_seen BIGINT, version BIGINT, timestamp_hour BIGINT"
+        return spark.read.schema(schema).parquet(self.path).select(
+            "product", "timestamp_hour", "sketch", "last_seen", "version")
 
 
 def sketch_table_stream(events: DataFrame, table: SketchTable, checkpoint: str,

@@ -93,3 +93,10 @@ def test_streaming_job_counts_exact_and_visitors_close(spark, scale):
         gp, ga, gv, gvpp, guv = got[key]
         assert (gp, ga, gv, gvpp) == (p, a, v, vpp)
         assert abs(guv - uv) <= max(1, 0.05 * uv)
+
+
+def test_sketch_table_estimates(spark):
+    folder = data_dir("odd")
+    exact = _by_key(sql_rows(duck_for(folder), ts.STREAM_UNIQUE_VISITORS_EXACT_SQL)[1], 2)
+    got = _by_key([tuple(r)[:3] for r in jobs.visitor_sketch_table_merge(spark, folder).collect()], 2)
+    _within(got, exact)

@@ -125,15 +125,21 @@ def test_sketch_table_merges_each_batch_once(spark, scratch):
     q = sj.sketch_table_stream(events, table, f"{scratch}/ck", "availableNow")
     assert q.awaitTermination(300)
     last = q.lastProgress["batchId"]
-    stored = spark.read.parquet(table.version_path(last))
-    got = {(r.product, r.timestamp_hour): (r.est, r.version)
-           for r in stored.select("*", F.hll_sketch_estimate("sketch").alias("est")).collect()}
-    assert got[("A", H0)] == (4, 4) and got[("A", H0 + 5 * H)] == (2, 3) and got[("B", H0)] == (0, 1)
-    before = rows_of(stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch"), "version"))
-    # Running the last batch again recomputes the same version instead of merging twice.
+
+    def snapshot():
+        return {(r.product, r.timestamp_hour): (r.est, r.last_seen, r.version)
+                for r in table.read(spark).select("*", F.hll_sketch_estimate("sketch").alias("est")).collect()}
+
+    got = snapshot()
+    assert {k: v[0] for k, v in got.items()} == {
+        ("A", H0): 4, ("A", H0 + H): 1, ("A", H0 + 5 * H): 2, ("B", H0): 0, ("C", H0): 1}
+    assert got[("A", H0)][2] == 4 and got[("A", H0 + 5 * H)][2] == 3 and got[("B", H0)][2] == 1
+    # Running the last batch again (a retry after it had committed) changes nothing.
     table(rp.stream_events(edge_messages(spark)).where(F.col("offset") == 4), last)
-    again = spark.read.parquet(table.version_path(last))
-    assert rows_of(again.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch"), "version")) == before
+    assert snapshot() == got
+    # Only the hours a batch touched are rewritten: one folder per hour with data.
+    assert sorted(os.listdir(f"{scratch}/table"))[:3] == [
+        f"timestamp_hour={H0}", f"timestamp_hour={H0 + H}", f"timestamp_hour={H0 + 5 * H}"]
 
 
 def test_live_sliding_latest_matches_replay(spark, scratch):
