@@ -194,3 +194,26 @@ def test_hourly_served_table_updates_only_touched_hours(spark, scratch):
     assert visitors == {("A", H0): 4, ("A", H0 + H): 1, ("A", H0 + 5 * H): 2, ("B", H0): 0, ("C", H0): 1}
     assert sorted(os.listdir(f"{scratch}/tables/hourly_counts"))[:3] == [
         f"timestamp_hour={H0}", f"timestamp_hour={H0 + H}", f"timestamp_hour={H0 + 5 * H}"]
+
+
+def test_sketch_table_idle_expiry_matches_replay(spark, scratch):
+    src = f"{scratch}/topic"
+    plan = [(0, [("v1", "A"), ("v2", "A"), ("v3", "B")]), (1, [("v4", "A")]),
+            (2000, [("v5", "A"), ("v5", "A")]), (2001, [("v6", "A")])]
+    batches, offset = [], 0
+    for slot_no, items in plan:
+        rows = []
+        for visitor, product in items:
+            rows.append(message_row(slot_no, 0, offset, event_payload(H0, "page_view", visitor, product)))
+            offset += 1
+        batches.append(rows)
+    write_batch_files(src, batches)
+    table = sj.SketchTable(f"{scratch}/table", idle_ms=sj.IDLE_TIMEOUT_MS)
+    q = sj.sketch_table_stream(sj.event_stream(_source(spark, src)), table, f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    final_start = 2001 * 4000 + (H0 // 4000) * 4000
+    live = (table.read(spark).where(F.col("last_seen") >= F.lit(final_start - sj.IDLE_TIMEOUT_MS))
+            .select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors")))
+    msgs = spark.createDataFrame([r for b in batches for r in b], KAFKA_MESSAGE)
+    expected = rp.idle_expiry_visitors(rp.stream_events(msgs), rp.final_slot(msgs))
+    assert rows_of(live) == rows_of(expected) == [("A", H0, 2)]
