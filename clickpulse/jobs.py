@@ -442,8 +442,3 @@ def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     stored = table.read(spark)
     return stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors"),
                          "last_seen", "version")
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "tables", "act", "bo", "off", "sk", "bj",
-    "pub", "cat", "lk", "tp", "rp", "sj", "new_folder", "EVENT_FIELDS", "LAKE_COLUMNS"}]

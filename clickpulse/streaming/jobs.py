@@ -30,7 +30,7 @@ from clickpulse.functions import action_counts, sketch_key, views_per_purchase
 from clickpulse.operators.offsets import next_offsets
 from clickpulse.operators.sketches import LG_CONFIG_K
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
-from clickpulse.sources.lake import lake_rows, write_lake
+from clickpulse.sources.lake import write_lake
 from clickpulse.sources.topic import (
     BAD, DEFAULT_TOPIC, GOOD, MESSAGE_KEY, SLOT_MS, decode, good_events, one_per_offset, slot,
     subscribe, with_hour)
