@@ -217,3 +217,15 @@ def test_sketch_table_idle_expiry_matches_replay(spark, scratch):
     msgs = spark.createDataFrame([r for b in batches for r in b], KAFKA_MESSAGE)
     expected = rp.idle_expiry_visitors(rp.stream_events(msgs), rp.final_slot(msgs))
     assert rows_of(live) == rows_of(expected) == [("A", H0, 2)]
+
+
+def test_append_mode_emits_each_closed_hour_once(spark, scratch):
+    src = f"{scratch}/topic"
+    write_batch_files(src, edge_batches())
+    events = sj.event_stream(_source(spark, src))
+    q = sj.append_stream(sj.watermarked_counts(events), f"{scratch}/out", f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    emitted = spark.read.parquet(f"{scratch}/out").select(*rp.RUNNING_COLUMNS)
+    expected = rp.hourly_append(rp.stream_events(edge_messages(spark)))
+    assert rows_of(emitted) == rows_of(expected)
+    assert {(r.product, r.timestamp_hour) for r in emitted.collect()} == {("A", H0), ("A", H0 + H), ("B", H0), ("C", H0)}
