@@ -238,3 +238,17 @@ def test_flatten_lineage_round_trip(spark):
     assert flat.columns == ["offset", "topic", "kafkaPartition", "fromOffset", "untilOffset"]
     assert {tuple(r) for r in flat.collect()} == {
         (r.offset, r.topic, r.partition, r.fromOffset, r.untilOffset) for r in ranged.collect()}
+
+
+def test_resume_with_empty_lake_reads_everything_and_missing_lake_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from clickpulse.sources import lake as lk
+    msgs = edge_messages(spark)
+    empty = lake_frame(spark, [])
+    assert off.unread_messages(msgs, empty).count() == msgs.count()
+    starts = {r.partition: r.start for r in off.starting_offsets(msgs, empty).collect()}
+    assert starts == {0: off.EARLIEST, 1: off.EARLIEST}
+    with pytest.raises(AnalysisException):
+        lk.read_lake(spark, f"{scratch}/no-lake-here").count()
