@@ -172,6 +172,23 @@ def running_activity_and_sketches(events: DataFrame, lg_k: int = LG_CONFIG_K) ->
         F.max("slot").alias("last_slot"))
 
 
+def counts_state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every live key of a ``running_counts`` query as of its last committed micro-batch,
+    read from the query's checkpoint with Spark's state store data source.
+
+    The snapshot covers keys the last batch did not change, needs no sink, and reads the state
+    files in parallel, one task per state partition. ``last_batch_start`` is the start of the
+    last 4-second batch that updated the key.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    buffers = "struct<purchase_count:bigint,add_to_cart_count:bigint,page_view_count:bigint,last_slot:bigint>"
+    flat = state.select("key.product", "key.timestamp_hour", F.col("value").cast(buffers).alias("v"))
+    return flat.select(
+        *PRODUCT_HOUR, *[F.col(f"v.{c}").alias(c) for c in COUNT_COLUMNS],
+        views_per_purchase("v.page_view_count", "v.purchase_count").alias("views_per_purchase"),
+        (F.col("v.last_slot") * SLOT_MS).alias("last_batch_start"))
+
+
 def activity_view(state: DataFrame) -> DataFrame:
     """Serve counts with views per purchase."""
     return state.select(*PRODUCT_HOUR, *COUNT_COLUMNS, views_per_purchase().alias("views_per_purchase"))

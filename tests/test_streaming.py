@@ -229,3 +229,15 @@ def test_append_mode_emits_each_closed_hour_once(spark, scratch):
     expected = rp.hourly_append(rp.stream_events(edge_messages(spark)))
     assert rows_of(emitted) == rows_of(expected)
     assert {(r.product, r.timestamp_hour) for r in emitted.collect()} == {("A", H0), ("A", H0 + H), ("B", H0), ("C", H0)}
+
+
+def test_state_snapshot_read_from_checkpoint(spark, scratch):
+    src = f"{scratch}/topic"
+    write_batch_files(src, edge_batches())
+    events = sj.event_stream(_source(spark, src))
+    q = (sj.running_counts(events).writeStream.outputMode("update")
+         .foreachBatch(lambda df, bid: df.write.format("noop").mode("overwrite").save())
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    assert q.awaitTermination(300)
+    expected = rp.state_snapshot(rp.stream_events(edge_messages(spark)))
+    assert rows_of(sj.counts_state_snapshot(spark, f"{scratch}/ck")) == rows_of(expected)
