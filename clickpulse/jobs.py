@@ -18,6 +18,7 @@ from clickpulse.operators import offsets as off
 from clickpulse.operators import sketches as sk
 from clickpulse.plans import batch_job as bj
 from clickpulse.plans import publish as pub
+from clickpulse.plans import streaming_job as sjob
 from clickpulse.schemas import EVENT_FIELDS, LAKE_COLUMNS
 from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
@@ -408,13 +409,9 @@ def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "avail
     """
     source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
     root = new_folder(spark, "streaming-job")
-    archive = sj.archive_stream(source, f"{root}/lake", f"{root}/quarantine",
-                                f"{root}/checkpoint-archive", trigger)
-    events = sj.event_stream(source, dedup_delay="10 minutes")
-    counts = sj.serve_hourly(sj.running_activity_and_sketches(events), f"{root}/tables", {
-        "activity_by_product": sj.activity_view, "visitors_by_product": sj.visitors_view,
-        "product_hour_metrics": sj.metrics_view}, f"{root}/checkpoint-serve", trigger)
-    _run_to_end(archive, counts)
+    queries = sjob.start_streaming_job(source, f"{root}/lake", f"{root}/quarantine", f"{root}/tables",
+                                       f"{root}/checkpoints", trigger, retained_copy=True)
+    _run_to_end(*queries)
     return sj.read_served(spark.newSession(), "product_hour_metrics")
 
 

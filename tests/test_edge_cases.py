@@ -252,3 +252,16 @@ def test_resume_with_empty_lake_reads_everything_and_missing_lake_fails(spark, s
     assert starts == {0: off.EARLIEST, 1: off.EARLIEST}
     with pytest.raises(AnalysisException):
         lk.read_lake(spark, f"{scratch}/no-lake-here").count()
+
+
+def test_kafka_starting_offsets_name_every_partition(spark):
+    import json
+
+    from clickpulse.plans.streaming_job import kafka_starting_offsets
+    lake = lake_frame(spark, [
+        {"topic": "shop-clicks", "kafkaPartition": 0, "fromOffset": 90, "untilOffset": 104},
+        {"topic": "shop-clicks", "kafkaPartition": 0, "fromOffset": 80, "untilOffset": 99},
+        {"topic": "other", "kafkaPartition": 1, "fromOffset": 0, "untilOffset": 7},
+    ])
+    spec = json.loads(kafka_starting_offsets(lake, "shop-clicks", [0, 1, 2]))
+    assert spec == {"shop-clicks": {"0": 104, "1": -2, "2": -2}}
