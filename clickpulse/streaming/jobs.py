@@ -60,6 +60,25 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def latest_version(spark: SparkSession, folder: str, below: int) -> str | None:
+    """The newest ``version=<n>`` folder under ``folder`` with ``n < below``, if any.
+
+    Sinks that merge over their previous version find it on the file system, so a restarted
+    query continues from what it stored rather than from memory.
+    """
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[8:].isdigit():
+            n = int(name[8:])
+            if n < below and (best is None or n > best):
+                best = n
+    return None if best is None else f"{folder}/version={best}"
+
+
 def _start(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
         return writer.trigger(availableNow=True).start()
@@ -352,23 +371,24 @@ class SlidingLatest:
     """``foreachBatch`` sink publishing the keys updated in the last ``window_ms`` of stream time.
 
     Input rows are a running aggregation's updated keys (update mode) with their ``last_slot``.
-    Each batch merges them over the previous version (newest row per key wins) and publishes,
-    under the global view ``name``, the keys whose last update lies in the window that ends with
-    this batch. Keys that fell out of the window stay in the stored version, so they reappear
-    when updated again; versions are written to their own folders, so a retried batch rewrites
-    its own version.
+    Each batch merges them over the newest stored version below it (newest row per key wins)
+    and publishes, under the global view ``name``, the keys whose last update lies in the window
+    that ends with this batch. Keys that fell out of the window stay stored, so they reappear
+    when updated again; each batch writes its own version folder, so a retried or restarted
+    batch rewrites its own version from the same previous one.
     """
 
     def __init__(self, root: str, name: str, window_ms: int = 28_000):
         self.root, self.name, self.window_ms = root, name, window_ms
-        self._last: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = f"{self.root}/{self.name}/version={batch_id}"
+        folder = f"{self.root}/{self.name}"
+        path = f"{folder}/version={batch_id}"
+        previous_path = latest_version(spark, folder, batch_id)
         keys = list(PRODUCT_HOUR)
-        if self._last is not None:
-            previous = spark.read.parquet(self._last)
+        if previous_path is not None:
+            previous = spark.read.parquet(previous_path)
             cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
             merged = previous.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
         else:
@@ -379,7 +399,6 @@ class SlidingLatest:
         span = self.window_ms // SLOT_MS - 1
         visible = stored if newest is None else stored.where(F.col("last_slot") >= F.lit(newest - span))
         visible.createOrReplaceGlobalTempView(self.name)
-        self._last = path
 
 
 # ---------------------------------------------------------------- idle expiry
@@ -443,29 +462,28 @@ def idle_expiry_counts(events: DataFrame, timeout_ms: int = IDLE_TIMEOUT_MS,
 class LatestPerKey:
     """``foreachBatch`` sink keeping the latest row per key in versioned folders.
 
-    Each batch merges its updated rows over the previous version (rows flagged ``expired`` are
-    dropped) and writes the result as version ``n``; the global view ``name`` points at it.
+    Each batch merges its updated rows over the newest stored version below it (rows flagged
+    ``expired`` are dropped) and writes the result as version ``n``; the global view ``name``
+    points at it. A retried or restarted batch finds the same previous version on disk.
     """
 
     def __init__(self, root: str, name: str, keys: list[str]):
         self.root, self.name, self.keys = root, name, keys
-        self._last: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = f"{self.root}/{self.name}/version={batch_id}"
+        folder = f"{self.root}/{self.name}"
+        path = f"{folder}/version={batch_id}"
+        previous_path = latest_version(spark, folder, batch_id)
         updates = batch
-        if self._last is not None:
-            previous = spark.read.parquet(self._last)
-            keys = self.keys
-            cond = [previous[k].eqNullSafe(updates[k]) for k in keys]
-            kept = previous.join(updates.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(updates)
+        if previous_path is not None:
+            previous = spark.read.parquet(previous_path)
+            cond = [previous[k].eqNullSafe(updates[k]) for k in self.keys]
+            merged = previous.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
         else:
             merged = updates
         merged.where(~F.col("expired")).write.mode("overwrite").parquet(path)
         spark.read.parquet(path).createOrReplaceGlobalTempView(self.name)
-        self._last = path
 
 
 def update_stream(rows: DataFrame, sink, checkpoint: str, trigger: str | None = MICRO_BATCH) -> StreamingQuery:

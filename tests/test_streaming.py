@@ -241,3 +241,31 @@ def test_state_snapshot_read_from_checkpoint(spark, scratch):
     assert q.awaitTermination(300)
     expected = rp.state_snapshot(rp.stream_events(edge_messages(spark)))
     assert rows_of(sj.counts_state_snapshot(spark, f"{scratch}/ck")) == rows_of(expected)
+
+
+def test_idle_expiry_sink_survives_restart(spark, scratch):
+    src = f"{scratch}/topic"
+    pay = lambda a, p: event_payload(H0, a, "v", p)
+    plan = [(0, [("purchase", "A"), ("page_view", "B")]), (1, [("page_view", "A")]),
+            (3, [("page_view", "C")]), (4, [("purchase", "C")])]
+    batches, offset = [], 0
+    for slot_no, items in plan:
+        rows = []
+        for action, product in items:
+            rows.append(message_row(slot_no, 0, offset, pay(action, product)))
+            offset += 1
+        batches.append(rows)
+
+    def run():
+        events = sj.event_stream(_source(spark, src))
+        sink = sj.LatestPerKey(f"{scratch}/served", "restart_idle_counts", ["product", "timestamp_hour"])
+        q = sj.update_stream(sj.idle_expiry_counts(events), sink, f"{scratch}/ck", "availableNow")
+        assert q.awaitTermination(300)
+
+    write_batch_files(src, batches[:2])
+    run()
+    write_batch_files(src, batches[2:])
+    run()
+    live = sj.read_served(spark, "restart_idle_counts").select(
+        "product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
+    assert rows_of(live) == [("A", H0, 1, 0, 1), ("B", H0, 0, 0, 1), ("C", H0, 1, 0, 1)]
