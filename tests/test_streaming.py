@@ -269,3 +269,23 @@ def test_idle_expiry_sink_survives_restart(spark, scratch):
     live = sj.read_served(spark, "restart_idle_counts").select(
         "product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
     assert rows_of(live) == [("A", H0, 1, 0, 1), ("B", H0, 0, 0, 1), ("C", H0, 1, 0, 1)]
+
+
+def test_rocksdb_state_store_gives_the_same_counts(spark, scratch):
+    from clickpulse import settings
+    src = f"{scratch}/topic"
+    write_batch_files(src, edge_batches())
+    session = spark.newSession()
+    settings.apply_streaming_settings(session, state_partitions=4)
+    events = sj.event_stream(tp.read_topic_files_stream(session, src, "*.parquet", max_files_per_trigger=1))
+    served = sj.ServedTable(f"{scratch}/served", {"rocksdb_counts": sj.activity_view})
+    q = sj.serve_stream(sj.running_activity_and_sketches(events), served, f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    expected = rp.running_counts(rp.stream_events(edge_messages(spark))).select(*rp.RUNNING_COLUMNS)
+    assert rows_of(sj.read_served(spark, "rocksdb_counts")) == rows_of(expected)
+
+
+def test_shuffle_partitions_follow_input_size():
+    from clickpulse import settings
+    assert settings.shuffle_partitions_for(0, 8) == 16
+    assert settings.shuffle_partitions_for(100 * 2**40, 8000) == 819200
