@@ -265,3 +265,19 @@ def test_kafka_starting_offsets_name_every_partition(spark):
     ])
     spec = json.loads(kafka_starting_offsets(lake, "shop-clicks", [0, 1, 2]))
     assert spec == {"shop-clicks": {"0": 104, "1": -2, "2": -2}}
+
+
+def test_raw_lookup_file_keeps_carriage_returns(spark, scratch):
+    path = f"{scratch}/products.csv"
+    # Made-up catalog lines for the test: CRLF endings, a quoted name, no final newline.
+    with open(path, "wb") as f:
+        f.write('Zeffa,"Soft Cable 20, blue"\r\nSørby,Lamp 7\r\nSørby,Lamp 7\r\nLast,Line'.encode("utf-8"))
+    lines = cat.read_text_lines(spark, path)
+    got = [tuple(r) for r in lines.orderBy("line_no").collect()]
+    assert got == [(1, 'Zeffa,"Soft Cable 20, blue"\r'), (2, "Sørby,Lamp 7\r"), (3, "Sørby,Lamp 7\r"),
+                   (4, "Last,Line")]
+    catalog = cat.load_product_catalog(lines)
+    assert [r.product for r in catalog.orderBy("line_no").collect()] == [
+        'Zeffa,"Soft Cable 20, blue"', "Sørby,Lamp 7", "Sørby,Lamp 7", "Last,Line"]
+    assert {tuple(r) for r in cat.distinct_products(catalog).collect()} == {
+        ('Zeffa,"Soft Cable 20, blue"', 1, 1), ("Sørby,Lamp 7", 2, 2), ("Last,Line", 4, 1)}
