@@ -36,7 +36,7 @@ def upsert_hours(rows: DataFrame, path: str) -> None:
     products the new rows lack; all other hour folders stay as they are.
     """
     (rows.select(*[F.col(f.name).cast(f.dataType) for f in BATCH_OUTPUT.fields])
-     .repartition("timestamp_hour")
+     .hint("rebalance", "timestamp_hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(path))
 

@@ -304,7 +304,7 @@ class HourlyServedTable:
                 merged = old.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
                 # Written to the shared checkpoint folder first: the write replaces the files read.
                 merged = materialize(merged)
-            (merged.repartition("timestamp_hour").write.mode("overwrite")
+            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
         if not self._registered and path_exists(spark, self.path):
@@ -533,7 +533,7 @@ class SketchTable:
                 merged = materialize(both.groupBy(*PRODUCT_HOUR).agg(
                     F.hll_union_agg("sketch").alias("sketch"), F.max("last_seen").alias("last_seen"),
                     F.max("version").alias("version")))
-            (merged.repartition("timestamp_hour").write.mode("overwrite")
+            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
         finally:
