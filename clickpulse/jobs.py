@@ -338,6 +338,12 @@ def stream_visitors_idle_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return rp.idle_expiry_visitors(rp.stream_events(msgs), rp.final_slot(msgs))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event hour: how late its messages arrived (percentiles, maximum, share past the
+    120-minute watermark), to choose the watermark delay."""
+    return rp.late_arrival_profile(tables.messages(spark, folder))
+
+
 def speed_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Keys where the stream's final counts and a lake recount differ."""
     stream_counts = rp.running_counts(_stream(spark, folder))

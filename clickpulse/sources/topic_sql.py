@@ -12,7 +12,7 @@ ok AS (SELECT * FROM d WHERE try(json_type(s)) = 'OBJECT'
         AND try(json_type(s, '$.adjustedTimestamp')) IN ('BIGINT', 'UBIGINT')),
 bad AS (SELECT * FROM d WHERE NOT EXISTS (
         SELECT 1 FROM ok WHERE ok."partition" = d."partition" AND ok."offset" = d."offset")),
-g AS (SELECT "partition", "offset", epoch_ms("timestamp") // 4000 AS slot,
+g AS (SELECT "partition", "offset", epoch_ms("timestamp") // 4000 AS slot, epoch_ms("timestamp") AS arrival_ms,
              CAST(json_extract(s, '$.adjustedTimestamp') AS BIGINT) AS adjustedTimestamp,
              json_extract_string(s, '$.referrer') AS referrer,
              json_extract_string(s, '$.action') AS action,
@@ -149,3 +149,18 @@ SELECT topic, "partition", arrival_day, kind, count(*) AS messages, min("offset"
        max("offset") AS last_offset
 FROM k GROUP BY ALL
 """
+
+LATE_ARRIVAL_EXACT_SQL = GOOD_MESSAGES + """
+SELECT timestamp_hour, count(*) AS messages,
+       quantile_disc(arrival_ms - adjustedTimestamp, 0.5) AS p50_lateness_ms,
+       quantile_disc(arrival_ms - adjustedTimestamp, 0.9) AS p90_lateness_ms,
+       quantile_disc(arrival_ms - adjustedTimestamp, 0.99) AS p99_lateness_ms,
+       max(arrival_ms - adjustedTimestamp) AS max_lateness_ms,
+       count(*) FILTER (WHERE arrival_ms - adjustedTimestamp > 7200000) AS later_than_delay
+FROM g GROUP BY timestamp_hour
+"""
+
+LATE_ARRIVAL_VALUES_SQL = GOOD_MESSAGES + """
+SELECT timestamp_hour, list(arrival_ms - adjustedTimestamp ORDER BY arrival_ms - adjustedTimestamp) AS lateness
+FROM g GROUP BY timestamp_hour
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions import action_counts, sketch_key, views_per_purchase
 from clickpulse.operators.sketches import LG_CONFIG_K
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
-from clickpulse.sources.topic import DEFAULT_TOPIC, SLOT_MS, retained_events, slot, subscribe
+from clickpulse.sources.topic import (
+    DEFAULT_TOPIC, SLOT_MS, good_events, one_per_offset, retained_events, slot, subscribe, with_hour)
 from clickpulse.workspace import materialize
 
 WATERMARK_DELAY_MS = 120 * 60 * 1000
@@ -172,6 +173,29 @@ def idle_expiry_visitors(events: DataFrame, last_slot: Column,
     return merged.select(*PRODUCT_HOUR, F.hll_sketch_estimate("sketch").alias("unique_visitors"))
 
 
+def late_arrival_profile(messages: DataFrame, topic: str = DEFAULT_TOPIC,
+                         delay_ms: int = WATERMARK_DELAY_MS, accuracy: int = 10_000) -> DataFrame:
+    """How far behind their event time good messages arrive, per event hour.
+
+    Lateness is arrival time minus event time (negative when an event is stamped ahead of its
+    arrival). Percentiles are approximate (bounded-memory sketches), so
+    an hour with many messages never gathers its values in one place; the share of messages
+    arriving more than ``delay_ms`` late is exact. Used to choose the watermark delay.
+    ``accuracy`` bounds the rank error of a percentile by 1 / accuracy.
+    """
+    decoded = good_events(subscribe(messages, topic)).select(
+        "topic", "partition", "offset", F.unix_millis("timestamp").alias("arrival_ms"), "adjustedTimestamp")
+    events = with_hour(one_per_offset(decoded))
+    lateness = F.col("arrival_ms") - F.col("adjustedTimestamp")
+    pct = F.percentile_approx(lateness, [0.5, 0.9, 0.99], accuracy)
+    return (events.groupBy("timestamp_hour")
+            .agg(F.count("*").alias("messages"), pct.alias("p"), F.max(lateness).alias("max_lateness_ms"),
+                 F.count_if(lateness > F.lit(delay_ms)).alias("later_than_delay"))
+            .select("timestamp_hour", "messages",
+                    F.col("p")[0].alias("p50_lateness_ms"), F.col("p")[1].alias("p90_lateness_ms"),
+                    F.col("p")[2].alias("p99_lateness_ms"), "max_lateness_ms", "later_than_delay"))
+
+
 def reconcile(stream_counts: DataFrame, lake_counts: DataFrame) -> DataFrame:
     """Keys whose streaming and lake counts differ, or that one side lacks.
 

@@ -100,3 +100,22 @@ def test_sketch_table_estimates(spark):
     exact = _by_key(sql_rows(duck_for(folder), ts.STREAM_UNIQUE_VISITORS_EXACT_SQL)[1], 2)
     got = _by_key([tuple(r)[:3] for r in jobs.visitor_sketch_table_merge(spark, folder).collect()], 2)
     _within(got, exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_arrival_profile(spark, scale):
+    import bisect
+    folder = data_dir(scale)
+    con = duck_for(folder)
+    exact = {r[0]: r[1:] for r in sql_rows(con, ts.LATE_ARRIVAL_EXACT_SQL)[1]}
+    values = {r[0]: r[1] for r in sql_rows(con, ts.LATE_ARRIVAL_VALUES_SQL)[1]}
+    got = {r[0]: tuple(r)[1:] for r in jobs.late_arrival_profile(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for hour, (n, _, _, _, mx, late) in exact.items():
+        gn, g50, g90, g99, gmx, glate = got[hour]
+        assert (gn, gmx, glate) == (n, mx, late)
+        vals = values[hour]
+        for g, q in ((g50, 0.5), (g90, 0.9), (g99, 0.99)):
+            below, at_most = bisect.bisect_left(vals, g) / n, bisect.bisect_right(vals, g) / n
+            slack = 1 / 10_000 + 1 / n
+            assert g in vals and below - slack <= q <= at_most + slack, (hour, q, g)
