@@ -55,9 +55,9 @@ def write_sketch_store(hourly_sketches: DataFrame, path: str) -> None:
     """Store product-hour sketches partitioned by hour, replacing only the hours written.
 
     Rows are clustered by hour first (one row per product and hour), so each hour folder gets
-    one file rather than one per task; adaptive execution splits an hour too large for one task.
+    one file rather than one per task. An hour holds at most one row per product.
     """
-    (hourly_sketches.hint("rebalance", "timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (hourly_sketches.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(path))
 
 

@@ -28,9 +28,9 @@ RESULT_COLUMNS = [*PRODUCT_HOUR, *COUNT_COLUMNS, "unique_visitors"]
 
 
 def _write_by_hour(result: DataFrame, output: str) -> None:
-    # One row per product and hour: clustering by hour gives one file per hour folder, and
-    # adaptive execution splits an hour too large for one task.
-    (result.hint("rebalance", "timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One row per product and hour: clustering by hour gives one file per hour folder; an hour
+    # holds at most one row per product, so no hour outgrows a task.
+    (result.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(output))
 
 

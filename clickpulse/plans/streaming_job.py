@@ -19,11 +19,13 @@ from clickpulse.operators.offsets import EARLIEST, next_offsets
 from clickpulse.sources.topic import read_kafka
 from clickpulse.streaming import jobs as live
 
-SERVED_VIEWS = {
-    "activity_by_product": live.activity_view,
-    "visitors_by_product": live.visitors_view,
-    "product_hour_metrics": live.metrics_view,
-}
+# One physical served table; the activity and visitor tables are catalog views over it.
+SERVED_TABLES = {"product_hour_metrics": live.metrics_view}
+SERVED_VIEWS = {"product_hour_metrics": {
+    "activity_by_product": ["product", "timestamp_hour", "purchase_count", "add_to_cart_count",
+                            "page_view_count", "views_per_purchase"],
+    "visitors_by_product": ["product", "timestamp_hour", "unique_visitors"],
+}}
 
 
 def start_streaming_job(messages: DataFrame, lake_path: str, quarantine_path: str, served_root: str,
@@ -35,8 +37,8 @@ def start_streaming_job(messages: DataFrame, lake_path: str, quarantine_path: st
     archive = live.archive_stream(messages, lake_path, quarantine_path, f"{checkpoint_root}/archive",
                                   trigger, dedupe_copies=retained_copy)
     events = live.event_stream(messages, dedup_delay="10 minutes" if retained_copy else None)
-    serve = live.serve_hourly(live.running_activity_and_sketches(events), served_root, SERVED_VIEWS,
-                              f"{checkpoint_root}/serve", trigger)
+    serve = live.serve_hourly(live.running_activity_and_sketches(events), served_root, SERVED_TABLES,
+                              f"{checkpoint_root}/serve", trigger, column_views=SERVED_VIEWS)
     return archive, serve
 
 

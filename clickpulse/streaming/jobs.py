@@ -259,12 +259,30 @@ class ServedTable:
         self._made = keep
 
 
+def _free_catalog_name(spark: SparkSession, name: str) -> None:
+    """Make ``name`` available for a served table or view.
+
+    An existing view or external table is only a catalog entry over data kept elsewhere, so it
+    is dropped (its files stay); a managed table owns its data and is never replaced.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        raise ValueError(f"{name} is a {kind.lower()} table; choose another served table name")
+
+
 class HourlyServedTable:
     """``foreachBatch`` sink keeping a served table up to date hour by hour (update mode).
 
     The table is a folder partitioned by ``timestamp_hour`` and registered as a catalog table
     ``name``, which every session of the application reads (with a shared metastore, other
-    applications too); each query lists the folder afresh. A micro-batch brings the new running
+    applications too); each query lists the folder afresh. ``views`` adds catalog views that
+    select some of its columns, for readers that want a narrower table. A micro-batch brings the new running
     values of the keys it updated: the rows of the hours it touches are merged with them and
     only those hour folders are rewritten (dynamic partition overwrite), so a batch costs what
     it touched, not the size of the table. Rewriting is deterministic, so a retried batch
@@ -273,21 +291,23 @@ class HourlyServedTable:
     """
 
     def __init__(self, path: str, name: str, shape: Callable[[DataFrame], DataFrame],
-                 keys: list[str] | None = None):
+                 keys: list[str] | None = None, views: dict[str, list[str]] | None = None):
         self.path, self.name, self.shape = path, name, shape
         self.keys = keys or list(PRODUCT_HOUR)
+        self.views = views or {}
         self._registered = False
 
     def _register(self, spark: SparkSession, schema) -> None:
-        if spark.catalog.tableExists(self.name):
-            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"table {self.name} exists and is not an external table")
-            spark.sql(f"DROP TABLE {self.name}")  # external: only the catalog entry goes
+        _free_catalog_name(spark, self.name)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "
                   f"PARTITIONED BY (timestamp_hour) LOCATION '{self.path}'")
         # Once per query start (a restart included): register the hour folders already there.
         spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        for view, columns in self.views.items():
+            _free_catalog_name(spark, view)
+            selected = ", ".join(f"`{c}`" for c in columns)
+            spark.sql(f"CREATE VIEW {view} AS SELECT {selected} FROM {self.name}")
         self._registered = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -304,12 +324,14 @@ class HourlyServedTable:
                 merged = old.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
                 # Written to the shared checkpoint folder first: the write replaces the files read.
                 merged = materialize(merged)
-            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
+            (merged.repartition("timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
+        just_registered = False
         if not self._registered and path_exists(spark, self.path):
             self._register(spark, updates.schema)
-        if self._registered and hours:
+            just_registered = True
+        if self._registered and hours and not just_registered:
             # The catalog tracks the table's hour partitions; add the ones this batch wrote.
             parts = " ".join(f"PARTITION (timestamp_hour={int(h)})" for h in hours)
             spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {parts}")
@@ -332,11 +354,16 @@ class FanOut:
 
 
 def serve_hourly(aggregated: DataFrame, root: str, views: dict[str, Callable[[DataFrame], DataFrame]],
-                 checkpoint: str, trigger: str | None = MICRO_BATCH) -> StreamingQuery:
+                 checkpoint: str, trigger: str | None = MICRO_BATCH,
+                 column_views: dict[str, dict[str, list[str]]] | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode, keeping one hour-partitioned served table
-    per view (``root/<name>``, catalog table ``<name>``)."""
-    sinks = [HourlyServedTable(f"{root}/{name}", name, shape) for name, shape in views.items()]
-    return update_stream(aggregated, FanOut(*sinks), checkpoint, trigger)
+    per view (``root/<name>``, catalog table ``<name>``). ``column_views`` maps a table to
+    catalog views over some of its columns."""
+    column_views = column_views or {}
+    sinks = [HourlyServedTable(f"{root}/{name}", name, shape, views=column_views.get(name))
+             for name, shape in views.items()]
+    sink = sinks[0] if len(sinks) == 1 else FanOut(*sinks)
+    return update_stream(aggregated, sink, checkpoint, trigger)
 
 
 def serve_stream(aggregated: DataFrame, served: ServedTable, checkpoint: str,
@@ -533,7 +560,7 @@ class SketchTable:
                 merged = materialize(both.groupBy(*PRODUCT_HOUR).agg(
                     F.hll_union_agg("sketch").alias("sketch"), F.max("last_seen").alias("last_seen"),
                     F.max("version").alias("version")))
-            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
+            (merged.repartition("timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
         finally:

@@ -119,3 +119,16 @@ def test_late_arrival_profile(spark, scale):
             below, at_most = bisect.bisect_left(vals, g) / n, bisect.bisect_right(vals, g) / n
             slack = 1 / 10_000 + 1 / n
             assert g in vals and below - slack <= q <= at_most + slack, (hour, q, g)
+
+
+def test_streaming_job_serves_activity_and_visitor_views(spark):
+    folder = data_dir("sf0.001")
+    combined = jobs.streaming_job(spark, folder)
+    other = spark.newSession()
+    from clickpulse.streaming.jobs import read_served
+    activity = read_served(other, "activity_by_product")
+    visitors = read_served(other, "visitors_by_product")
+    assert activity.columns == ["product", "timestamp_hour", "purchase_count", "add_to_cart_count",
+                                "page_view_count", "views_per_purchase"]
+    assert visitors.columns == ["product", "timestamp_hour", "unique_visitors"]
+    assert activity.count() == visitors.count() == combined.count() > 0
