@@ -38,5 +38,7 @@ def materialize(df):
     Used where several branches of one plan need the same table and recomputing it would mean
     scanning and decoding the input again.
     """
-    shared_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
