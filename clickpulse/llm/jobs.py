@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.llm import bpe, html_text, phrase_index, token_files, toxicity
+from clickpulse.llm import bpe, html_text, near_duplicates, phrase_index, token_files, toxicity
 from clickpulse.workspace import new_folder
 
 
@@ -71,3 +71,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = phrase_index.contamination(spark.read.parquet(path), table(spark, folder, "benchmark"))
     return found.select(F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by five-word shingles and a likeness of 85 %."""
+    found = near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
