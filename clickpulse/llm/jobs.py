@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.llm import bpe, html_text, near_duplicates, phrase_index, token_files, toxicity
+from clickpulse.llm import bpe, html_text, near_duplicates, phrase_index, repeated_text, token_files, toxicity
 from clickpulse.workspace import new_folder
 
 
@@ -77,3 +77,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by five-word shingles and a likeness of 85 %."""
     found = near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps without the passages that an earlier document has."""
+    found = repeated_text.remove_repeated_text(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

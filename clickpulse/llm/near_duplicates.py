@@ -5,8 +5,8 @@ coordinate-value pairs. A posting list merges its texts by counting equal signat
 pairs that an earlier coordinate has joined already, and keeps those above a match threshold. The
 full shingle sets confirm each pair before it becomes a link.
 
-Groups of copies are not compared in full: two passes link each text with its best matches, and
-only pairs that are still in different groups are compared after that.
+Groups of copies are not compared pair by pair: a first pass links each text with its best matches,
+and only texts that are still in different groups are compared after that.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ COORDINATES, VALUES = 14, 3
 SIGNATURE = 192
 #: How many standard errors below the wanted likeness a pair may match and still be compared in full.
 MARGIN = 3.7
-#: Texts of a posting list that are compared with each other at a time.
-LIST_BLOCK = 4096
+#: A posting list with more texts is dealt over shelves of about this size, differently for each
+#: coordinate. Texts of such a list still meet thousands of others in each of their lists.
+LIST_TEXTS = 4096
+#: Best matches of each text that are confirmed first.
 BEST = 3
 
 _FACTORS = np.random.default_rng(85).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,67 +114,74 @@ def runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def list_pairs(keys, groups, signatures, coordinate: int, least: int, best: int | None) -> list[tuple[int, int, int]]:
-    """Pairs (text, other, matches) of one posting list whose texts are in different groups.
+def list_matches(groups: np.ndarray, signatures: np.ndarray, coordinate: int, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text of a posting list: the texts of other groups that match it, and by how many values.
 
-    With ``best``, each text keeps that many best matches; else all above the threshold remain,
-    but for those that an earlier coordinate joined.
+    Pairs that an earlier coordinate has joined are left to that coordinate's list.
     """
-    out = []
-    for a in range(0, len(keys), LIST_BLOCK):
-        block = slice(a, a + LIST_BLOCK)
-        for b in {0, a}:  # a long list's blocks meet each other through its first one
-            others = slice(b, b + LIST_BLOCK)
-            for i in range(a, min(a + LIST_BLOCK, len(keys))):
-                same = signatures[others] == signatures[i]
-                matches = same.sum(axis=1)
-                fit = (matches >= least) & (groups[others] != groups[i])
-                if best is None:
-                    fit &= keys[others] > keys[i] if b == a else True
-                    earlier = same[:, :coordinate * VALUES].reshape(len(same), coordinate, VALUES).all(axis=2).any(axis=1) if coordinate else False
-                    fit &= ~earlier if coordinate else True
-                found = np.flatnonzero(fit)
-                if best is not None and len(found) > best:
-                    found = found[np.argsort(-matches[found], kind="stable")[:best]]
-                out += [(int(keys[i]), int(keys[b + j]), int(matches[j])) for j in found]
-    return out
+    for i in range(len(groups)):
+        others = np.flatnonzero(groups != groups[i])
+        same = signatures[others] == signatures[i]
+        matches = same.sum(axis=1)
+        fit = matches >= least
+        if coordinate:
+            fit &= ~same[:, :coordinate * VALUES].reshape(len(same), coordinate, VALUES).all(axis=2).any(axis=1)
+        yield i, others[fit], matches[fit]
+
+
+def lists(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, int]]:
+    """The posting lists in a table that hold more than one group, with their groups, signatures and coordinate."""
+    value, shelf, groups = (table.column(c).to_numpy() for c in ("value", "shelf", "component"))
+    bounds = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (shelf[1:] != shelf[:-1]), [True]]))
+    for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+        if (groups[a:b] != groups[a]).any():
+            part = table.slice(a, b - a)
+            signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+            yield part, groups[a:b], signatures, part.column("coordinate")[0].as_py()
+
+
+def merged(postings: DataFrame, task, schema: str) -> DataFrame:
+    """Run ``task`` over tables of whole posting lists."""
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (postings.repartition(parts, "value", "shelf").sortWithinPartitions("value", "shelf", "key")
+            .mapInArrow(lambda batches: (out for table in runs(batches, ["value", "shelf"]) for out in task(table)), schema))
 
 
-def candidate_pairs(postings: DataFrame, least: int, best: int | None) -> DataFrame:
-    """Merge every posting list; ``postings`` hold (value, coordinate, key, component, signature)."""
-    def task(batches) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["value"]):
-            values, keys, groups, coordinates = (table.column(c).to_numpy() for c in ("value", "key", "component", "coordinate"))
-            signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            bounds = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
-            pairs = []
-            for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                if b - a > 1 and (groups[a:b] != groups[a]).any():
-                    pairs += list_pairs(keys[a:b], groups[a:b], signatures[a:b], int(coordinates[a]), least, best)
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(3)], names=["key", "other", "matches"])
+def best_pairs(postings: DataFrame, least: int) -> DataFrame:
+    """Each text's best matches among the texts it shares a posting list with."""
+    def task(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        pairs = []
+        for part, groups, signatures, coordinate in lists(table):
+            keys = part.column("key").to_numpy()
+            for i, others, matches in list_matches(groups, signatures, coordinate, least):
+                top = np.argsort(-matches, kind="stable")[:BEST]
+                pairs += [(int(keys[i]), int(keys[j]), int(m)) for j, m in zip(others[top], matches[top])]
+        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(3)], names=["key", "other", "matches"])
+
+    order = Window.partitionBy("key").orderBy(F.desc("matches"), "other")
+    pairs = merged(postings, task, "key bigint, other bigint, matches bigint").withColumn("place", F.row_number().over(order))
+    return pairs.where(F.col("place") <= BEST).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view("<u8").ravel()
 
-    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = postings.repartition(parts, "value").sortWithinPartitions("value", "key").mapInArrow(task, "key bigint, other bigint, matches bigint")
-    if best is not None:
-        order = Window.partitionBy("key").orderBy(F.desc("matches"), "other")
-        pairs = pairs.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
-    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are at least ``percent`` alike."""
     def task(batches) -> Iterator[pa.RecordBatch]:
-        def unpack(data: bytes) -> np.ndarray:
-            wide = np.zeros((len(data) // 5, 8), np.uint8)
-            wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-            return wide.view("<u8").ravel()
-
         for block in blocks(batches, "hashes"):
-            linked = []
-            for x, y in zip(block.column("hashes").to_pylist(), block.column("other_hashes").to_pylist()):
-                x, y = unpack(x), unpack(y)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            linked = [alike(unpack(x), unpack(y), percent) for x, y in zip(
+                block.column("hashes").to_pylist(), block.column("other_hashes").to_pylist())]
             yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b")], names=["a", "b"]).filter(pa.array(linked))
 
     first = sets.select(F.col("key").alias("a"), "hashes")
@@ -180,6 +189,36 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").mapInArrow(task, "a bigint, b bigint")
 
 
+def remaining_links(postings: DataFrame, sets: DataFrame, least: int, percent: int) -> DataFrame:
+    """Links between texts that are still in different groups, from comparing all their matches in full.
+
+    A first merge finds the texts that have such matches, so that only their sets are moved to the
+    lists; pairs never leave the task that compares them, and two groups are joined once per list.
+    """
+    columns = ["value", "shelf", "coordinate", "key", "component", "signature"]
+
+    def involved(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part, groups, signatures, coordinate in lists(table):
+            seen = np.zeros(len(groups), bool)
+            for i, others, _ in list_matches(groups, signatures, coordinate, least):
+                seen[i] |= len(others) > 0
+            yield from part.select(columns).filter(pa.array(seen)).combine_chunks().to_batches()
+
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        links = []
+        for part, groups, signatures, coordinate in lists(table):
+            keys, sets_, groups = part.column("key").to_numpy(), [unpack(h) for h in part.column("hashes").to_pylist()], groups.copy()
+            for i, others, matches in list_matches(groups.copy(), signatures, coordinate, least):
+                for j in others[np.argsort(-matches, kind="stable")]:
+                    if groups[i] != groups[j] and alike(sets_[i], sets_[j], percent):
+                        links.append((int(keys[i]), int(keys[j])))
+                        groups[groups == groups[j]] = groups[i]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(2)], names=["a", "b"])
+
+    left = merged(postings, involved, postings.select(columns).schema)
+    return merged(left.join(sets.select("key", "hashes"), "key"), compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles are at least ``percent`` alike, directly or in a chain.
 
@@ -191,23 +230,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     described = stored(describe(docs, key, text), "shingle-sets")
     texts = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("key", "coordinates")).alias("t")).select("set_id", "t.*")
     posted = texts.select("key", F.posexplode("coordinates").alias("coordinate", "value"))
-    shared = posted.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1").select("value")
-    posted = stored(posted.join(shared, "value"), "postings")
+    shared = posted.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    shelf = F.pmod(F.xxhash64("key", "coordinate"), F.ceil(F.col("texts") / LIST_TEXTS))
+    posted = stored(posted.join(shared, "value").withColumn("shelf", shelf).drop("texts"), "postings")
     wanted = posted.select(F.col("key").alias(key)).distinct()
-    sets = stored(candidate_sets(docs.select(key, text).join(wanted, key), key, text), "candidate-sets")
+    # A sort-merge join at every size: the wanted keys grow with the corpus.
+    sets = stored(candidate_sets(docs.select(key, text).join(wanted.hint("merge"), key), key, text), "candidate-sets")
     postings = stored(posted.join(sets.select("key", "signature"), "key"), "signatures")
 
     chance = percent / 100
     least = int(SIGNATURE * chance - MARGIN * (SIGNATURE * chance * (1 - chance)) ** 0.5)
-    links, groups = None, None
-    for best in (BEST, BEST, None):
-        if groups is None:
-            grouped = postings.withColumn("component", F.col("key"))
-        else:
-            grouped = postings.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-        new = confirm(candidate_pairs(grouped, least, best), sets, percent)
-        links = stored(new if links is None else links.unionByName(new), "confirmed")
-        groups = connected_components(links)
+    links = stored(confirm(best_pairs(postings.withColumn("component", F.col("key")), least), sets, percent), "confirmed")
+    groups = connected_components(links)
+    grouped = postings.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    groups = connected_components(links.unionByName(remaining_links(grouped, sets, least, percent)))
     members = texts.select("set_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
     members = members.select("set_id", F.coalesce("component", "key").alias("component"))
     return (described.join(members, "set_id", "left")
