@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from clickpulse.llm.components import stored
-from clickpulse.llm.near_duplicates import runs
+from clickpulse.llm.near_duplicates import runs, unpack
 from clickpulse.llm.text import _BYTE_CODES, blocks, text_bytes
 
 LENGTH = 50  # bytes of a string that counts as repeated
@@ -36,6 +37,16 @@ BUCKET_BYTES = 64_000_000
 SEGMENT_BYTES = 500_000
 
 
+def squeeze(data) -> bytes:
+    """Compress what is shuffled; the long window also finds passages that a block repeats."""
+    settings = zstandard.ZstdCompressionParameters.from_level(6, window_log=24, enable_ldm=True)
+    return zstandard.ZstdCompressor(compression_params=settings).compress(data)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor(max_window_size=1 << 24).decompress(data)
+
+
 def sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
     """The least or greatest of every ``width`` neighbours, by doubling."""
     reach = 1
@@ -47,7 +58,7 @@ def sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all anchors in the texts, in order, and the 40-bit hashes of their seeds."""
+    """Positions of all anchors in the texts, in order, and the 39-bit hashes of their seeds."""
     places, hashes, at = [], [], 0
     while at < len(offsets) - 1:
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SEGMENT_BYTES, side="right")) - 1)
@@ -69,25 +80,48 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
             ends = offsets[np.searchsorted(offsets, found + start, side="right")]
             found = found[found + start + SEED <= ends]
             places.append(found + start)
-            hashes.append(h[found] >> np.uint64(24))
+            hashes.append(h[found] >> np.uint64(25))
         at = stop
     return (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
+def reach(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and from each anchor its own strings cover.
+
+    A string belongs to the first of its anchors with the smallest hash, so an anchor's strings end
+    before they hold another one that goes first.
+    """
+    rank = hashes >> np.uint64(7)
+    before, after = np.full(len(places), BEFORE), np.full(len(places), LENGTH)
+    for step in range(1, BEFORE + 1):
+        gap = places[step:] - places[:-step]
+        near = gap <= BEFORE
+        if not near.any():
+            break
+        left_first = near & (rank[:-step] <= rank[step:])
+        right_first = near & ~left_first
+        before[step:][left_first] = np.minimum(before[step:], gap - 1)[left_first]
+        after[:-step][right_first] = np.minimum(after[:-step], gap + SEED - 1)[right_first]
+    return before, after
+
+
 class Block:
     """The rows of one block with the bytes of their texts."""
 
     def __init__(self, payload: bytes, key: str, text: str):
-        self.rows = pa.ipc.open_stream(payload).read_next_batch()
+        self.rows = pa.ipc.open_stream(unsqueeze(payload)).read_next_batch()
         self.data, self.offsets = text_bytes(self.rows.column(text))
         self.keys = self.rows.column(key).cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
 
     def seeds(self, buckets: int):
-        """Anchor places and documents, and the distinct (bucket, hash, document) entries that are exchanged.
+        """All anchors by bucket and hash (place, document, bytes before and after, entry), and the entries that are exchanged.
 
         A hash is sent twice at most, which shows that two documents of the block have it.
         """
         places, hashes = anchors(self.data, self.offsets)
+        before, after = reach(places, hashes)
+        owns = before + after >= LENGTH
+        places, hashes, before, after = places[owns], hashes[owns], before[owns], after[owns]
         docs = np.searchsorted(self.offsets, places, side="right") - 1
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((docs, hashes, bucket))
@@ -98,7 +132,7 @@ class Block:
         number = np.cumsum(first) - 1
         several = np.zeros(len(start), bool)
         np.logical_or.at(several, number[1:], ~first[1:] & (d[1:] != d[:-1]))
-        return places, docs, order, number, h[start], several, b[start]
+        return (places[order], d, before[order], after[order], number), h[start], several, b[start]
 
 
 def pack_blocks(docs: DataFrame, text: str) -> DataFrame:
@@ -107,15 +141,14 @@ def pack_blocks(docs: DataFrame, text: str) -> DataFrame:
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 32
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
         held, size, n = [], 0, 0
 
         def packed():
             rows = pa.Table.from_batches(held).combine_chunks()
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
+            with pa.ipc.new_stream(sink, rows.schema) as out:
                 out.write_batch(rows.to_batches()[0])
-            return pa.RecordBatch.from_arrays([pa.array([first + n]), pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+            return pa.RecordBatch.from_arrays([pa.array([first + n]), pa.array([size]), pa.array([squeeze(sink.getvalue())], pa.binary())],
                                               names=["block", "n_bytes", "payload"])
         for part in blocks(batches, text, BLOCK_BYTES // 8):
             held.append(part)
@@ -133,10 +166,10 @@ def seed_hashes(packed: DataFrame, key: str, text: str, buckets: int) -> DataFra
     def task(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, payload in zip(batch.column("block").to_pylist(), batch.column("payload")):
-                *_, hashes, several, bucket = Block(payload.as_py(), key, text).seeds(buckets)
+                _, hashes, several, bucket = Block(payload.as_py(), key, text).seeds(buckets)
                 names, starts = np.unique(bucket, return_index=True)
                 bounds = np.append(starts, len(hashes)).tolist()
-                coded = (hashes << np.uint64(1) | several.astype(np.uint64)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+                coded = (hashes << np.uint64(1) | several.astype(np.uint64)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names), pa.array([block] * len(names), pa.int64()), pa.array([coded[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                     names=["bucket", "block", "hashes"])
@@ -150,9 +183,7 @@ def shared_seeds(hashes: DataFrame, buckets: int) -> DataFrame:
         for table in by_bucket(batches):
             sent = []
             for data in table.column("hashes").to_pylist():
-                wide = np.zeros((len(data) // 6, 8), np.uint8)
-                wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-                sent.append(wide.view("<u8").ravel())
+                sent.append(unpack(data))
             coded = np.concatenate(sent)
             _, number, count = np.unique(coded >> np.uint64(1), return_inverse=True, return_counts=True)
             several = np.bincount(number, coded & np.uint64(1), len(count)) > 0
@@ -191,28 +222,28 @@ def suffix_runs(packed: DataFrame, shared: DataFrame, key: str, text: str, bucke
         for batch in batches:
             for number, payload, answers in zip(batch.column("block").to_pylist(), batch.column("payload"), batch.column("answers").to_pylist()):
                 block = Block(payload.as_py(), key, text)
-                places, docs, order, entry, _, _, bucket = block.seeds(buckets)
+                found, _, _, bucket = block.seeds(buckets)
                 flags = np.zeros(len(bucket), bool)
                 for a in answers:
                     begin, end = np.searchsorted(bucket, [a["bucket"], a["bucket"] + 1])
                     flags[begin:end] = np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=end - begin).astype(bool)
-                keep = flags[entry] if len(entry) else np.zeros(0, bool)
-                places, docs, bucket = places[order][keep], docs[order][keep], bucket[entry][keep]
+                keep = flags[found[-1]]
+                *found, entry = (x[keep] for x in found)
+                bucket = bucket[entry]
                 names, starts = np.unique(bucket, return_index=True)
-                out = []
-                for name, a, b in zip(names.tolist(), starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
-                    out.append((name, number, *one_run(block, places[a:b], docs[a:b])))
+                bounds = np.append(starts, len(bucket)).tolist()
+                out = [(name, number, *one_run(block, *(x[a:b] for x in found))) for name, a, b in zip(names.tolist(), bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate([pa.int64(), pa.int64()] + [pa.binary()] * 5)],
-                                                 names=["bucket", "block", "prefixes", "rests", "least", "places", "suffixes"])
+                                                 names=["bucket", "block", "prefixes", "rests", "least", "places", "firsts"])
 
     answers = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "shared")).alias("answers"))
     return packed.select("block", "payload").join(answers.hint("merge"), "block").mapInArrow(
-        task, "bucket bigint, block bigint, prefixes binary, rests binary, least binary, places binary, suffixes binary")
+        task, "bucket bigint, block bigint, prefixes binary, rests binary, least binary, places binary, firsts binary")
 
 
-def one_run(block: Block, places: np.ndarray, docs: np.ndarray) -> tuple[bytes, ...]:
+def one_run(block: Block, places: np.ndarray, docs: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[bytes, ...]:
     rows = np.full((len(places), SUFFIX), PAD, np.uint8)
-    begins, ends = block.offsets[docs], block.offsets[docs + 1]
+    begins, ends = np.maximum(places - before, block.offsets[docs]), np.minimum(places + after, block.offsets[docs + 1])
     for i in range(LENGTH):
         inside = places + i < ends
         rows[inside, i] = block.data[places[inside] + i]
@@ -227,8 +258,7 @@ def one_run(block: Block, places: np.ndarray, docs: np.ndarray) -> tuple[bytes,
     starts = np.flatnonzero(first)
     least = np.minimum.reduceat(block.keys[docs[order]], starts)
     prefixes, rests = front_code(rows[order[starts]])
-    return (prefixes.tobytes(), rests, least.astype("<i8").tobytes(), places[order].astype("<i4").tobytes(),
-            (np.cumsum(first) - 1).astype("<i4").tobytes())
+    return tuple(map(squeeze, (prefixes.tobytes(), rests, least.astype("<i8").tobytes(), places[order].astype("<i4").tobytes(), first.tobytes())))
 
 
 def merge_runs(coded: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -327,20 +357,21 @@ def earlier_owners(rows: np.ndarray, shared: np.ndarray, least: np.ndarray) -> t
 def merge_buckets(suffixes: DataFrame, buckets: int) -> DataFrame:
     def task(batches) -> Iterator[pa.RecordBatch]:
         for table in by_bucket(batches):
-            coded = list(zip(table.column("prefixes").to_pylist(), table.column("rests").to_pylist()))
+            coded = [(unsqueeze(p), unsqueeze(r)) for p, r in zip(table.column("prefixes").to_pylist(), table.column("rests").to_pylist())]
             order, shared = merge_runs(coded)
             by_run = np.argsort(order, kind="stable")  # merged places of the suffixes, run by run
             rows, least = np.empty((len(order), SUFFIX), np.uint8), np.empty(len(order), np.int64)
             rows[by_run] = np.concatenate([decode(*run) for run in coded])
-            least[by_run] = np.concatenate([np.frombuffer(x, "<i8") for x in table.column("least").to_pylist()])
+            least[by_run] = np.concatenate([np.frombuffer(unsqueeze(x), "<i8") for x in table.column("least").to_pylist()])
             owner, bits = earlier_owners(rows, shared, least)
+            after, before = ((x != PAD).sum(axis=1).astype(np.uint8) for x in (rows[:, :LENGTH], rows[:, LENGTH:]))
             ends = np.cumsum([len(p) for p, _ in coded])[:-1]
             yield pa.RecordBatch.from_arrays(
-                [table.column("block").combine_chunks(), table.column("bucket").combine_chunks(),
-                 *(pa.array([x.tobytes() for x in np.split(v[by_run], ends)], pa.binary()) for v in (owner, bits))], names=["block", "bucket", "owner", "strings"])
+                [*(table.column(c).combine_chunks() for c in ("block", "places", "firsts")),
+                 *(pa.array([squeeze(x.tobytes()) for x in np.split(v[by_run], ends)], pa.binary()) for v in (owner, bits, before, after))],
+                names=["block", "places", "firsts", "owner", "strings", "before", "after"])
 
-    return in_buckets(suffixes.select("bucket", "block", "prefixes", "rests", "least"), buckets).mapInArrow(
-        task, "block bigint, bucket bigint, owner binary, strings binary")
+    return in_buckets(suffixes, buckets).mapInArrow(task, "block bigint, places binary, firsts binary, owner binary, strings binary, before binary, after binary")
 
 
 def decode(prefixes: bytes, rests: bytes) -> np.ndarray:
@@ -369,9 +400,8 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     total = packed.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_BYTES))
     shared = shared_seeds(seed_hashes(packed, key, text, buckets), buckets)
-    suffixes = stored(suffix_runs(packed, shared, key, text, buckets), "suffix-runs")
-    merged = merge_buckets(suffixes, buckets).join(suffixes.select("block", "bucket", "places", "suffixes"), ["block", "bucket"])
-    found = merged.groupBy("block").agg(F.collect_list(F.struct("owner", "strings", "places", "suffixes")).alias("found"))
+    merged = merge_buckets(suffix_runs(packed, shared, key, text, buckets), buckets)
+    found = merged.groupBy("block").agg(F.collect_list(F.struct("places", "firsts", "owner", "strings", "before", "after")).alias("found"))
 
     def task(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -386,11 +416,12 @@ def repeated_bytes(block: Block, answers: list[dict]) -> np.ndarray:
     """Which bytes of the block lie in a string that a document with a smaller key has."""
     change = np.zeros(len(block.data) + 1, np.int32)
     for a in answers:
-        places, suffix = (np.frombuffer(a[c], "<i4").astype(np.int64) for c in ("places", "suffixes"))
-        owner, bits = np.frombuffer(a["owner"], np.int64)[suffix], np.frombuffer(a["strings"], np.uint32)[suffix]
+        places, firsts, owner, bits, before, after = (np.frombuffer(unsqueeze(a[c]), t) for c, t in (
+            ("places", "<i4"), ("firsts", bool), ("owner", np.int64), ("strings", np.uint32), ("before", np.uint8), ("after", np.uint8)))
+        places, suffix = places.astype(np.int64), np.cumsum(firsts) - 1
+        owner, bits = owner[suffix], bits[suffix]
         docs = np.searchsorted(block.offsets, places, side="right") - 1
-        begin = np.maximum(places - BEFORE, block.offsets[docs])
-        end = np.minimum(places + LENGTH, block.offsets[docs + 1])
+        begin, end = places - before[suffix], places + after[suffix]
         later = block.keys[docs] > owner
         whole = later & (end - begin >= LENGTH)
         np.add.at(change, begin[whole], 1)
