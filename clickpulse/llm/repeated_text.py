@@ -31,7 +31,7 @@ BEFORE = LENGTH - SEED  # how far a string can begin before its anchor
 SUFFIX = LENGTH + BEFORE  # the bytes from the anchor on, then those before it, backwards
 PAD = 0xFF  # stands beyond the ends of a document; UTF-8 never has it
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Text whose anchors meet in one task.
 BUCKET_BYTES = 64_000_000
 SEGMENT_BYTES = 500_000
@@ -150,7 +150,7 @@ def pack_blocks(docs: DataFrame, text: str) -> DataFrame:
                 out.write_batch(rows.to_batches()[0])
             return pa.RecordBatch.from_arrays([pa.array([first + n]), pa.array([size]), pa.array([squeeze(sink.getvalue())], pa.binary())],
                                               names=["block", "n_bytes", "payload"])
-        for part in blocks(batches, text, BLOCK_BYTES // 8):
+        for part in blocks(batches, text, BLOCK_BYTES // 4):
             held.append(part)
             size += len(text_bytes(part.column(text))[0])
             if size >= BLOCK_BYTES:
@@ -431,7 +431,7 @@ def repeated_bytes(block: Block, answers: list[dict]) -> np.ndarray:
             hit = places[some[bits[some] >> np.uint32(back) & np.uint32(1) > 0]] - back
             np.add.at(change, hit, 1)
             np.add.at(change, hit + LENGTH, -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def cleaned(block: Block, removed: np.ndarray) -> pa.RecordBatch:
@@ -439,7 +439,7 @@ def cleaned(block: Block, removed: np.ndarray) -> pa.RecordBatch:
     starts[1:] &= ~removed[:-1]
     firsts = block.offsets[:-1][block.offsets[:-1] < block.offsets[1:]]
     starts[firsts] = removed[firsts]
-    count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[block.offsets])
+    count = lambda marks: np.diff(np.concatenate([np.zeros(1, np.int32), np.cumsum(marks, dtype=np.int32)])[block.offsets].astype(np.int64))
     n_bytes, n_removed = np.diff(block.offsets), count(removed)
     ends = np.concatenate([[0], np.cumsum(n_bytes - n_removed)]).astype(np.int32)
     kept = pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(ends), pa.py_buffer(block.data[~removed].tobytes())])
