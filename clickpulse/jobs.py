@@ -355,15 +355,19 @@ def speed_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's retained topic copy consumed as a stream (Kafka columns)."""
-    return tp.subscribe(tp.read_topic_files_stream(spark, folder, "click_messages.parquet"))
+    """The folder's retained topic copy consumed as a stream (Kafka columns).
+
+    Copies of a message are removed first, into a folder of its own, so the table may be one file
+    or many and no message depends on the order in which they are read.
+    """
+    copy = new_folder(spark, "topic-copy")
+    tp.one_per_offset(tables.messages(spark, folder)).write.parquet(copy)
+    return tp.subscribe(tp.read_topic_files_stream(spark, copy, "*.parquet"))
 
 
-def _run_to_end(*queries, timeout_s: int = 3600) -> None:
+def _run_to_end(*queries) -> None:
     for q in queries:
-        if not q.awaitTermination(timeout_s):
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
+        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 
@@ -416,21 +420,21 @@ def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "avail
     source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
     root = new_folder(spark, "streaming-job")
     queries = sjob.start_streaming_job(source, f"{root}/lake", f"{root}/quarantine", f"{root}/tables",
-                                       f"{root}/checkpoints", trigger, retained_copy=True)
+                                       f"{root}/checkpoints", trigger)
     _run_to_end(*queries)
     return sj.read_served(spark.newSession(), "product_hour_metrics")
 
 
 def stream_live_views(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts served as a named table every micro-batch, read from another session."""
-    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    events = sj.event_stream(_topic_stream(spark, folder))
     _serve(spark, events, {"activity_by_product": sj.activity_view}, "availableNow")
     return sj.read_served(spark.newSession(), "activity_by_product")
 
 
 def stream_visitors_live_view(spark: SparkSession, folder: str) -> DataFrame:
     """Running visitor estimates served as a named table, read from another session."""
-    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    events = sj.event_stream(_topic_stream(spark, folder))
     _serve(spark, events, {"visitors_by_product": sj.visitors_view}, "availableNow")
     return sj.read_served(spark.newSession(), "visitors_by_product")
 
@@ -440,7 +444,7 @@ def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     returns its keys with estimates, last-seen times and the batch that last changed them."""
     root = new_folder(spark, "sketch-table")
     table = sj.SketchTable(f"{root}/table")
-    events = sj.event_stream(_topic_stream(spark, folder), dedup_delay="10 minutes")
+    events = sj.event_stream(_topic_stream(spark, folder))
     _run_to_end(sj.sketch_table_stream(events, table, f"{root}/checkpoint", "availableNow"))
     stored = table.read(spark)
     return stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions import day_bucket, sketch_key
+from clickpulse.functions import action_counts, day_bucket, sketch_key
 from clickpulse.schemas import PRODUCT_HOUR
 
 LG_CONFIG_K = 12
@@ -40,6 +40,12 @@ def visitor_estimates(activity: DataFrame) -> DataFrame:
     return estimate(visitor_sketches(activity))
 
 
+def activity_and_estimates(activity: DataFrame) -> DataFrame:
+    """Action counts and estimated visitors per product and hour, in one aggregation."""
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("visitor"), LG_CONFIG_K))
+    return activity.groupBy(*PRODUCT_HOUR).agg(*action_counts(), visitors.alias("unique_visitors"))
+
+
 def daily_estimates(hourly_sketches: DataFrame) -> DataFrame:
     """Merge hourly product sketches into daily ones and estimate (a visitor counts once a day)."""
     days = hourly_sketches.withColumn("day_start", day_bucket("timestamp_hour"))
@@ -54,10 +60,10 @@ def site_hourly_estimates(hourly_sketches: DataFrame) -> DataFrame:
 def write_sketch_store(hourly_sketches: DataFrame, path: str) -> None:
     """Store product-hour sketches partitioned by hour, replacing only the hours written.
 
-    Rows are clustered by hour first (one row per product and hour), so each hour folder gets
-    one file rather than one per task. An hour holds at most one row per product.
+    Rows are clustered by hour first, so an hour folder gets one file rather than one per task;
+    an hour with very many products is split over several tasks.
     """
-    (hourly_sketches.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (hourly_sketches.hint("rebalance", "timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(path))
 
 

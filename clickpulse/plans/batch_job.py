@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators.activity import (
     activity_and_visitors, activity_by_product, recent)
 from clickpulse.operators.batch_output import stamp_run, upsert_hours
-from clickpulse.operators.sketches import visitor_estimates
+from clickpulse.operators.sketches import activity_and_estimates
 from clickpulse.plans.console import print_rows
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
 from clickpulse.sources.lake import read_lake
@@ -28,9 +28,8 @@ RESULT_COLUMNS = [*PRODUCT_HOUR, *COUNT_COLUMNS, "unique_visitors"]
 
 
 def _write_by_hour(result: DataFrame, output: str) -> None:
-    # One row per product and hour: clustering by hour gives one file per hour folder; an hour
-    # holds at most one row per product, so no hour outgrows a task.
-    (result.repartition("timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Clustering by hour gives one file per hour folder; a large hour is split over several tasks.
+    (result.hint("rebalance", "timestamp_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp_hour").parquet(output))
 
 
@@ -52,9 +51,7 @@ def run_batch_job(spark: SparkSession, lake: DataFrame, output: str,
     as_of_s = int(time.time()) if as_of_s is None else int(as_of_s)
     activity = recent(lake, as_of_s)
     if approximate_visitors:
-        counts = activity_by_product(activity)
-        visitors = visitor_estimates(activity)
-        result = counts.join(visitors, PRODUCT_HOUR, "full")
+        result = activity_and_estimates(activity)
     else:
         result = activity_and_visitors(activity)
     _write_by_hour(result.select(*RESULT_COLUMNS), output)

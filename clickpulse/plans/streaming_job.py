@@ -29,14 +29,12 @@ SERVED_VIEWS = {"product_hour_metrics": {
 
 
 def start_streaming_job(messages: DataFrame, lake_path: str, quarantine_path: str, served_root: str,
-                        checkpoint_root: str, trigger: str | None = live.MICRO_BATCH,
-                        retained_copy: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+                        checkpoint_root: str, trigger: str | None = live.MICRO_BATCH) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the archive and the serving query on a message stream already positioned where
-    it resumes. ``retained_copy`` removes repeated copies of a message (stored topic copies may
-    hold them; Kafka does not)."""
+    it resumes."""
     archive = live.archive_stream(messages, lake_path, quarantine_path, f"{checkpoint_root}/archive",
-                                  trigger, dedupe_copies=retained_copy)
-    events = live.event_stream(messages, dedup_delay="10 minutes" if retained_copy else None)
+                                  trigger, dedupe_copies=False)
+    events = live.event_stream(messages)
     serve = live.serve_hourly(live.running_activity_and_sketches(events), served_root, SERVED_TABLES,
                               f"{checkpoint_root}/serve", trigger, column_views=SERVED_VIEWS)
     return archive, serve

@@ -25,8 +25,12 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 SLOT_MS = 4000
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(EVENT.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A payload is parsed as the only element of an array, because the parser ignores what follows a
+# complete top-level object.
+_PARSE_SCHEMA = T.StructType([T.StructField("event", T.ArrayType(T.StructType(list(EVENT.fields)))),
+                              T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 GOOD, BAD, NULL = "good", "bad", "null"
 
@@ -38,12 +42,16 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_kafka(spark: SparkSession, brokers: str, topic: str,
                starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """Subscribe to one topic on Kafka as a stream. Offsets are tracked by the checkpoint."""
+    """Subscribe to one topic on Kafka as a stream. Offsets are tracked by the checkpoint.
+
+    The stream fails when Kafka has removed messages it has not read; pass
+    ``failOnDataLoss="false"`` to go on without them.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", "true"))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
@@ -89,16 +97,18 @@ def decode(messages: DataFrame) -> DataFrame:
     through, so each payload is parsed exactly once however many columns and filters use it.
     Filters on the raw message (topic, null or invalid UTF-8 payloads) still run before parsing.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    keep = [c for c in messages.columns if c not in EVENT_FIELDS and c != _CORRUPT]
+    text = F.concat(F.lit('{"event":['), F.col("value").cast("string"), F.lit("]}"))
+    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    keep = [c for c in messages.columns if c not in EVENT_FIELDS and c not in ("event", _CORRUPT)]
     unpacked = messages.select(*keep, F.inline(F.array(parsed)))
     good = (F.is_valid_utf8(F.col("value"))
             & F.col(_CORRUPT).isNull()
-            & F.col("adjustedTimestamp").isNotNull())
+            & (F.size("event") == 1)
+            & F.get("event", F.lit(0))["adjustedTimestamp"].isNotNull())
     status = (F.when(F.col("value").isNull(), F.lit(NULL))
               .when(good, F.lit(GOOD))
               .otherwise(F.lit(BAD)))
-    fields = [F.when(status == GOOD, F.col(name)).alias(name) for name in EVENT_FIELDS]
+    fields = [F.when(status == GOOD, F.get("event", F.lit(0))[name]).alias(name) for name in EVENT_FIELDS]
     return unpacked.select(*keep, status.alias("payload_status"), *fields)
 
 

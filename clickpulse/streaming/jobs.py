@@ -30,9 +30,9 @@ from clickpulse.functions import action_counts, sketch_key, views_per_purchase
 from clickpulse.operators.offsets import next_offsets
 from clickpulse.operators.sketches import LG_CONFIG_K
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
-from clickpulse.sources.lake import write_lake
+from clickpulse.sources.lake import lake_rows, read_lake, write_lake
 from clickpulse.sources.topic import (
-    BAD, DEFAULT_TOPIC, GOOD, MESSAGE_KEY, SLOT_MS, decode, good_events, one_per_offset, slot,
+    BAD, DEFAULT_TOPIC, GOOD, SLOT_MS, decode, good_events, one_per_offset, slot,
     subscribe, with_hour)
 from clickpulse.workspace import materialize
 
@@ -103,18 +103,14 @@ def resume_after_lake(messages: DataFrame, lake: DataFrame, topic: str = DEFAULT
             .select(*messages.columns))
 
 
-def event_stream(messages: DataFrame, topic: str = DEFAULT_TOPIC,
-                 dedup_delay: str | None = None) -> DataFrame:
+def event_stream(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Good events of a message stream with ``slot`` and ``timestamp_hour``.
 
-    ``dedup_delay`` drops copies of a message (same topic, partition and offset) arriving
-    within that much message time of each other, with bounded state. Kafka itself delivers
-    each offset once; retained copies of a topic may hold repeated blocks.
+    Kafka delivers each offset once. A retained copy of a topic may repeat blocks of messages:
+    remove them before streaming it (``sources.topic.one_per_offset``), since a watermark would
+    also drop messages that are read late.
     """
-    msgs = subscribe(messages, topic)
-    if dedup_delay:
-        msgs = msgs.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return with_hour(good_events(msgs).withColumn("slot", slot("timestamp")))
+    return with_hour(good_events(subscribe(messages, topic)).withColumn("slot", slot("timestamp")))
 
 
 # ---------------------------------------------------------------- archive
@@ -128,8 +124,9 @@ class ArchiveWriter:
     largest, null and bad payloads included, so ranges of a partition never overlap and cover
     every offset read. The range table has one row per topic partition and is broadcast.
 
-    A batch marks itself done in ``commits`` after both appends succeed; a batch replayed after
-    a failure finds its mark and writes nothing, so each batch lands in the lake once.
+    A batch marks its start and, after both appends, its end in ``commits``. A batch replayed
+    after its end writes nothing; one replayed after its start writes only the rows that the
+    failed attempt did not store, so each message lands in the lake and the quarantine once.
 
     ``dedupe_copies`` drops repeated copies of a message inside a micro-batch, which retained
     copies of a topic can hold; Kafka delivers each offset once, so pass False there to save
@@ -145,22 +142,34 @@ class ArchiveWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{self.commits_path}/batch-{batch_id}"
+        marker, started = (f"{self.commits_path}/{state}-{batch_id}" for state in ("batch", "started"))
         if path_exists(spark, marker):
             return
+        retry = path_exists(spark, started)
+        mark = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
+        mark.write.mode("overwrite").json(started)
         msgs = one_per_offset(batch) if self.dedupe_copies else batch
         ranges = msgs.groupBy("topic", "partition").agg(
             F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"))
         decoded = decode(msgs).join(F.broadcast(ranges), ["topic", "partition"]).persist()
         try:
-            good = with_hour(decoded.where(F.col("payload_status") == GOOD))
-            write_lake(good.withColumnRenamed("partition", "kafkaPartition"), self.lake_path)
+            good = lake_rows(with_hour(decoded.where(F.col("payload_status") == GOOD))
+                             .withColumnRenamed("partition", "kafkaPartition"))
+            if retry and path_exists(spark, self.lake_path):
+                written = read_lake(spark, self.lake_path).join(
+                    F.broadcast(ranges.withColumnRenamed("partition", "kafkaPartition")),
+                    ["topic", "kafkaPartition", "fromOffset", "untilOffset"], "left_semi")
+                good = materialize(good.exceptAll(written.select(*good.columns)))
+            write_lake(good, self.lake_path)
             bad = decoded.where(F.col("payload_status") == BAD).select(
                 "topic", "partition", "offset", "timestamp", "value")
+            if retry and path_exists(spark, self.quarantine_path):
+                written = spark.read.schema(bad.schema).parquet(self.quarantine_path)
+                bad = materialize(bad.join(written, ["topic", "partition", "offset"], "left_anti").select(*bad.columns))
             bad.write.mode("append").parquet(self.quarantine_path)
         finally:
             decoded.unpersist()
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("overwrite").json(marker)
+        mark.write.mode("overwrite").json(marker)
 
 
 def archive_stream(messages: DataFrame, lake_path: str, quarantine_path: str, checkpoint: str,
@@ -259,21 +268,21 @@ class ServedTable:
         self._made = keep
 
 
+#: Marks the catalog entries that serving jobs made and may replace.
+SERVED_PROPERTY = "clickpulse.served"
+
+
 def _free_catalog_name(spark: SparkSession, name: str) -> None:
     """Make ``name`` available for a served table or view.
 
-    An existing view or external table is only a catalog entry over data kept elsewhere, so it
-    is dropped (its files stay); a managed table owns its data and is never replaced.
+    Only an entry that an earlier serving job made is dropped; its files stay. Any other table or
+    view of that name belongs to someone else, and serving stops with an error.
     """
     if not spark.catalog.tableExists(name):
         return
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "VIEW":
-        spark.sql(f"DROP VIEW {name}")
-    elif kind == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    else:
-        raise ValueError(f"{name} is a {kind.lower()} table; choose another served table name")
+    if SERVED_PROPERTY not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+        raise ValueError(f"{name} exists and is not a served table; choose another name")
+    spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
 
 
 class HourlyServedTable:
@@ -301,13 +310,14 @@ class HourlyServedTable:
         _free_catalog_name(spark, self.name)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "
-                  f"PARTITIONED BY (timestamp_hour) LOCATION '{self.path}'")
+                  f"PARTITIONED BY (timestamp_hour) LOCATION '{self.path}' "
+                  f"TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true')")
         # Once per query start (a restart included): register the hour folders already there.
         spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         for view, columns in self.views.items():
             _free_catalog_name(spark, view)
             selected = ", ".join(f"`{c}`" for c in columns)
-            spark.sql(f"CREATE VIEW {view} AS SELECT {selected} FROM {self.name}")
+            spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true') AS SELECT {selected} FROM {self.name}")
         self._registered = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -324,7 +334,7 @@ class HourlyServedTable:
                 merged = old.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
                 # Written to the shared checkpoint folder first: the write replaces the files read.
                 merged = materialize(merged)
-            (merged.repartition("timestamp_hour").write.mode("overwrite")
+            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
         just_registered = False
@@ -387,7 +397,7 @@ def read_served(spark: SparkSession, name: str) -> DataFrame:
 
 
 def console_stream(rows: DataFrame, output_mode: str = "update", trigger: str | None = MICRO_BATCH,
-                   num_rows: int = 1000) -> StreamingQuery:
+                   num_rows: int = 2**31 - 1) -> StreamingQuery:
     """Print every micro-batch's rows to the console (debugging; prints on the driver)."""
     writer = (rows.writeStream.format("console").outputMode(output_mode)
               .option("numRows", str(num_rows)).option("truncate", "false"))
@@ -560,7 +570,7 @@ class SketchTable:
                 merged = materialize(both.groupBy(*PRODUCT_HOUR).agg(
                     F.hll_union_agg("sketch").alias("sketch"), F.max("last_seen").alias("last_seen"),
                     F.max("version").alias("version")))
-            (merged.repartition("timestamp_hour").write.mode("overwrite")
+            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
              .parquet(self.path))
         finally:
