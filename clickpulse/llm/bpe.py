@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,10 +25,11 @@ from clickpulse.llm.text import gather, string_chunks, text_bytes
 #: How byte-level BPE vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words and pieces whose token ids a task remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Words and pieces whose token ids a Python worker remembers from task to task. The first ones
+#: hold the frequent ones; later ones are encoded once for each block.
+REMEMBERED = 400_000
 
-TEXT_BLOCK_BYTES = 8_000_000
+TEXT_BLOCK_BYTES = 4_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -122,10 +124,10 @@ class ByteBpe:
                 parts.append([w for i, x in enumerate(self.split_special.split(piece)) for w in ([x] if i % 2 else self.split.findall(x))])
             else:
                 parts.append(self.split.findall(piece))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         known = self.known
         new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known = {w: known[w] for w in dict.fromkeys(chain.from_iterable(parts)) if w in known}
         known.update({w: [special[w]] for w in new if w in special})
         new = [w for w in new if w not in special]
         known.update(zip(new, self.encode_words(new)))
@@ -142,11 +144,6 @@ class PieceIds:
     def __init__(self, encode_pieces):
         self.encode_pieces = encode_pieces
         self.number: dict[bytes, int] = {}
-        self.store, self.lengths, self.begins = [], [], []
-        self.reset()
-
-    def reset(self) -> None:
-        self.number = {}
         self.ids = np.zeros(0, np.int32)
         self.sizes = np.zeros(0, np.int64)
 
@@ -157,19 +154,27 @@ class PieceIds:
         pieces, per_row = string_chunks(data, offsets)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.number) > REMEMBERED:
-            self.reset()
-        number = self.number
-        new = [p for p in distinct if p not in number]
-        if new:
+        numbers = np.fromiter((self.number.get(p, -1) for p in distinct), np.int64, len(distinct))
+        unknown = np.flatnonzero(numbers < 0)
+        ids, sizes = self.ids, self.sizes
+        if len(unknown):
+            new = [distinct[i] for i in unknown]
             tokens = self.encode_pieces([p.decode("utf-8") for p in new])
-            number.update(zip(new, range(len(number), len(number) + len(new))))
-            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(tokens), np.int32, int(sizes.sum()))])
-            self.sizes = np.concatenate([self.sizes, sizes])
-        numbers = np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))
-        at, ends = gather(self.sizes, numbers[coded.indices.to_numpy()])
-        return self.ids[at], ends[per_row]
+            numbers[unknown] = np.arange(len(sizes), len(sizes) + len(new))
+            lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(tokens), np.int32, int(lengths.sum()))])
+            sizes = np.concatenate([sizes, lengths])
+            if len(sizes) <= REMEMBERED:
+                self.number.update(zip(new, numbers[unknown].tolist()))
+                self.ids, self.sizes = ids, sizes
+        at, ends = gather(sizes, numbers[coded.indices.to_numpy()])
+        return ids[at], ends[per_row]
+
+
+@lru_cache(maxsize=1)
+def byte_coder(definition: str) -> PieceIds:
+    """The encoder of a Python worker, kept for its next tasks."""
+    return PieceIds(ByteBpe(definition).encode_pieces)
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -184,7 +189,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "tok
     column already called ``ids`` is replaced.
     """
     def start():
-        coder = PieceIds(ByteBpe(definition).encode_pieces)
+        coder = byte_coder(definition)
         return lambda block: [id_lists(*coder(block.column(text)))]
 
     return with_computed(docs, text, f"`{ids}` array<int>", start, TEXT_BLOCK_BYTES)

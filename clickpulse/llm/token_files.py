@@ -7,6 +7,9 @@ alone, without the rest.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +19,36 @@ from clickpulse.llm.bpe import PieceIds, id_lists
 from clickpulse.llm.rows import with_computed
 
 #: Word-level vocabularies are encoded in blocks of this size, so that a block's words repeat.
-TEXT_BLOCK_BYTES = 8_000_000
+TEXT_BLOCK_BYTES = 4_000_000
+
+PLAIN_WORD = re.compile(r"[ \n]?([A-Za-z]+)([.,]?)")
+#: A tokenizer that encodes these like their lower-cased parts does so with every plain word.
+PROBES = [" The", "\nWord,", "of.", " Unusualness.", "A", "xqzvk,"]
+
+
+@lru_cache(maxsize=1)
+def library_coder(definition: str) -> PieceIds:
+    """The encoder of a Python worker, kept for its next tasks."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+
+    def whole(pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def words(piece: str) -> list[int] | None:
+        """Plain words need no normalising, so the tokenizer's model takes them directly."""
+        word = PLAIN_WORD.fullmatch(piece)
+        return [t.id for part in word.groups() if part for t in tokenizer.model.tokenize(part.lower())] if word else None
+
+    if [words(p) for p in PROBES] != whole(PROBES):
+        return PieceIds(whole)
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        found = [words(p) for p in pieces]
+        rest = iter(whole([p for p, ids in zip(pieces, found) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+    return PieceIds(encode)
 
 
 def encode_texts(docs: DataFrame, definition: str, end_id: int | None = None, text: str = "text",
@@ -27,10 +59,7 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int | None = None, te
     tokens are not added, but recognised where a text spells them. A null text counts as empty.
     """
     def start():
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        coder = PieceIds(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        coder = library_coder(definition)
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
             tokens, offsets = coder(block.column(text))
