@@ -53,23 +53,28 @@ def library_coder(definition: str) -> PieceIds:
 
 def encode_texts(docs: DataFrame, definition: str, end_id: int | None = None, text: str = "text",
                  ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the ids that the tokenizers library gives for each text, and ``end_id`` after them.
+    """``docs`` without ``text``, with the ids that the tokenizers library gives for it, and ``end_id`` after them.
 
+    ``n_tokens`` counts a row's ids and ``start_in_part`` those of the earlier rows in its partition.
     ``definition`` is the text of a tokenizer JSON file whose words never hold white space. Special
     tokens are not added, but recognised where a text spells them. A null text counts as empty.
     """
     def start():
-        coder = library_coder(definition)
+        coder, total = library_coder(definition), 0
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
+            nonlocal total
             tokens, offsets = coder(block.column(text))
             if end_id is not None:
                 tokens = np.insert(tokens, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
-            return [id_lists(tokens, offsets)]
+            starts = total + offsets[:-1]
+            total += len(tokens)
+            return [pa.array(np.diff(offsets).astype(np.int32)), pa.array(starts), id_lists(tokens, offsets)]
         return compute
 
-    return with_computed(docs, text, f"`{ids}` array<int>", start, TEXT_BLOCK_BYTES)
+    added = f"n_tokens int, start_in_part bigint, `{ids}` array<int>"
+    return with_computed(docs, text, added, start, TEXT_BLOCK_BYTES, keep=False)
 
 
 def write_token_files(tokens: DataFrame, path: str, row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10) -> None:
@@ -83,19 +88,6 @@ def write_token_files(tokens: DataFrame, path: str, row_group_bytes: int = 32 <<
      .option("parquet.page.size", str(page_bytes)).option("compression", "zstd").parquet(path))
 
 
-def running_starts():
-    """For the rows of one task: how many ids the task's earlier rows hold."""
-    total = 0
-
-    def compute(block: pa.RecordBatch) -> list[pa.Array]:
-        nonlocal total
-        counts = block.column("n_tokens").to_numpy(zero_copy_only=False).astype(np.int64)
-        starts = total + np.cumsum(counts) - counts
-        total += int(counts.sum())
-        return [pa.array(starts)]
-    return compute
-
-
 def write_corpus(docs: DataFrame, path: str, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode ``docs`` and write ``key``, ``n_tokens`` and ``token_ids`` in ascending key order.
 
@@ -104,9 +96,7 @@ def write_corpus(docs: DataFrame, path: str, definition: str, end_id: int, key:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(key, text).repartitionByRange(parts, key).sortWithinPartitions(key, text)
-    encoded = encode_texts(ordered, definition, end_id, text).withColumn("n_tokens", F.size("token_ids"))
-    placed = with_computed(encoded, "token_ids", "start_in_part bigint", running_starts)
-    write_token_files(placed.select(key, "n_tokens", "start_in_part", "token_ids"), path)
+    write_token_files(encode_texts(ordered, definition, end_id, text), path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
