@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -141,8 +141,9 @@ class ByteBpe:
 class PieceIds:
     """Token ids of blocks of texts, each distinct piece encoded once while it is remembered."""
 
-    def __init__(self, encode_pieces):
+    def __init__(self, encode_pieces, remembered: int = REMEMBERED):
         self.encode_pieces = encode_pieces
+        self.remembered = remembered
         self.number: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.sizes = np.zeros(0, np.int64)
@@ -153,8 +154,8 @@ class PieceIds:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         pieces, per_row = string_chunks(data, offsets)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        numbers = np.fromiter((self.number.get(p, -1) for p in distinct), np.int64, len(distinct))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
         unknown = np.flatnonzero(numbers < 0)
         ids, sizes = self.ids, self.sizes
         if len(unknown):
@@ -164,7 +165,7 @@ class PieceIds:
             lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
             ids = np.concatenate([ids, np.fromiter(chain.from_iterable(tokens), np.int32, int(lengths.sum()))])
             sizes = np.concatenate([sizes, lengths])
-            if len(sizes) <= REMEMBERED:
+            if len(sizes) <= self.remembered:
                 self.number.update(zip(new, numbers[unknown].tolist()))
                 self.ids, self.sizes = ids, sizes
         at, ends = gather(sizes, numbers[coded.indices.to_numpy()])

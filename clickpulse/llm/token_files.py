@@ -20,6 +20,8 @@ from clickpulse.llm.rows import with_computed
 
 #: Word-level vocabularies are encoded in blocks of this size, so that a block's words repeat.
 TEXT_BLOCK_BYTES = 4_000_000
+#: Pieces whose ids a Python worker remembers; at about 100 bytes each they take less room than byte-level ones.
+REMEMBERED = 800_000
 
 PLAIN_WORD = re.compile(r"[ \n]?([A-Za-z]+)([.,]?)")
 #: A tokenizer that encodes these like their lower-cased parts does so with every plain word.
@@ -32,23 +34,29 @@ def library_coder(definition: str) -> PieceIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    plain, tokenize = PLAIN_WORD.fullmatch, tokenizer.model.tokenize
+    marks = {m: [t.id for t in tokenize(m)] for m in ".,"}
 
     def whole(pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def words(piece: str) -> list[int] | None:
         """Plain words need no normalising, so the tokenizer's model takes them directly."""
-        word = PLAIN_WORD.fullmatch(piece)
-        return [t.id for part in word.groups() if part for t in tokenizer.model.tokenize(part.lower())] if word else None
+        word = plain(piece)
+        if word is None:
+            return None
+        letters, mark = word.groups()
+        ids = [t.id for t in tokenize(letters.lower())]
+        return ids + marks[mark] if mark else ids
 
     if [words(p) for p in PROBES] != whole(PROBES):
-        return PieceIds(whole)
+        return PieceIds(whole, REMEMBERED)
 
     def encode(pieces: list[str]) -> list[list[int]]:
         found = [words(p) for p in pieces]
         rest = iter(whole([p for p, ids in zip(pieces, found) if ids is None]))
         return [next(rest) if ids is None else ids for ids in found]
-    return PieceIds(encode)
+    return PieceIds(encode, REMEMBERED)
 
 
 def encode_texts(docs: DataFrame, definition: str, end_id: int | None = None, text: str = "text",
