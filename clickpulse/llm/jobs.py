@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.llm import bpe, html_text, near_duplicates, phrase_index, repeated_text, token_files, toxicity
+from clickpulse.llm import bpe, html_text, near_duplicates, perspectives, phrase_index, repeated_text, token_files, toxicity
 from clickpulse.workspace import new_folder
 
 
@@ -43,6 +43,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text for each of its participants."""
+    return perspectives.rotate_perspectives(table(spark, folder, "conversations"))
+
+
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids in document order, and report from the files where each begins.
 
