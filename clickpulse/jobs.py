@@ -15,9 +15,11 @@ from clickpulse import tables
 from clickpulse.operators import activity as act
 from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
+from clickpulse.operators import shoppers
 from clickpulse.operators import sketches as sk
 from clickpulse.plans import batch_job as bj
 from clickpulse.plans import publish as pub
+from clickpulse.plans import sql_views
 from clickpulse.plans import streaming_job as sjob
 from clickpulse.schemas import EVENT_FIELDS, LAKE_COLUMNS
 from clickpulse.sources import catalog as cat
@@ -449,3 +451,29 @@ def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     stored = table.read(spark)
     return stored.select("product", "timestamp_hour", F.hll_sketch_estimate("sketch").alias("unique_visitors"),
                          "last_seen", "version")
+
+
+# ---------------------------------------------------------------- shoppers, and both layers at once
+
+
+def underexposed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's sold products by page views per purchase, to find those that deserve a better place."""
+    return sql_views.underexposed_products_sql(tables.lake(spark, folder))
+
+
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per product who viewed it, then put it in the cart, then bought it."""
+    return shoppers.purchase_funnel(tables.lake(spark, folder))
+
+
+def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per product and the outside referrer that last brought their visitor."""
+    return shoppers.purchase_attribution(tables.lake(spark, folder))
+
+
+def merged_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions and estimated visitors over the lake and the messages it does not hold yet."""
+    columns = ["product", "timestamp_hour", "action", "visitor"]
+    lake = tables.lake(spark, folder)
+    fresh = tp.with_hour(tp.good_events(off.unread_messages(tables.messages(spark, folder), lake)))
+    return sk.activity_and_estimates(lk.dedup_replays(lake).select(columns).unionByName(fresh.select(columns)))

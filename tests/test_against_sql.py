@@ -6,7 +6,9 @@ from clickpulse import jobs
 from clickpulse.operators import activity as act
 from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
+from clickpulse.operators import shoppers
 from clickpulse.plans import publish as pub
+from clickpulse.plans import sql_views
 from clickpulse.plans.batch_job import batch_job_sql
 from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
@@ -53,6 +55,9 @@ CASES = {
     "starting_offsets_spec": (jobs.starting_offsets_spec, off.STARTING_OFFSETS_SQL),
     "quarantine_summary": (jobs.quarantine_summary, ts.QUARANTINE_SUMMARY_SQL),
     "lake_replayed_batches": (jobs.lake_replayed_batches, lk.LAKE_REPLAYED_BATCHES_SQL),
+    "underexposed_products": (jobs.underexposed_products, sql_views.UNDEREXPOSED_PRODUCTS_SQL),
+    "purchase_funnel": (jobs.purchase_funnel, shoppers.PURCHASE_FUNNEL_SQL),
+    "purchase_attribution": (jobs.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),
 }
 
 

@@ -132,3 +132,24 @@ def test_streaming_job_serves_activity_and_visitor_views(spark):
                                 "page_view_count", "views_per_purchase"]
     assert visitors.columns == ["product", "timestamp_hour", "unique_visitors"]
     assert activity.count() == visitors.count() == combined.count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merged_activity_counts_each_event_once(spark, scale):
+    folder = data_dir(scale)
+    con = duck_for(folder)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW decoded AS {ts.ACTIVITY_ROWS_SQL}")
+    exact = """
+    WITH seen AS (SELECT kafkaPartition AS partition, max(CAST(untilOffset AS BIGINT)) AS next FROM activity_lake WHERE topic = 'shop-clicks' GROUP BY ALL),
+    both_sides AS (
+        SELECT product, timestamp_hour, action, visitor FROM (SELECT DISTINCT * FROM activity_lake)
+        UNION ALL
+        SELECT product, timestamp_hour, action, visitor FROM decoded d LEFT JOIN seen s ON s.partition = d.partition
+        WHERE s.next IS NULL OR d."offset" >= s.next)
+    SELECT product, timestamp_hour, count(*) FILTER (action = 'purchase'), count(*) FILTER (action = 'add_to_cart'),
+           count(*) FILTER (action = 'page_view'), count(DISTINCT visitor)
+    FROM both_sides GROUP BY product, timestamp_hour"""
+    expected = {tuple(r[:5]): r[5] for r in con.execute(exact).fetchall()}
+    found = [tuple(r) for r in jobs.merged_activity(spark, folder).collect()]
+    assert len(found) == len(expected)
+    _within({r[:5]: r[5] for r in found}, expected)
