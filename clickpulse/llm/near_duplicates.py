@@ -28,8 +28,8 @@ COORDINATES, VALUES = 14, 3
 SIGNATURE = 192
 #: How many standard errors below the wanted likeness a pair may match and still be compared in full.
 MARGIN = 3.7
-#: A posting list with more texts is dealt over shelves of about this size, differently for each
-#: coordinate. Texts of such a list still meet thousands of others in each of their lists.
+#: A posting list with more texts is dealt over shelves of half this size, and every two shelves are
+#: compared in a list of their own.
 LIST_TEXTS = 4096
 #: Best matches of each text that are confirmed first.
 BEST = 3
@@ -47,6 +47,12 @@ def minhash(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
+def coordinate_values(values: np.ndarray) -> np.ndarray:
+    """One number for the MinHash values of each coordinate, and so one row of them for each row of ``values``."""
+    joined = values[:, :COORDINATES * VALUES].reshape(-1, COORDINATES, VALUES)
+    return (joined * np.array([3, 5, 7], np.uint64)).sum(axis=2, dtype=np.uint64) + np.arange(COORDINATES, dtype=np.uint64)
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct 40-bit shingle hashes of each text, end to end, and their offsets."""
     hashes, offsets = shingles(*words(*text_bytes(texts), NOT_SPACE), SHINGLE)
@@ -66,8 +72,7 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
         for block in blocks(batches, text):
             hashes, offsets = shingle_sets(block.column(text))
             sizes = np.diff(offsets)
-            values = minhash(spread(hashes), offsets, COORDINATES * VALUES).reshape(-1, COORDINATES, VALUES)
-            mixed = (values * np.array([3, 5, 7], np.uint64)).sum(axis=2, dtype=np.uint64) + np.arange(COORDINATES, dtype=np.uint64)
+            mixed = coordinate_values(minhash(spread(hashes), offsets, COORDINATES * VALUES))
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, COORDINATES, 0))]).astype(np.int32)
             digests = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -79,11 +84,12 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def candidate_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The full shingle set and the long signature of each document."""
+    """The full shingle set and the long signature of each document, which ends with one byte per coordinate."""
     def task(batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             hashes, offsets = shingle_sets(block.column(text))
-            signatures = (minhash(spread(hashes), offsets, SIGNATURE) >> np.uint64(20)).astype(np.uint8)
+            values = minhash(spread(hashes), offsets, SIGNATURE)
+            signatures = np.hstack([values >> np.uint64(20), coordinate_values(values) >> np.uint64(40)]).astype(np.uint8)
             packed = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
             yield pa.RecordBatch.from_arrays(
                 [block.column(key).cast(pa.int64()), pa.array([packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary()),
@@ -114,30 +120,45 @@ def runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def list_matches(groups: np.ndarray, signatures: np.ndarray, coordinate: int, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def paired_shelves(postings: DataFrame) -> DataFrame:
+    """``postings`` with ``shelf`` and ``side``, dealt so that any two texts of a value meet on exactly one shelf.
+
+    A value with more than ``LIST_TEXTS`` texts has a shelf for every two of its parts. There, only
+    texts of different sides are compared; on a shelf whose side is -1, all are.
+    """
+    parts = F.when(F.col("texts") > LIST_TEXTS, F.ceil(F.col("texts") * 2 / LIST_TEXTS)).otherwise(1).cast("long")
+    dealt = postings.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("key"), "parts"))
+    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return (met.withColumn("shelf", F.least("own", "met") * F.col("parts") + F.greatest("own", "met"))
+            .withColumn("side", F.when(F.col("own") == F.col("met"), -1).otherwise(F.col("own"))).drop("texts", "parts", "own", "met"))
+
+
+def list_matches(groups: np.ndarray, sides: np.ndarray, signatures: np.ndarray, coordinate: int,
+                 least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each text of a posting list: the texts of other groups that match it, and by how many values.
 
     Pairs that an earlier coordinate has joined are left to that coordinate's list.
     """
     for i in range(len(groups)):
-        others = np.flatnonzero(groups != groups[i])
+        others = np.flatnonzero((groups != groups[i]) & ((sides != sides[i]) | (sides < 0)))
         same = signatures[others] == signatures[i]
-        matches = same.sum(axis=1)
+        matches = same[:, :SIGNATURE].sum(axis=1)
         fit = matches >= least
         if coordinate:
-            fit &= ~same[:, :coordinate * VALUES].reshape(len(same), coordinate, VALUES).all(axis=2).any(axis=1)
+            joined = same[:, :coordinate * VALUES].reshape(len(same), coordinate, VALUES).all(axis=2)
+            fit &= ~(joined & same[:, SIGNATURE:SIGNATURE + coordinate]).any(axis=1)
         yield i, others[fit], matches[fit]
 
 
-def lists(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, int]]:
-    """The posting lists in a table that hold more than one group, with their groups, signatures and coordinate."""
-    value, shelf, groups = (table.column(c).to_numpy() for c in ("value", "shelf", "component"))
+def lists(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """The posting lists in a table that hold more than one group, with their groups, sides, signatures and coordinate."""
+    value, shelf, groups, sides = (table.column(c).to_numpy() for c in ("value", "shelf", "component", "side"))
     bounds = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (shelf[1:] != shelf[:-1]), [True]]))
     for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
         if (groups[a:b] != groups[a]).any():
             part = table.slice(a, b - a)
-            signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            yield part, groups[a:b], signatures, part.column("coordinate")[0].as_py()
+            signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE + COORDINATES)
+            yield part, groups[a:b], sides[a:b], signatures, part.column("coordinate")[0].as_py()
 
 
 def merged(postings: DataFrame, task, schema: str) -> DataFrame:
@@ -151,9 +172,9 @@ def best_pairs(postings: DataFrame, least: int) -> DataFrame:
     """Each text's best matches among the texts it shares a posting list with."""
     def task(table: pa.Table) -> Iterator[pa.RecordBatch]:
         pairs = []
-        for part, groups, signatures, coordinate in lists(table):
+        for part, groups, sides, signatures, coordinate in lists(table):
             keys = part.column("key").to_numpy()
-            for i, others, matches in list_matches(groups, signatures, coordinate, least):
+            for i, others, matches in list_matches(groups, sides, signatures, coordinate, least):
                 top = np.argsort(-matches, kind="stable")[:BEST]
                 pairs += [(int(keys[i]), int(keys[j]), int(m)) for j, m in zip(others[top], matches[top])]
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(3)], names=["key", "other", "matches"])
@@ -195,20 +216,20 @@ def remaining_links(postings: DataFrame, sets: DataFrame, least: int, percent: i
     A first merge finds the texts that have such matches, so that only their sets are moved to the
     lists; pairs never leave the task that compares them, and two groups are joined once per list.
     """
-    columns = ["value", "shelf", "coordinate", "key", "component", "signature"]
+    columns = ["value", "shelf", "side", "coordinate", "key", "component", "signature"]
 
     def involved(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for part, groups, signatures, coordinate in lists(table):
+        for part, groups, sides, signatures, coordinate in lists(table):
             seen = np.zeros(len(groups), bool)
-            for i, others, _ in list_matches(groups, signatures, coordinate, least):
+            for i, others, _ in list_matches(groups, sides, signatures, coordinate, least):
                 seen[i] |= len(others) > 0
             yield from part.select(columns).filter(pa.array(seen)).combine_chunks().to_batches()
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
         links = []
-        for part, groups, signatures, coordinate in lists(table):
+        for part, groups, sides, signatures, coordinate in lists(table):
             keys, sets_, groups = part.column("key").to_numpy(), [unpack(h) for h in part.column("hashes").to_pylist()], groups.copy()
-            for i, others, matches in list_matches(groups.copy(), signatures, coordinate, least):
+            for i, others, matches in list_matches(groups.copy(), sides, signatures, coordinate, least):
                 for j in others[np.argsort(-matches, kind="stable")]:
                     if groups[i] != groups[j] and alike(sets_[i], sets_[j], percent):
                         links.append((int(keys[i]), int(keys[j])))
@@ -231,8 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     texts = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("key", "coordinates")).alias("t")).select("set_id", "t.*")
     posted = texts.select("key", F.posexplode("coordinates").alias("coordinate", "value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
-    shelf = F.pmod(F.xxhash64("key", "coordinate"), F.ceil(F.col("texts") / LIST_TEXTS))
-    posted = stored(posted.join(shared, "value").withColumn("shelf", shelf).drop("texts"), "postings")
+    posted = stored(posted.join(shared, "value"), "postings")
     wanted = posted.select(F.col("key").alias(key)).distinct()
     # A sort-merge join at every size: the wanted keys grow with the corpus.
     sets = stored(candidate_sets(docs.select(key, text).join(wanted.hint("merge"), key), key, text), "candidate-sets")
@@ -240,10 +260,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
 
     chance = percent / 100
     least = int(SIGNATURE * chance - MARGIN * (SIGNATURE * chance * (1 - chance)) ** 0.5)
-    links = stored(confirm(best_pairs(postings.withColumn("component", F.col("key")), least), sets, percent), "confirmed")
+    links = stored(confirm(best_pairs(paired_shelves(postings.withColumn("component", F.col("key"))), least), sets, percent), "confirmed")
     groups = connected_components(links)
     grouped = postings.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    groups = connected_components(links.unionByName(remaining_links(grouped, sets, least, percent)))
+    groups = connected_components(links.unionByName(remaining_links(paired_shelves(grouped), sets, least, percent)))
     members = texts.select("set_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
     members = members.select("set_id", F.coalesce("component", "key").alias("component"))
     return (described.join(members, "set_id", "left")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clickpulse.llm import near_duplicates as near
 from clickpulse.llm.near_duplicates import near_duplicates
 from clickpulse.llm.phrase_index import build_index, contamination
 from clickpulse.llm.repeated_text import remove_repeated_text
@@ -62,6 +63,18 @@ def test_near_duplicates_equal_brute_force(spark, percent):
     assert len(set(group)) < len(group) - 10
 
 
+def test_near_duplicates_meet_in_lists_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near, "LIST_TEXTS", 8)
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(160))
+    texts = []  # made-up pairs that differ in one word and share most of their text with all others
+    for _ in range(60):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(40)]
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join(own[:-1])} end"]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts), 85).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_phrases_in_documents(spark):
     item = " ".join(f"w{i}" for i in range(15))
     texts = [f"start {item.upper()} end", " ".join(f"w{i}" for i in range(12)), "x " * 400 + item, "short item", None, "", "shortitem"]
