@@ -80,8 +80,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by five-word shingles and a likeness of 85 %."""
-    found = near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

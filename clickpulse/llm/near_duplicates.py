@@ -33,6 +33,8 @@ MARGIN = 3.7
 LIST_TEXTS = 4096
 #: Best matches of each text that are confirmed first.
 BEST = 3
+#: The column that tells rows apart; the documents' own keys may be null or repeated.
+ROW = "_row_number"
 
 _FACTORS = np.random.default_rng(85).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -67,7 +69,7 @@ def spread(hashes: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document: the size and a digest of its shingle set, and its coordinates."""
+    """Per row: the document's own key as ``id``, the size and a digest of its shingle set, and its coordinates."""
     def task(batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             hashes, offsets = shingle_sets(block.column(text))
@@ -76,11 +78,11 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, COORDINATES, 0))]).astype(np.int32)
             digests = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [block.column(key).cast(pa.int64()), pa.array(sizes), pa.array(digests, pa.binary()),
+                [block.column(ROW), block.column(key).cast(pa.int64()), pa.array(sizes), pa.array(digests, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(mixed.ravel().view(np.int64)))],
-                names=["key", "n_shingles", "set_id", "coordinates"])
+                names=["key", "id", "n_shingles", "set_id", "coordinates"])
 
-    return docs.select(key, text).mapInArrow(task, "key bigint, n_shingles bigint, set_id binary, coordinates array<bigint>")
+    return docs.select(ROW, key, text).mapInArrow(task, "key bigint, id bigint, n_shingles bigint, set_id binary, coordinates array<bigint>")
 
 
 def candidate_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -240,22 +242,40 @@ def remaining_links(postings: DataFrame, sets: DataFrame, least: int, percent: i
     return merged(left.join(sets.select("key", "hashes"), "key"), compare, "a bigint, b bigint")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that every later scan sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles are at least ``percent`` alike, directly or in a chain.
 
-    Returns for each row of ``docs`` its ``key``, ``n_shingles`` and ``component_id``, the smallest
-    key of its group. ``key`` must be an integer column; rows with equal keys count as one document
-    of their group. Words are lower-cased for A-Z. A text of fewer than five words has one shingle;
-    texts without words, and null texts, stand alone.
+    Returns for each row of ``docs`` its ``key``, ``n_shingles``, ``component_id``, the smallest key
+    of its group, and ``kept``, which is true for exactly one row of each group: one with the
+    smallest key. ``key`` must be an integer column. It may be null or repeated, as each row is a
+    document; ``component_id`` is null only if the whole group has no key. Words are lower-cased for
+    A-Z. A text of fewer than five words has one shingle; texts without words, and null texts, stand alone.
     """
+    return grouped_rows(numbered(docs.select(key, text)), percent, key, text).drop(ROW)
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: one with the group's smallest key."""
+    rows = numbered(docs)
+    kept = grouped_rows(rows, percent, key, text).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+
+
+def grouped_rows(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
+    """The result of ``near_duplicates`` for numbered rows, with their numbers."""
     described = stored(describe(docs, key, text), "shingle-sets")
-    texts = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("key", "coordinates")).alias("t")).select("set_id", "t.*")
+    texts = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key", "coordinates")).alias("t")).select("set_id", "t.*")
     posted = texts.select("key", F.posexplode("coordinates").alias("coordinate", "value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     posted = stored(posted.join(shared, "value"), "postings")
-    wanted = posted.select(F.col("key").alias(key)).distinct()
+    wanted = posted.select(F.col("key").alias(ROW)).distinct()
     # A sort-merge join at every size: the wanted keys grow with the corpus.
-    sets = stored(candidate_sets(docs.select(key, text).join(wanted.hint("merge"), key), key, text), "candidate-sets")
+    sets = stored(candidate_sets(docs.select(ROW, text).join(wanted.hint("merge"), ROW), ROW, text), "candidate-sets")
     postings = stored(posted.join(sets.select("key", "signature"), "key"), "signatures")
 
     chance = percent / 100
@@ -264,7 +284,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     groups = connected_components(links)
     grouped = postings.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     groups = connected_components(links.unionByName(remaining_links(paired_shelves(grouped), sets, least, percent)))
-    members = texts.select("set_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-    members = members.select("set_id", F.coalesce("component", "key").alias("component"))
-    return (described.join(members, "set_id", "left")
-            .select(F.col("key").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key")).alias("component_id")))
+    members = texts.drop("coordinates").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    first = members.groupBy("component").agg(F.min(F.struct("unnamed", "id", "key")).alias("first"))
+    members = members.join(first, "component").select("set_id", "first")
+    alone = F.col("n_shingles") == 0
+    return described.join(members, "set_id", "left").select(
+        F.col("key").alias(ROW), F.col("id").alias(key), "n_shingles",
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"), (alone | (F.col("first.key") == F.col("key"))).alias("kept"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickpulse.llm import bpe, jobs, toxicity
 from clickpulse.llm.components import stored
-from clickpulse.llm.near_duplicates import near_duplicates
+from clickpulse.llm.near_duplicates import without_near_duplicates
 from clickpulse.llm.phrase_index import build_index, contamination
 from clickpulse.llm.repeated_text import remove_repeated_text
 
@@ -24,9 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group, with the group's smallest id."""
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

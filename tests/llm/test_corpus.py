@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from clickpulse.llm import near_duplicates as near
 from clickpulse.llm.near_duplicates import near_duplicates
 from clickpulse.llm.phrase_index import build_index, contamination
@@ -75,6 +76,14 @@ def test_near_duplicates_meet_in_lists_of_a_common_passage(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_one_row_of_each_text_stays_with_null_and_repeated_ids(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abcd"}
+    rows = [(None, "a"), (4, "a"), (3, "a"), (None, "b"), (5, "c"), (5, "c"), (5, "d"), (None, "d")]
+    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 3), ("b", None), ("c", 5), ("d", 5)]
+
+
 def test_phrases_in_documents(spark):
     item = " ".join(f"w{i}" for i in range(15))
     texts = [f"start {item.upper()} end", " ".join(f"w{i}" for i in range(12)), "x " * 400 + item, "short item", None, "", "shortitem"]
