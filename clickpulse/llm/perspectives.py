@@ -6,11 +6,15 @@ the assistant says is marked for learning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickpulse.llm.components import stored
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
+#: Different rows with one turn number that still count as part of a dialogue.
+SAME_TURN = 64
+#: Turns before a part that are repeated in it.
+REPEATED = 8
 
 
 def _plain(text: Column) -> Column:
@@ -19,12 +23,12 @@ def _plain(text: Column) -> Column:
 
 
 def _message(said: Column, me: Column) -> Column:
-    """A turn's opening and content as ``me`` sees it, and whether ``me`` said it."""
+    """A turn's opening and content as ``me`` sees it, and whether it is to be learned: ``me`` said it, and it is not repeated."""
     mine = F.coalesce(said["speaker"] == me, F.lit(False))
     name = F.regexp_replace(_plain(said["speaker"]), r"\s+", " ")
     user = F.when(said["speaker"].isNull(), "user").otherwise(F.concat(F.lit("user name="), name))
     head = F.when(said["system"], "system").when(mine, "assistant").otherwise(user)
-    return F.struct(F.concat(F.lit(BEGIN), head, F.lit("\n")).alias("head"), F.concat(said["text"], F.lit(END)).alias("body"), mine.alias("learn"))
+    return F.struct(F.concat(F.lit(BEGIN), head, F.lit("\n")).alias("head"), F.concat(said["text"], F.lit(END)).alias("body"), (mine & ~said["repeated"]).alias("learn"))
 
 
 def _learned(messages: Column) -> Column:
@@ -41,44 +45,67 @@ def _learned(messages: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                        text: str = "text", system: str = "system", max_turns: int = 64) -> DataFrame:
+                        text: str = "text", system: str = "system", max_turns: int | None = None, max_bytes: int = 16 << 20) -> DataFrame:
     """Render every dialogue once for each participant, with that speaker as the assistant.
 
     Returns the conversation's id, ``part``, ``perspective`` (the speaker who is the assistant),
-    ``n_turns``, ``rendered`` and ``learned``: the spans of ``rendered`` to train on, in characters.
+    ``n_turns``, ``n_repeated``, ``rendered`` and ``learned``: the spans of ``rendered`` to train on, in characters.
     Each span covers one thing the assistant says and the marker that ends it.
 
-    Turns are numbered from 0. A dialogue of more than ``max_turns`` turns becomes several parts, each
-    rendered for those who speak in it, so output grows with the turns and not with turns times speakers.
+    A dialogue is rendered whole, as part 0. Only one with more than ``max_bytes`` of text, which a task
+    could not hold once per view, becomes several parts of about that size, or of ``max_turns`` turn
+    numbers each if that is given. Every part is rendered for all participants of the dialogue. It
+    begins with ``n_repeated`` messages from before it, which are not learned again: all system
+    messages and the last turns. ``n_turns`` does not count them.
 
     - Turns of the speaker ``system`` are system messages in every view.
-    - A null speaker is a user without a name and has no view of its own. A part in which nobody has
+    - A null speaker is a user without a name and has no view of its own. A dialogue in which nobody has
       a view is rendered once, with a null ``perspective`` and nothing to learn.
     - A null text is empty. A row that occurs twice counts once.
     - Different rows with the same turn number follow each other by speaker and text. If there are more
-      than ``max_turns`` of them, they are rendered apart from the dialogue, with part -1.
+      than ``max_turns`` of them, or 64 without it, they are rendered apart from the dialogue, with part -1.
     - A row without a conversation or turn number has no known neighbours and is a dialogue by itself, with part -1.
     - Other columns are left out, as the rows of a dialogue may differ in them.
     """
-    said = F.struct(F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), _plain(F.col(text)).alias("text"),
-                    F.coalesce(F.col(speaker) == system, F.lit(False)).alias("system"))
-    rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), said.alias("said"))
-    # few turn numbers are crowded; stored, their size is known when the join is planned
-    crowded = stored(turns.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull())
-                     .groupBy(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"))
-                     .agg(F.count_distinct(F.xxhash64(speaker, text)).alias("count"))
-                     .where(F.col("count") > max_turns), "crowded-turns")
-    digest = F.xxhash64("said")
+    crowd = max_turns or SAME_TURN
+    said = ["turn", "speaker", "text", "system"]
+    rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"),
+                        _plain(F.col(text)).alias("text"), F.coalesce(F.col(speaker) == system, F.lit(False)).alias("system"))
+    size = F.coalesce(F.octet_length(text), F.lit(0)) + F.coalesce(F.octet_length(speaker), F.lit(0)) + 40
+    counted = (turns.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull())
+               .groupBy(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"))
+               .agg(F.count_distinct(F.xxhash64(speaker, text)).alias("count"), F.sum(size.cast("long")).alias("bytes"))
+               .withColumn("crowded", F.col("count") > crowd))
+    dialogue = Window.partitionBy("conversation")
+    own = F.when(F.col("crowded"), 0).otherwise(F.col("bytes"))
+    before = F.sum(own).over(dialogue.orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)) - own
+    part = F.floor(F.col("turn") / max_turns) if max_turns else F.floor(before / max_bytes)
+    # few turns are crowded or in long dialogues; stored, their size is known when the join is planned
+    placed = stored(counted.withColumn("part", part.cast("long"))
+                    .withColumn("last", F.max(F.when(~F.col("crowded"), F.col("part"))).over(dialogue))
+                    .where(F.col("crowded") | (F.col("last") > 0))
+                    .withColumn("left", F.row_number().over(Window.partitionBy("conversation", "part", "crowded").orderBy(F.desc("turn"))))
+                    .drop("bytes"), "placed-turns")
+    digest = F.xxhash64(*said)
     alone = F.col("conversation").isNull() | F.col("turn").isNull()
-    rows = rows.join(crowded, ["conversation", "turn"], "left").select(
-        "conversation", "said",
-        F.when(alone | F.col("count").isNotNull(), -1).otherwise(F.floor(F.col("turn") / max_turns)).cast("long").alias("part"),
-        F.when(alone, digest).otherwise(F.pmod(digest, F.ceil(F.col("count") / max_turns))).alias("shelf"))
-    dialogues = rows.groupBy("conversation", "part", "shelf").agg(F.array_sort(F.collect_set("said")).alias("turns"))
+    apart = alone | F.coalesce("crowded", F.lit(False))
+    rows = rows.join(placed, ["conversation", "turn"], "left").select(
+        "conversation", *said, F.when(apart, -1).otherwise(F.coalesce("part", F.lit(0))).cast("long").alias("part"),
+        F.when(alone, digest).when(F.col("crowded"), F.pmod(digest, F.ceil(F.col("count") / crowd))).otherwise(0).alias("shelf"),
+        F.when(~apart, F.col("last")).alias("last"), F.when(~apart, F.col("left")).alias("left"))
+    everyone = stored(rows.where((F.col("last") > 0) & ~F.col("system") & F.col("speaker").isNotNull()).groupBy("conversation")
+                      .agg(F.collect_set("speaker").alias("everyone")).withColumn("long", F.lit(True)), "participants")
+    # a turn of a long dialogue is also part of what follows: system messages to the end, the last turns in the next part
+    until = F.when(F.col("system"), F.col("last")).when(F.col("left") <= REPEATED, F.least(F.col("part") + 1, "last")).otherwise(F.col("part"))
+    rows = rows.withColumn("in", F.explode(F.sequence("part", F.coalesce(until, "part")))).select(
+        "conversation", F.col("in").alias("part"), "shelf", F.struct(*said, (F.col("in") > F.col("part")).alias("repeated")).alias("said"))
+    dialogues = (rows.groupBy("conversation", "part", "shelf").agg(F.array_sort(F.collect_set("said")).alias("turns"))
+                 .withColumn("long", F.col("part") >= 0).join(everyone, ["conversation", "long"], "left"))
     people = F.array_distinct(F.transform(F.filter("turns", lambda t: ~t["system"] & t["speaker"].isNotNull()), lambda t: t["speaker"]))
-    views = dialogues.select("*", F.explode_outer(people).alias("perspective"))
+    views = dialogues.select("*", F.explode_outer(F.coalesce("everyone", people)).alias("perspective"))
     messages = views.withColumn("messages", F.transform("turns", lambda t: _message(t, F.col("perspective"))))
+    repeated = F.size(F.filter("turns", lambda t: t["repeated"]))
     return messages.select(
-        F.col("conversation").alias(conversation), "part", "perspective", F.size("turns").alias("n_turns"),
+        F.col("conversation").alias(conversation), "part", "perspective", (F.size("turns") - repeated).alias("n_turns"), repeated.alias("n_repeated"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"])), "\n").alias("rendered"),
         _learned(F.col("messages")).alias("learned"))

@@ -13,7 +13,9 @@ def rendered(spark, turns, **options):
         for span in r.learned:
             before = r.rendered[:span.start]
             assert before.endswith(BEGIN + "assistant\n") and r.rendered[:span.end].endswith(END)
-        assert len(r.learned) == r.rendered.count(BEGIN + "assistant\n")
+        messages = r.rendered.split(BEGIN)[1:]
+        assert len(messages) == r.n_repeated + r.n_turns and (r.part > 0 or not r.n_repeated)
+        assert len(r.learned) == sum(m.startswith("assistant\n") for m in messages[r.n_repeated:])
     return {(r.conv_id, r.part, r.perspective, r.rendered): [r.rendered[s.start:s.end] for s in r.learned] for r in rows}
 
 
@@ -47,6 +49,22 @@ def test_long_dialogues_and_crowded_turns_lose_nothing(spark):
     assert {k[1] for k in found if k[0] == 1} == {0, 1, 2} and {k[1] for k in found if k[0] == 2} == {-1, 2}
 
 
+def test_a_dialogue_of_many_turns_is_rendered_whole(spark):
+    turns = [(1, 0, "system", "be kind"), (1, 1, "cy", "hi")] + [(1, i, "al" if i % 2 else "bo", f"t{i}") for i in range(2, 200)]
+    found = rendered(spark, turns)
+    assert {k[:3] for k in found} == {(1, 0, "al"), (1, 0, "bo"), (1, 0, "cy")}
+    assert all(k[3].count(BEGIN) == 200 for k in found)
+
+
+def test_parts_of_a_huge_dialogue_keep_rules_context_and_participants(spark):
+    turns = [(1, 0, "system", "be kind"), (1, 1, "cy", "hi")] + [(1, i, "al" if i % 2 else "bo", f"t{i}" * 20) for i in range(2, 60)]
+    found = rendered(spark, turns, max_bytes=2000)
+    parts = {k[1] for k in found}
+    assert len(parts) > 2 and {k[1:3] for k in found} == {(p, who) for p in parts for who in ("al", "bo", "cy")}
+    assert all(k[3].startswith(f"{BEGIN}system\nbe kind{END}") for k in found)
+    assert sorted(t for texts in found.values() for t in texts) == sorted(t[3] + END for t in turns[1:])
+
+
 @pytest.mark.parametrize("ids", ["bigint", "string"])
 def test_no_turns(spark, ids):
     empty = spark.createDataFrame([], f"conv_id {ids}, turn int, role string, text string")
