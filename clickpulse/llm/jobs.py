@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.llm import bpe, html_text, near_duplicates, perspectives, phrase_index, repeated_text, token_files, toxicity
+from clickpulse.llm import bpe, html_text, near_duplicates, perspectives, phrase_index, private_terms, repeated_text, token_files, toxicity
+from clickpulse.llm.components import stored
 from clickpulse.workspace import new_folder
 
 
@@ -87,3 +88,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps without the passages that an earlier document has."""
     found = repeated_text.remove_repeated_text(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: e-mail, IP, card and phone values, and the terms that disclose them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    disclosing = stored(private_terms.disclosing_terms(docs), "disclosing-terms")
+    found = private_terms.with_private_spans(docs, disclosing)
+    base = F.filter("spans", lambda s: s["kind"] < len(private_terms.PATTERNS))
+    counts = [F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(private_terms.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(private_terms.span_list(base).cast("binary"), 256).alias("base_sha256"),
+                        private_terms.span_list(F.col("spans")).alias("spans"))
