@@ -55,6 +55,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()  # the worker lives on, and its memory counts for the next task
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

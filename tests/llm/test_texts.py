@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -26,6 +27,7 @@ def test_byte_bpe_equals_library_and_decodes_back(spark, odd_docs):
     library = Tokenizer.from_str(text)
     docs = odd_docs.unionByName(spark.createDataFrame([(100 + i, t, None, 0) for i, t in enumerate(TRICKY)], odd_docs.schema))
     rows = bpe.decode(bpe.encode(docs, text), text).collect()
+    assert bpe.round_trip(docs, text).collect() == rows
     assert len(rows) == len(ODD_TEXTS) + len(TRICKY)
     for r in rows:
         assert r.token_ids == library.encode(r.text or "", add_special_tokens=False).ids
@@ -123,3 +125,17 @@ def test_url_rules(spark):
         ("x.a.com", "/en/1", "a.com/en/", "block"), ("a.com", "/enx", "com/", "allow"), ("ba.com", "/en/", "com/", "allow"),
         ("a.com", "", None, "allow"), ("my-casino.org", "/", None, "block"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("h", "", None, "allow")]
+
+
+def test_texts_against_their_neighbours(spark):
+    texts = {i: " ".join(f"w{(i * 7 + k) % 90}" for k in range(i % 40)) for i in range(60)} | {60: None, 61: "é" * 9}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in fingerprints.compare_with_next(docs, lambda a, b: a + b[:3]).collect()}
+    order = sorted(texts, reverse=True)
+    single = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs).collect()}
+    for i, following in zip(order, order[1:] + order[:1]):
+        edited = (texts[i] or "") + (texts[following] or "")[:3]
+        assert found[i].edited_sha256 == sha256(edited.encode()).hexdigest() and found[i].n_chars == len(texts[i] or "")
+        assert found[i].fingerprint == single[i]
+        assert found[i].near_next == fingerprints.compare(*(fingerprints.unpack(single[k]) for k in (i, following)))[0]
+    assert fingerprints.compare_with_next(docs.where("false"), lambda a, b: a).collect() == []
