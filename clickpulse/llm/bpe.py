@@ -25,9 +25,11 @@ from clickpulse.llm.text import gather, string_chunks, text_bytes
 #: How byte-level BPE vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words and pieces whose token ids a Python worker remembers from task to task. The first ones
-#: hold the frequent ones; later ones are encoded once for each block.
+#: Pieces whose token ids a Python worker remembers from task to task. The first ones hold the
+#: frequent ones; later ones are encoded once for each block.
 REMEMBERED = 400_000
+#: The same for byte-level vocabularies, where the words within pieces are remembered as well.
+BYTE_PIECES, BYTE_WORDS = 150_000, 50_000
 
 TEXT_BLOCK_BYTES = 4_000_000
 
@@ -43,6 +45,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(rest)}
 
 
+def token_bytes(described: dict) -> dict[int, bytes]:
+    """The bytes that each token id of a byte-level tokenizer definition stands for."""
+    of_letter = {c: b for b, c in byte_letters().items()}
+    found = {i: bytes(map(of_letter.__getitem__, t)) for t, i in described["model"]["vocab"].items() if all(c in of_letter for c in t)}
+    return found | {t["id"]: t["content"].encode() for t in described["added_tokens"]}
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary as read from a tokenizer JSON file's text."""
 
@@ -53,10 +62,7 @@ class ByteBpe:
         self.split = regex.compile(WORDS)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         letters = byte_letters()
-        of_letter = {c: b for b, c in letters.items()}
         self.byte_ids = [vocab[letters[b]] for b in range(256)]
-        self.bytes_of = {i: bytes(map(of_letter.__getitem__, t)) for t, i in vocab.items() if all(c in of_letter for c in t)}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"])
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
         self.width = max(vocab.values()) + 2  # one id more, which stands between words
@@ -126,16 +132,27 @@ class ByteBpe:
                 parts.append(self.split.findall(piece))
         known = self.known
         new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in known]
-        if len(known) + len(new) > REMEMBERED:
+        if len(known) + len(new) > BYTE_WORDS:
             known = {w: known[w] for w in dict.fromkeys(chain.from_iterable(parts)) if w in known}
         known.update({w: [special[w]] for w in new if w in special})
         new = [w for w in new if w not in special]
         known.update(zip(new, self.encode_words(new)))
         return [known[p[0]] if len(p) == 1 else [t for w in p for t in known[w]] for p in parts]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+class Decoder:
+    """The texts of token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
+
+    def __init__(self, bytes_of: dict[int, bytes]):
+        texts = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.flat = np.frombuffer(b"".join(texts), np.uint8)
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        at, ends = gather(self.sizes, ids)
+        data = self.flat[at].tobytes()
+        bounds = ends[offsets].tolist()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 class PieceIds:
@@ -175,7 +192,12 @@ class PieceIds:
 @lru_cache(maxsize=1)
 def byte_coder(definition: str) -> PieceIds:
     """The encoder of a Python worker, kept for its next tasks."""
-    return PieceIds(ByteBpe(definition).encode_pieces)
+    return PieceIds(ByteBpe(definition).encode_pieces, BYTE_PIECES)
+
+
+@lru_cache(maxsize=1)
+def byte_decoder(definition: str) -> Decoder:
+    return Decoder(token_bytes(json.loads(definition)))
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -199,19 +221,28 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "tok
 def decode(docs: DataFrame, definition: str, ids: str = "token_ids", text: str = "decoded_text") -> DataFrame:
     """``docs`` with the text of each array of token ids; a null array gives an empty text."""
     def start():
-        coder = ByteBpe(definition)
-        texts = np.array([coder.bytes_of.get(i, b"") for i in range(coder.width)], dtype=object)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        flat = np.frombuffer(b"".join(texts), np.uint8)
+        decoder = byte_decoder(definition)
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
             lists = block.column(ids)
-            tokens = lists.flatten().to_numpy(zero_copy_only=False)
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            at, ends = gather(sizes, tokens)
-            data = flat[at].tobytes()
-            bounds = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
-            return [pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())]
+            return [decoder(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(counts)]))]
         return compute
 
     return with_computed(docs, ids, f"`{text}` string", start)
+
+
+def round_trip(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
+    """``docs`` with the token ids of each text and the text that these give again, as by ``encode`` and ``decode``.
+
+    Both are made in one step, so that ids do not travel to be decoded.
+    """
+    def start():
+        coder, decoder = byte_coder(definition), byte_decoder(definition)
+
+        def compute(block: pa.RecordBatch) -> list[pa.Array]:
+            found, offsets = coder(block.column(text))
+            return [id_lists(found, offsets), decoder(found, offsets)]
+        return compute
+
+    return with_computed(docs, text, f"`{ids}` array<int>, `{decoded}` string", start, TEXT_BLOCK_BYTES)

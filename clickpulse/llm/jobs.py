@@ -62,12 +62,10 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode the ids again, and report digests of both."""
-    definition = tokenizer_file("byte_bpe_50k.json")
-    coded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
-    digests = coded.select("doc_id", "token_ids", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"))
-    return bpe.decode(digests, definition).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256",
-        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
+    coded = bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
