@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.llm.text import ALPHANUMERIC, blocks, text_bytes, words
 
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 6_000_000
 INDEX_COLUMNS = "counts binary, terms binary, ends binary, positions binary"
 
 MATCHES = "array<struct<doc:bigint,start:bigint,end:bigint,item:string>>"
