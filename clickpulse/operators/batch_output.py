@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import BATCH_OUTPUT, COUNT_COLUMNS, PRODUCT_HOUR
@@ -41,6 +41,39 @@ def upsert_hours(rows: DataFrame, path: str) -> None:
      .partitionBy("timestamp_hour").parquet(path))
 
 
+def hour_digests(counts: DataFrame, agree: Column | None = None) -> DataFrame:
+    """Per hour, how many keys it has and a digest of them and their counts that no order changes.
+
+    ``counts`` has one row per product and hour; ``agree`` says whether a row can be relied on.
+    """
+    fields = ["product", *COUNT_COLUMNS]
+    return counts.groupBy("timestamp_hour").agg(F.struct(
+        F.count("*").alias("keys"), F.bit_xor(F.xxhash64(*fields)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), *fields)).alias("b"),
+        F.min(F.lit(True) if agree is None else agree).alias("agree")).alias("digest"))
+
+
+def stored_counts(batch_output: DataFrame) -> DataFrame:
+    """Per product and hour, the counts of its latest run, and whether all rows of that run ``agree``.
+
+    The latest rows that are largest and smallest by their counts are found in one aggregation.
+    """
+    run = ["written_at", "run_id"]
+    best = batch_output.groupBy(*PRODUCT_HOUR).agg(
+        F.max(F.struct(*run, *COUNT_COLUMNS)).alias("high"), F.max(F.struct(*run, *[(-F.col(c)).alias(c) for c in COUNT_COLUMNS])).alias("low"))
+    agree = F.lit(True)
+    for c in COUNT_COLUMNS:
+        agree = agree & (F.col("high")[c] == -F.col("low")[c])
+    return best.select(*PRODUCT_HOUR, *[F.col("high")[c].alias(c) for c in COUNT_COLUMNS], agree.alias("agree"))
+
+
+def wrong_hours(recount: DataFrame, batch_output: DataFrame) -> DataFrame:
+    """Hours of ``recount`` whose stored keys or counts differ from it in any way, or are missing."""
+    old = stored_counts(batch_output)
+    old = hour_digests(old, F.col("agree")).withColumnRenamed("digest", "stored")
+    return (hour_digests(recount).join(old, "timestamp_hour", "left")
+            .where(~F.col("digest").eqNullSafe(F.col("stored"))).select("timestamp_hour"))
+
+
 BATCH_OUTPUT_LATEST_SQL = """
 SELECT run_id, product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count, written_at
 FROM (SELECT *, row_number() OVER (PARTITION BY product, timestamp_hour

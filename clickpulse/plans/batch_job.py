@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators.activity import (
     activity_and_visitors, activity_by_product, recent)
-from clickpulse.operators.batch_output import stamp_run, upsert_hours
+from clickpulse.operators.batch_output import stamp_run, upsert_hours, wrong_hours
 from clickpulse.operators.sketches import activity_and_estimates
 from clickpulse.plans.console import print_rows
-from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
+from clickpulse.schemas import BATCH_OUTPUT, COUNT_COLUMNS, PRODUCT_HOUR
 from clickpulse.sources.lake import read_lake
+from clickpulse.workspace import materialize
 
 RESULT_COLUMNS = [*PRODUCT_HOUR, *COUNT_COLUMNS, "unique_visitors"]
 
@@ -78,6 +80,25 @@ def upsert_run(spark: SparkSession, lake: DataFrame, output: str, as_of_s: int,
     upsert_hours(stamp_run(counts, run_id, written_at), output)
 
 
+def repair_batch_output(lake: DataFrame, output: str, written_at: Column | None = None) -> DataFrame:
+    """Recount the whole lake and rewrite the hours that an hour-partitioned batch output has wrong.
+
+    The lookback of the hourly job misses events that come later, and hours no run covered. An hour
+    is wrong if digests of its recounted and its stored rows differ. Only the folders of wrong hours
+    are written; their rows get the next run id and one time. A second repair finds nothing to do.
+    Returns the hours rewritten.
+    """
+    spark = lake.sparkSession
+    recount = materialize(activity_by_product(lake))
+    stored = spark.read.schema(BATCH_OUTPUT).parquet(output)
+    wrong = materialize(wrong_hours(recount, stored))
+    if not wrong.isEmpty():
+        run_id = (stored.agg(F.max("run_id")).first()[0] or 0) + 1
+        rows = recount.join(wrong, "timestamp_hour", "left_semi")
+        upsert_hours(stamp_run(rows, run_id, F.current_timestamp() if written_at is None else written_at), output)
+    return wrong
+
+
 def console_report(lake: DataFrame) -> DataFrame:
     """Print the action counts and the exact visitor counts of the whole lake, unordered.
 
@@ -120,6 +141,6 @@ SELECT * FROM batch_output WHERE timestamp_hour NOT IN (SELECT timestamp_hour FR
 
 
 __all__ = [
-    "RESULT_COLUMNS", "batch_job_sql", "console_report", "read_batch_result", "run_batch_job",
+    "RESULT_COLUMNS", "batch_job_sql", "console_report", "read_batch_result", "repair_batch_output", "run_batch_job",
     "run_batch_job_on_folder", "upsert_run", "upsert_sql",
 ]
