@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.llm.rows import with_computed
+from clickpulse.llm.text import blocks
 
 #: Cyrillic and Greek letters that look like Latin ones, digits and signs used as letters.
 LOOK_ALIKES = {
@@ -90,13 +91,17 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", column: str = "
     return with_computed(docs, text, f"`{column}` double", start)
 
 
+#: Texts whose terms are listed at a time; each word has up to seven.
+TERM_BLOCK_BYTES = 500_000
+
+
 def term_counts(labelled: DataFrame, text: str, label: str, shortest: int = 4, longest: int = 9) -> DataFrame:
     """In how many different toxic and other texts each word and word beginning occurs.
 
     Near copies count once: texts with the same smallest word hash are one text.
     """
     def task(batches):
-        for batch in batches:
+        for batch in blocks(batches, text, TERM_BLOCK_BYTES):
             terms, kinds, groups = [], [], []
             for t, y in zip(batch.column(text).to_pylist(), batch.column(label).to_pylist()):
                 words = set(fold(t or "").split())
