@@ -17,17 +17,21 @@ from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
 from clickpulse.operators import shoppers
 from clickpulse.operators import sketches as sk
+from clickpulse.operators import visitors as vis
 from clickpulse.plans import batch_job as bj
 from clickpulse.plans import publish as pub
 from clickpulse.plans import sql_views
 from clickpulse.plans import streaming_job as sjob
+from clickpulse.plans.sql_functions import activity_day_over_day as activity_day_over_day_sql
 from clickpulse.schemas import EVENT_FIELDS, LAKE_COLUMNS
 from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
 from clickpulse.sources import topic as tp
+from clickpulse.sources import topic_copy as cpy
+from clickpulse.sources.payload_fields import payload_fields
 from clickpulse.streaming import jobs as sj
 from clickpulse.streaming import replay as rp
-from clickpulse.workspace import new_folder
+from clickpulse.workspace import materialize, new_folder
 
 # ---------------------------------------------------------------- topic and payloads
 
@@ -367,6 +371,17 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return tp.subscribe(tp.read_topic_files_stream(spark, copy, "*.parquet"))
 
 
+def _resumed_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic as a stream that a new query begins at the lake's archived offsets.
+
+    The offsets are read once, so a restart does not depend on what was archived meanwhile.
+    """
+    copy, messages = new_folder(spark, "topic-copy"), tables.messages(spark, folder)
+    cpy.write_topic_copy(messages, copy)
+    starts = off.starting_offsets(messages, tables.lake(spark, folder))
+    return cpy.read_topic_copy(spark, copy, off.spec_for_kafka(starts), fail_on_data_loss=False)
+
+
 def _run_to_end(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -390,7 +405,7 @@ def stream_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the topic from the lake's archived offsets onward; returns the appended rows."""
-    source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
+    source = _resumed_topic(spark, folder)
     lake_path, _ = _archive(spark, source, "availableNow")
     return lk.read_lake(spark, lake_path)
 
@@ -399,7 +414,7 @@ def lake_recover_without_checkpoint(spark: SparkSession, folder: str) -> DataFra
     """After losing the archive's checkpoint: resume from the lake's offsets into a new folder
     with a new checkpoint, and read the old lake and the new folder together."""
     old = tables.lake(spark, folder)
-    source = sj.resume_after_lake(_topic_stream(spark, folder), old)
+    source = _resumed_topic(spark, folder)
     lake_path, _ = _archive(spark, source, "availableNow")
     return old.unionByName(lk.read_lake(spark, lake_path))
 
@@ -419,7 +434,7 @@ def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "avail
     hours a batch touched are rewritten). Returns the combined table, read from a session other
     than the streaming one.
     """
-    source = sj.resume_after_lake(_topic_stream(spark, folder), tables.lake(spark, folder))
+    source = _resumed_topic(spark, folder)
     root = new_folder(spark, "streaming-job")
     queries = sjob.start_streaming_job(source, f"{root}/lake", f"{root}/quarantine", f"{root}/tables",
                                        f"{root}/checkpoints", trigger)
@@ -427,6 +442,15 @@ def streaming_job(spark: SparkSession, folder: str, trigger: str | None = "avail
     return sj.read_served(spark.newSession(), "product_hour_metrics")
 
 
+def live_streaming_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming job on its 4-second trigger until it has caught up: per partition, what it read,
+    skipped, quarantined, archived and found lost."""
+    messages, root = tables.messages(spark, folder), new_folder(spark, "live-run")
+    cpy.write_topic_copy(messages, f"{root}/topic")
+    starts = materialize(off.starting_offsets(messages, tables.lake(spark, folder)))
+    return sjob.run_until_caught_up(spark, f"{root}/topic", starts, root)
+
+
 def stream_live_views(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts served as a named table every micro-batch, read from another session."""
     events = sj.event_stream(_topic_stream(spark, folder))
@@ -441,6 +465,16 @@ def stream_visitors_live_view(spark: SparkSession, folder: str) -> DataFrame:
     return sj.read_served(spark.newSession(), "visitors_by_product")
 
 
+def served_view_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts and visitor estimates served by hour; an hour leaves the table and the state once
+    the 120-minute watermark has passed it. Returns the table after the last batch."""
+    root = new_folder(spark, "served")
+    events = sj.event_stream(_topic_stream(spark, folder))
+    _run_to_end(sj.serve_hourly(sj.expiring_metrics(events), f"{root}/tables", {"recent_product_hours": sj.metrics_view},
+                                f"{root}/checkpoint", "availableNow", expire_after_ms=rp.WATERMARK_DELAY_MS))
+    return sj.read_served(spark.newSession(), "recent_product_hours")
+
+
 def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each micro-batch's visitor sketches into a stored, hour-partitioned sketch table;
     returns its keys with estimates, last-seen times and the batch that last changed them."""
@@ -477,3 +511,33 @@ def merged_activity(spark: SparkSession, folder: str) -> DataFrame:
     lake = tables.lake(spark, folder)
     fresh = tp.with_hour(tp.good_events(off.unread_messages(tables.messages(spark, folder), lake)))
     return sk.activity_and_estimates(lk.dedup_replays(lake).select(columns).unionByName(fresh.select(columns)))
+
+
+# ---------------------------------------------------------------- stored summaries, payloads over time
+
+
+def exact_visitor_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct visitors per hour and day, for products and the site, from stored hourly bitmaps."""
+    lake, root = tables.lake(spark, folder), new_folder(spark, "visitor-bitmaps")
+    vis.number_visitors(lake).write.parquet(f"{root}/numbers")
+    vis.visitor_bitmaps(lake, spark.read.parquet(f"{root}/numbers")).write.parquet(f"{root}/hours")
+    return vis.exact_visitors(spark.read.parquet(f"{root}/hours"))
+
+
+def returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated visitors of a product on one day who come back to it on a later one."""
+    target = new_folder(spark, "daily-visitors")
+    vis.daily_summaries(tables.lake(spark, folder)).write.parquet(target)
+    return vis.returning_visitors(spark.read.parquet(target))
+
+
+def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types of each day's payloads, to notice when producers change them."""
+    return payload_fields(read_topic_messages(spark, folder))
+
+
+def activity_day_over_day(spark: SparkSession, folder: str, from_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
+    """Hourly activity beside that of the day before, by default for all hours of the lake."""
+    lake = tables.lake(spark, folder)
+    first, last = lake.select(F.min("timestamp_hour"), F.max("timestamp_hour")).first()
+    return activity_day_over_day_sql(lake, (first or 0) if from_ms is None else from_ms, (last or 0) + 1 if until_ms is None else until_ms)

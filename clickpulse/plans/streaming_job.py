@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.operators.offsets import EARLIEST, next_offsets
+from clickpulse.operators.offsets import EARLIEST, next_offsets, report_data_loss, spec_for_kafka
 from clickpulse.sources.topic import read_kafka
+from clickpulse.sources.topic_copy import read_topic_copy
 from clickpulse.streaming import jobs as live
 
 # One physical served table; the activity and visitor tables are catalog views over it.
@@ -29,12 +30,13 @@ SERVED_VIEWS = {"product_hour_metrics": {
 
 
 def start_streaming_job(messages: DataFrame, lake_path: str, quarantine_path: str, served_root: str,
-                        checkpoint_root: str, trigger: str | None = live.MICRO_BATCH) -> tuple[StreamingQuery, StreamingQuery]:
+                        checkpoint_root: str, trigger: str | None = live.MICRO_BATCH, outcomes_path: str | None = None,
+                        serving: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the archive and the serving query on a message stream already positioned where
-    it resumes."""
+    it resumes. ``serving`` is the serving query's own reader, if the source needs one for each."""
     archive = live.archive_stream(messages, lake_path, quarantine_path, f"{checkpoint_root}/archive",
-                                  trigger, dedupe_copies=False)
-    events = live.event_stream(messages)
+                                  trigger, dedupe_copies=False, outcomes_path=outcomes_path)
+    events = live.event_stream(messages if serving is None else serving)
     serve = live.serve_hourly(live.running_activity_and_sketches(events), served_root, SERVED_TABLES,
                               f"{checkpoint_root}/serve", trigger, column_views=SERVED_VIEWS)
     return archive, serve
@@ -63,3 +65,57 @@ def start_from_kafka(spark: SparkSession, brokers: str, topic: str, partitions:
     spec = kafka_starting_offsets(lake, topic, partitions)
     messages = read_kafka(spark, brokers, topic, spec)
     return start_streaming_job(messages, lake_path, quarantine_path, served_root, checkpoint_root, trigger)
+
+
+def run_until_caught_up(spark: SparkSession, copy: str, starts: DataFrame, root: str, trigger: str = live.MICRO_BATCH,
+                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming job live over a stored topic copy, stop it once it has read all, and report.
+
+    ``starts`` is ``operators.offsets.starting_offsets``, where a new job begins; a job that is started
+    again in the same ``root`` goes on from its checkpoints, wherever the lake has got to. The
+    report has one row per partition: what was read, skipped as null, quarantined and archived
+    since the first start, and ``lost_offsets``, those that the topic no longer holds.
+    """
+    spec, checkpoints = spec_for_kafka(starts), f"{root}/checkpoints"
+    readers = [read_topic_copy(spark, copy, spec, max_offsets_per_trigger, fail_on_data_loss=False, checkpoint=f"{checkpoints}/{query}")
+               for query in ("archive", "serve")]
+    queries = start_streaming_job(readers[0], f"{root}/lake", f"{root}/quarantine", f"{root}/tables", checkpoints,
+                                  trigger, f"{root}/outcomes", readers[1])
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    report_data_loss(starts)
+    return run_report(spark, starts, f"{root}/outcomes")
+
+
+OUTCOMES = "topic string, partition int, fromOffset bigint, untilOffset bigint, null_count bigint, bad_count bigint, good_count bigint"
+
+
+def run_report(spark: SparkSession, starts: DataFrame, outcomes: str) -> DataFrame:
+    """Per partition, the sums of the archive's micro-batch reports. Both tables are as small as the topic has partitions."""
+    counts = ["null_count", "bad_count", "good_count"]
+    read = spark.read.schema(OUTCOMES).parquet(outcomes).groupBy("partition").agg(
+        F.max("untilOffset").alias("until"), *[F.sum(c).alias(c) for c in counts]) if live.path_exists(spark, outcomes) else \
+        spark.createDataFrame([], "partition int, until bigint, null_count bigint, bad_count bigint, good_count bigint")
+    start = F.when(F.col("start") == EARLIEST, F.col("first_retained")).otherwise(F.col("start"))
+    rows = starts.select("partition", start.alias("start_offset")).join(read, "partition", "left").fillna(0, counts)
+    messages = F.col("null_count") + F.col("bad_count") + F.col("good_count")
+    until = F.coalesce("until", "start_offset")
+    return rows.select("partition", "start_offset", until.alias("next_offset"), messages.alias("message_count"), "null_count", "bad_count",
+                       F.col("good_count").alias("archived_count"), (until - F.col("start_offset") - messages).alias("lost_offsets"))
+
+
+LIVE_STREAMING_RUN_SQL = """
+WITH m AS (SELECT DISTINCT * FROM click_messages WHERE topic = 'shop-clicks'),
+n AS (SELECT kafkaPartition, max(untilOffset) AS next FROM activity_lake WHERE topic = 'shop-clicks' GROUP BY ALL),
+s AS (SELECT "partition", coalesce(any_value(next), min("offset")) AS start_offset FROM m LEFT JOIN n ON "partition" = kafkaPartition GROUP BY ALL),
+r AS (
+  SELECT "partition", count(*) AS message_count, max("offset") + 1 AS until, count(*) FILTER (WHERE value IS NULL) AS null_count
+  FROM m JOIN s USING ("partition") WHERE "offset" >= start_offset GROUP BY ALL)
+SELECT "partition", start_offset, coalesce(until, start_offset) AS next_offset, coalesce(message_count, 0) AS message_count,
+       coalesce(null_count, 0) AS null_count, coalesce(until, start_offset) - start_offset - coalesce(message_count, 0) AS lost_offsets
+FROM s LEFT JOIN r USING ("partition")
+"""

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickpulse.functions import action_counts, sketch_key, views_per_purchase
+from clickpulse.functions import MS_PER_HOUR, action_counts, sketch_key, views_per_purchase
 from clickpulse.operators.offsets import next_offsets
 from clickpulse.operators.sketches import LG_CONFIG_K
 from clickpulse.schemas import COUNT_COLUMNS, PRODUCT_HOUR
 from clickpulse.sources.lake import lake_rows, read_lake, write_lake
 from clickpulse.sources.topic import (
-    BAD, DEFAULT_TOPIC, GOOD, SLOT_MS, decode, good_events, one_per_offset, slot,
+    BAD, DEFAULT_TOPIC, GOOD, NULL, SLOT_MS, decode, good_events, one_per_offset, slot,
     subscribe, with_hour)
 from clickpulse.workspace import materialize
 
@@ -131,10 +131,14 @@ class ArchiveWriter:
     ``dedupe_copies`` drops repeated copies of a message inside a micro-batch, which retained
     copies of a topic can hold; Kafka delivers each offset once, so pass False there to save
     the shuffle.
+
+    With ``outcomes_path``, each batch also reports per partition the offsets it read and how many
+    messages were null, bad and good; a retried batch replaces its report.
     """
 
     def __init__(self, lake_path: str, quarantine_path: str, commits_path: str,
-                 dedupe_copies: bool = True):
+                 dedupe_copies: bool = True, outcomes_path: str | None = None):
+        self.outcomes_path = outcomes_path
         self.lake_path = lake_path
         self.quarantine_path = quarantine_path
         self.commits_path = commits_path
@@ -167,6 +171,11 @@ class ArchiveWriter:
                 written = spark.read.schema(bad.schema).parquet(self.quarantine_path)
                 bad = materialize(bad.join(written, ["topic", "partition", "offset"], "left_anti").select(*bad.columns))
             bad.write.mode("append").parquet(self.quarantine_path)
+            if self.outcomes_path:
+                status = F.col("payload_status")
+                (decoded.groupBy("topic", "partition", "fromOffset", "untilOffset")
+                 .agg(*[F.count_if(status == s).alias(f"{s}_count") for s in (NULL, BAD, GOOD)])
+                 .coalesce(1).write.mode("overwrite").parquet(f"{self.outcomes_path}/batch={batch_id}"))
         finally:
             decoded.unpersist()
         mark.write.mode("overwrite").json(marker)
@@ -174,9 +183,9 @@ class ArchiveWriter:
 
 def archive_stream(messages: DataFrame, lake_path: str, quarantine_path: str, checkpoint: str,
                    trigger: str | None = MICRO_BATCH, query_name: str | None = None,
-                   dedupe_copies: bool = True) -> StreamingQuery:
+                   dedupe_copies: bool = True, outcomes_path: str | None = None) -> StreamingQuery:
     """Start the archive query on a message stream (already positioned where it resumes)."""
-    sink = ArchiveWriter(lake_path, quarantine_path, f"{checkpoint}/archive-commits", dedupe_copies)
+    sink = ArchiveWriter(lake_path, quarantine_path, f"{checkpoint}/archive-commits", dedupe_copies, outcomes_path)
     writer = (messages.writeStream
               .foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -272,80 +281,108 @@ class ServedTable:
 SERVED_PROPERTY = "clickpulse.served"
 
 
-def _free_catalog_name(spark: SparkSession, name: str) -> None:
-    """Make ``name`` available for a served table or view.
+def _claim_catalog_name(spark: SparkSession, name: str) -> None:
+    """Check that ``name`` is free for a served view, or was made by an earlier serving job.
 
-    Only an entry that an earlier serving job made is dropped; its files stay. Any other table or
-    view of that name belongs to someone else, and serving stops with an error.
+    Anything else of that name belongs to someone else, and serving stops with an error.
     """
     if not spark.catalog.tableExists(name):
         return
     if SERVED_PROPERTY not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
         raise ValueError(f"{name} exists and is not a served table; choose another name")
-    spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+    if spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+
+
+#: Rows of one hour that go into one file of a served table.
+SERVED_FILE_ROWS = 1_000_000
+POINTER = "timestamp_hour bigint, batch bigint, n_rows bigint, newest bigint"
 
 
 class HourlyServedTable:
     """``foreachBatch`` sink keeping a served table up to date hour by hour (update mode).
 
-    The table is a folder partitioned by ``timestamp_hour`` and registered as a catalog table
-    ``name``, which every session of the application reads (with a shared metastore, other
-    applications too); each query lists the folder afresh. ``views`` adds catalog views that
-    select some of its columns, for readers that want a narrower table. A micro-batch brings the new running
-    values of the keys it updated: the rows of the hours it touches are merged with them and
-    only those hour folders are rewritten (dynamic partition overwrite), so a batch costs what
-    it touched, not the size of the table. Rewriting is deterministic, so a retried batch
-    writes the same rows again. While an hour folder is being replaced, a reader may briefly
-    miss that hour.
+    A micro-batch brings the new running values of the keys it updated. The hours it touches are
+    merged with them and written as new files, which are never changed again; a pointer then lists
+    which batch's files hold each hour, and the catalog view ``name`` is switched to it at once.
+    Readers in any session see all hours as of one batch, and a crash at any step leaves the
+    view as it was. A batch costs what it touched, and a retried one writes the same again.
+
+    ``views`` adds catalog views that select some of the columns. With ``expire_after_ms``, rows
+    must carry ``newest``, their latest event time; hours that ended that long before the latest one
+    of all leave the table for good.
     """
 
-    def __init__(self, path: str, name: str, shape: Callable[[DataFrame], DataFrame],
-                 keys: list[str] | None = None, views: dict[str, list[str]] | None = None):
+    def __init__(self, path: str, name: str, shape: Callable[[DataFrame], DataFrame], keys: list[str] | None = None,
+                 views: dict[str, list[str]] | None = None, expire_after_ms: int | None = None):
         self.path, self.name, self.shape = path, name, shape
         self.keys = keys or list(PRODUCT_HOUR)
         self.views = views or {}
+        self.expire_after_ms = expire_after_ms
         self._registered = False
+        self._made: set[tuple[int, int]] = set()
 
-    def _register(self, spark: SparkSession, schema) -> None:
-        _free_catalog_name(spark, self.name)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "
-                  f"PARTITIONED BY (timestamp_hour) LOCATION '{self.path}' "
-                  f"TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true')")
-        # Once per query start (a restart included): register the hour folders already there.
-        spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        for view, columns in self.views.items():
-            _free_catalog_name(spark, view)
-            selected = ", ".join(f"`{c}`" for c in columns)
-            spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true') AS SELECT {selected} FROM {self.name}")
-        self._registered = True
+    def _folder(self, batch: int, hour: int) -> str:
+        return f"{self.path}/hours/batch={batch}/timestamp_hour={hour}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = self.shape(batch)
-        # The hours one micro-batch touched: bounded by the spread of its event times.
-        hours = [r[0] for r in updates.select("timestamp_hour").distinct().collect()]
-        if hours:
+        batch = batch.persist()
+        try:
+            self._publish(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        newest = F.max("newest") if self.expire_after_ms is not None else F.lit(None).cast("long")
+        # One row for each hour that the batch touched, and for each hour served.
+        touched = batch.groupBy("timestamp_hour").agg(F.count("*").alias("n_rows"), newest.alias("newest")).collect()
+        before = latest_version(spark, f"{self.path}/pointer", batch_id)
+        served = {r.timestamp_hour: r for r in spark.read.schema(POINTER).parquet(before).collect()} if before else {}
+        latest = max((r.newest for r in [*touched, *served.values()] if r.newest is not None), default=None)
+        alive = lambda hour: latest is None or hour + MS_PER_HOUR > latest - self.expire_after_ms
+        fresh = {r.timestamp_hour: r.n_rows for r in touched if alive(r.timestamp_hour)}
+        if not touched:
+            return
+        pointer = {h: (h, r.batch, r.n_rows, latest) for h, r in served.items() if alive(h)}
+        if fresh:
+            updates = self.shape(batch.where(F.col("timestamp_hour").isin(list(fresh))))
+            old = [h for h in fresh if h in pointer]
+            rows = {h: n + (pointer[h][2] if h in pointer else 0) for h, n in fresh.items()}
             merged = updates
-            if path_exists(spark, self.path):
-                old = spark.read.schema(updates.schema).parquet(self.path).where(
-                    F.col("timestamp_hour").isin(hours))
-                cond = [old[k].eqNullSafe(updates[k]) for k in self.keys]
-                merged = old.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
-                # Written to the shared checkpoint folder first: the write replaces the files read.
-                merged = materialize(merged)
-            (merged.hint("rebalance", "timestamp_hour").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("timestamp_hour")
-             .parquet(self.path))
-        just_registered = False
-        if not self._registered and path_exists(spark, self.path):
-            self._register(spark, updates.schema)
-            just_registered = True
-        if self._registered and hours and not just_registered:
-            # The catalog tracks the table's hour partitions; add the ones this batch wrote.
-            parts = " ".join(f"PARTITION (timestamp_hour={int(h)})" for h in hours)
-            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {parts}")
-            spark.catalog.refreshTable(self.name)
+            if old:
+                stored = (spark.read.schema(updates.schema).option("basePath", f"{self.path}/hours")
+                          .parquet(*[self._folder(pointer[h][1], h) for h in old]).select(updates.columns))
+                same = [stored[k].eqNullSafe(updates[k]) for k in self.keys]
+                merged = stored.join(updates.select(*self.keys), same, "left_anti").unionByName(updates)
+            files = {h: -(-n // SERVED_FILE_ROWS) for h, n in rows.items()}
+            share = F.element_at(F.create_map(*[F.lit(x) for item in files.items() for x in item]), F.col("timestamp_hour"))
+            (merged.repartition(sum(files.values()), "timestamp_hour", F.pmod(F.xxhash64(*self.keys), share))
+             .write.mode("overwrite").partitionBy("timestamp_hour").parquet(f"{self.path}/hours/batch={batch_id}"))
+            pointer |= {h: (h, batch_id, rows[h], latest) for h in fresh}
+            self._made |= {(batch_id, h) for h in fresh}
+        version = f"{self.path}/pointer/version={batch_id}"
+        spark.createDataFrame(list(pointer.values()), POINTER).coalesce(1).write.mode("overwrite").parquet(version)
+        if path_exists(spark, f"{self.path}/hours"):
+            self._switch(spark, self.shape(batch).columns, version)
+        # The view before this one may still be read; older files of this run are not.
+        for gone in [m for m in self._made if m[0] < batch_id and pointer.get(m[1], (0, -1))[1] != m[0]
+                     and not (m[1] in served and served[m[1]].batch == m[0])]:
+            remove_own_folder(spark, self._folder(*gone))
+            self._made.discard(gone)
+
+    def _switch(self, spark: SparkSession, columns: list[str], version: str) -> None:
+        if not self._registered:
+            for name in (self.name, *self.views):
+                _claim_catalog_name(spark, name)
+        made = f"TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true')"
+        selected = ", ".join("CAST(p.timestamp_hour AS BIGINT) AS timestamp_hour" if c == "timestamp_hour" else f"f.`{c}`" for c in columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {self.name} {made} AS SELECT {selected} FROM parquet.`{self.path}/hours` f "
+                  f"JOIN parquet.`{version}` p ON f.batch = p.batch AND f.timestamp_hour = p.timestamp_hour")
+        if not self._registered:
+            for view, chosen in self.views.items():
+                spark.sql(f"CREATE OR REPLACE VIEW {view} {made} AS SELECT {', '.join(f'`{c}`' for c in chosen)} FROM {self.name}")
+        self._registered = True
 
 
 class FanOut:
@@ -365,12 +402,12 @@ class FanOut:
 
 def serve_hourly(aggregated: DataFrame, root: str, views: dict[str, Callable[[DataFrame], DataFrame]],
                  checkpoint: str, trigger: str | None = MICRO_BATCH,
-                 column_views: dict[str, dict[str, list[str]]] | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, keeping one hour-partitioned served table
-    per view (``root/<name>``, catalog table ``<name>``). ``column_views`` maps a table to
+                 column_views: dict[str, dict[str, list[str]]] | None = None, expire_after_ms: int | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, keeping one ``HourlyServedTable`` per view
+    (files in ``root/<name>``, catalog view ``<name>``). ``column_views`` maps a table to
     catalog views over some of its columns."""
     column_views = column_views or {}
-    sinks = [HourlyServedTable(f"{root}/{name}", name, shape, views=column_views.get(name))
+    sinks = [HourlyServedTable(f"{root}/{name}", name, shape, views=column_views.get(name), expire_after_ms=expire_after_ms)
              for name, shape in views.items()]
     sink = sinks[0] if len(sinks) == 1 else FanOut(*sinks)
     return update_stream(aggregated, sink, checkpoint, trigger)
@@ -611,6 +648,18 @@ def watermarked_counts(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataF
         views_per_purchase().alias("views_per_purchase"))
 
 
+def expiring_metrics(events: DataFrame, delay: str = WATERMARK_DELAY, lg_k: int = LG_CONFIG_K) -> DataFrame:
+    """Running counts, visitor sketch and latest event time per product and hour.
+
+    The state of an hour is dropped once the watermark has passed its end, and events of it that
+    come later are dropped with it.
+    """
+    timed = events.withColumn("event_time", F.timestamp_millis("adjustedTimestamp")).withWatermark("event_time", delay)
+    state = timed.groupBy("product", F.window("event_time", "1 hour").alias("w")).agg(
+        *action_counts(), F.hll_sketch_agg(sketch_key("visitor"), lg_k).alias("sketch"), F.max("adjustedTimestamp").alias("newest"))
+    return state.select("product", F.unix_millis(F.col("w.start")).alias("timestamp_hour"), *COUNT_COLUMNS, "sketch", "newest")
+
+
 def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str | None = MICRO_BATCH) -> StreamingQuery:
     """Write a query in append mode to a Parquet folder; the file sink's commit log makes a
     replayed micro-batch land once."""

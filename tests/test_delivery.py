@@ -73,6 +73,6 @@ def test_served_name_of_another_owner_is_kept(spark, scratch):
     spark.range(1).createOrReplaceTempView("rows")
     spark.sql("CREATE OR REPLACE VIEW someone_elses AS SELECT 1 AS x")
     with pytest.raises(ValueError):
-        sj._free_catalog_name(spark, "someone_elses")
+        sj._claim_catalog_name(spark, "someone_elses")
     assert spark.table("someone_elses").count() == 1
     spark.sql("DROP VIEW someone_elses")

@@ -192,8 +192,10 @@ def test_hourly_served_table_updates_only_touched_hours(spark, scratch):
     visitors = {(r.product, r.timestamp_hour): r.unique_visitors
                 for r in sj.read_served(other, "hourly_visitors").collect()}
     assert visitors == {("A", H0): 4, ("A", H0 + H): 1, ("A", H0 + 5 * H): 2, ("B", H0): 0, ("C", H0): 1}
-    assert sorted(os.listdir(f"{scratch}/tables/hourly_counts"))[:3] == [
-        f"timestamp_hour={H0}", f"timestamp_hour={H0 + H}", f"timestamp_hour={H0 + 5 * H}"]
+    # All edge messages come in one batch or several; each hour is served from the last batch that touched it.
+    hours = spark.read.parquet(f"{scratch}/tables/hourly_counts/hours").select("timestamp_hour").distinct()
+    assert sorted(r[0] for r in hours.collect()) == [H0, H0 + H, H0 + 5 * H]
+    assert len(os.listdir(f"{scratch}/tables/hourly_counts/hours/batch=0")) >= 2
 
 
 def test_sketch_table_idle_expiry_matches_replay(spark, scratch):
