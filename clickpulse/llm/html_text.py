@@ -26,6 +26,8 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|respond|replies|sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|share|"
     r"sharing|social|related|recommended|widget|pagination|pager|search|login|signup|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Elements that are never judged by their class or id: a heading called "related-work" is text.
+NEVER_BY_NAME = {"html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that begin and end a block of text.
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
           "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section",
@@ -68,7 +70,7 @@ class _Blocks(HTMLParser):
             self.close_open(tag)
         _, hidden, container = self.stack[-1]
         if not hidden:
-            hidden = tag in FURNITURE or tag not in ("html", "body", "main", "article") and any(
+            hidden = tag in FURNITURE or tag not in NEVER_BY_NAME and any(
                 k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v) or k == "hidden" for k, v in attrs)
             if tag in CONTAINERS:
                 self.containers += 1

@@ -139,3 +139,8 @@ def test_texts_against_their_neighbours(spark):
         assert found[i].fingerprint == single[i]
         assert found[i].near_next == fingerprints.compare(*(fingerprints.unpack(single[k]) for k in (i, following)))[0]
     assert fingerprints.compare_with_next(docs.where("false"), lambda a, b: a).collect() == []
+
+
+def test_headings_and_paragraphs_stay_whatever_they_are_called():
+    page = "<article><h2 id='related-work'>Related work</h2><p class='share-price'>The price rose.</p><div class='share'>Share</div></article>"
+    assert html_text.main_text(page) == "Related work\n\nThe price rose."
