@@ -15,12 +15,12 @@ from clickpulse import tables
 from clickpulse.operators import activity as act
 from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
-from clickpulse.operators import shoppers
+from clickpulse.operators import sessions, shoppers
 from clickpulse.operators import sketches as sk
 from clickpulse.operators import visitors as vis
 from clickpulse.plans import batch_job as bj
 from clickpulse.plans import publish as pub
-from clickpulse.plans import sql_views
+from clickpulse.plans import reprocess, sql_views
 from clickpulse.plans import streaming_job as sjob
 from clickpulse.plans.sql_functions import activity_day_over_day as activity_day_over_day_sql
 from clickpulse.schemas import EVENT_FIELDS, LAKE_COLUMNS
@@ -28,6 +28,7 @@ from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
 from clickpulse.sources import topic as tp
 from clickpulse.sources import topic_copy as cpy
+from clickpulse.sources import visitor_store as store
 from clickpulse.sources.payload_fields import payload_fields
 from clickpulse.streaming import jobs as sj
 from clickpulse.streaming import replay as rp
@@ -505,6 +506,31 @@ def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return shoppers.purchase_attribution(tables.lake(spark, folder))
 
 
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's sessions: how they began, how long they lasted and what was bought."""
+    return sessions.visitor_sessions(tables.lake(spark, folder))
+
+
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products viewed by the same visitors, for suggestions on a product's page."""
+    return sessions.related_products(tables.lake(spark, folder))
+
+
+def visitor_data_export(spark: SparkSession, folder: str, visitors: tuple[str, ...] = ("Visitor-7", "Visitor-104")) -> DataFrame:
+    """Every event that the lake and the topic hold on a few visitors who ask for their data."""
+    lake, target = tables.lake(spark, folder), new_folder(spark, "visitor-store")
+    store.write_visitor_store(lake, target)
+    return store.visitor_events(spark, target, lake, tables.messages(spark, folder), visitors)
+
+
+def lake_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake after the retained topic was decoded again and took the place of the rows archived from it."""
+    root = new_folder(spark, "reprocessed")
+    view = "reprocessed_lake_" + root[-32:]
+    return reprocess.reprocess_lake(spark, tables.messages(spark, folder), tables.table_path(folder, "activity_lake"),
+                                    tables.lake(spark, folder), root, view)
+
+
 def merged_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Actions and estimated visitors over the lake and the messages it does not hold yet."""
     columns = ["product", "timestamp_hour", "action", "visitor"]

@@ -294,6 +294,12 @@ def _claim_catalog_name(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
+def serve_view(spark: SparkSession, name: str, query: str) -> None:
+    """Point the catalog view ``name`` at a query's rows, at once for all readers."""
+    _claim_catalog_name(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true') AS {query}")
+
+
 #: Rows of one hour that go into one file of a served table.
 SERVED_FILE_ROWS = 1_000_000
 POINTER = "timestamp_hour bigint, batch bigint, n_rows bigint, newest bigint"

@@ -6,13 +6,14 @@ from clickpulse import jobs
 from clickpulse.operators import activity as act
 from clickpulse.operators import batch_output as bo
 from clickpulse.operators import offsets as off
-from clickpulse.operators import shoppers
+from clickpulse.operators import sessions, shoppers
 from clickpulse.plans import publish as pub
 from clickpulse.plans import sql_views
 from clickpulse.plans.batch_job import batch_job_sql
 from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
 from clickpulse.sources import topic_sql as ts
+from clickpulse.sources import visitor_store as store
 from clickpulse.tables import ARCHIVE_AS_OF_SQL
 
 from .conftest import data_dir, duck_for, rows_of, sql_rows
@@ -58,6 +59,9 @@ CASES = {
     "underexposed_products": (jobs.underexposed_products, sql_views.UNDEREXPOSED_PRODUCTS_SQL),
     "purchase_funnel": (jobs.purchase_funnel, shoppers.PURCHASE_FUNNEL_SQL),
     "purchase_attribution": (jobs.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),
+    "visitor_sessions": (jobs.visitor_sessions, sessions.VISITOR_SESSIONS_SQL),
+    "related_products": (jobs.related_products, sessions.RELATED_PRODUCTS_SQL),
+    "visitor_data_export": (jobs.visitor_data_export, store.VISITOR_EVENTS_SQL),
 }
 
 
