@@ -55,12 +55,17 @@ def coordinate_values(values: np.ndarray) -> np.ndarray:
     return (joined * np.array([3, 5, 7], np.uint64)).sum(axis=2, dtype=np.uint64) + np.arange(COORDINATES, dtype=np.uint64)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct 40-bit shingle hashes of each text, end to end, and their offsets."""
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct 40-bit shingle hashes of each text, end to end, their offsets, and how many shingles differ in 64 bits."""
     hashes, offsets = shingles(*words(*text_bytes(texts), NOT_SPACE), SHINGLE)
-    hashes >>= np.uint64(24)
-    sets = [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
-    return np.concatenate(sets) if sets else hashes, np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
+    sets, sizes = [], []
+    for a, b in zip(offsets, offsets[1:]):
+        distinct = np.unique(hashes[a:b])
+        sizes.append(len(distinct))
+        distinct >>= np.uint64(24)
+        sets.append(distinct[np.diff(distinct, prepend=~distinct[:1]) != 0])
+    ends = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
+    return np.concatenate(sets) if sets else hashes, ends, np.array(sizes, np.int64)
 
 
 def spread(hashes: np.ndarray) -> np.ndarray:
@@ -72,8 +77,7 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: the document's own key as ``id``, the size and a digest of its shingle set, and its coordinates."""
     def task(batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
-            hashes, offsets = shingle_sets(block.column(text))
-            sizes = np.diff(offsets)
+            hashes, offsets, sizes = shingle_sets(block.column(text))
             mixed = coordinate_values(minhash(spread(hashes), offsets, COORDINATES * VALUES))
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, COORDINATES, 0))]).astype(np.int32)
             digests = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
@@ -89,7 +93,7 @@ def candidate_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The full shingle set and the long signature of each document, which ends with one byte per coordinate."""
     def task(batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
-            hashes, offsets = shingle_sets(block.column(text))
+            hashes, offsets, _ = shingle_sets(block.column(text))
             values = minhash(spread(hashes), offsets, SIGNATURE)
             signatures = np.hstack([values >> np.uint64(20), coordinate_values(values) >> np.uint64(40)]).astype(np.uint8)
             packed = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
