@@ -2,9 +2,12 @@
 
 The standard library's parser streams a page's events into blocks: the text between two block
 tags, with the number of tags met on the way. Menus, forms and other furniture are left out by
-element and by class or id. The text-to-tag ratios of the remaining blocks are smoothed with a
-Gaussian, a threshold splits them in two clusters, and the elements that hold the high cluster are
-the content: every block in them is kept, so short paragraphs survive.
+element and by class or id. The text-to-tag ratios of the remaining blocks, links not counted as
+text, are smoothed with a Gaussian, and a threshold splits them in two clusters. The regions that
+hold the high cluster are the content: every block in them is kept, so short paragraphs survive.
+
+``<article>`` and ``<main>`` are regions of their own, and their blocks weigh more than those
+around them. They decide nothing alone: a teaser in an ``<article>`` loses against a story in a ``<div>``.
 """
 
 from __future__ import annotations
@@ -34,29 +37,34 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details"
           "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | FURNITURE
 #: Elements that group the blocks of one part of a page.
 CONTAINERS = {"article", "main", "section", "div", "body", "td"}
+#: Text per tag from which a block is plainly a paragraph; longer ones do not outweigh it.
+FULL_RATIO = 60.0
+#: Weight of blocks outside every ``<article>`` and ``<main>``, on pages that have one.
+OUTSIDE = 0.3
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, number of tags, container) of each block outside furniture."""
+    """Collects (text, characters of it outside links per tag, container) of each block outside furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, in furniture, container
-        self.blocks: list[tuple[str, int, int]] = []
+        self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, in furniture, container, in a link
+        self.blocks: list[tuple[str, float, int]] = []
         self.parts: list[str] = []
-        self.tags = self.containers = 0
-        self.parents = [0]
-        self.articles: set[int] = set()
+        self.tags = self.linked = 0
+        self.regions = [0]  # of each container: the innermost article or main around it, itself a container
+        self.around = {0: 0}  # of each region: the next one around it
 
     def end_block(self) -> None:
         if self.parts:
             text = SPACE.sub(" ", "".join(self.parts)).strip()
             if text:
-                self.blocks.append((text, self.tags + 1, self.stack[-1][2]))
+                self.blocks.append((text, max(len(text) - self.linked, 0) / (self.tags + 1), self.stack[-1][2]))
                 self.tags = 0
             self.parts = []
+            self.linked = 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -68,17 +76,18 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" or tag == "li":
             self.close_open(tag)
-        _, hidden, container = self.stack[-1]
+        _, hidden, container, linked = self.stack[-1]
         if not hidden:
             hidden = tag in FURNITURE or tag not in NEVER_BY_NAME and any(
                 k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v) or k == "hidden" for k, v in attrs)
             if tag in CONTAINERS:
-                self.containers += 1
-                self.parents.append(container)
-                container = self.containers
+                region = self.regions[container]
+                container = len(self.regions)
                 if tag in ("article", "main"):
-                    self.articles.add(container)
-        self.stack.append((tag, hidden, container))
+                    self.around[container] = region
+                    region = container
+                self.regions.append(region)
+        self.stack.append((tag, hidden, container, linked or tag == "a"))
 
     def close_open(self, tag):
         """An open paragraph or list item ends where the next one begins."""
@@ -103,6 +112,8 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.stack[-1][1]:
             self.parts.append(data)
+            if self.stack[-1][3]:
+                self.linked += len(data)
 
     def close(self):
         super().close()
@@ -131,6 +142,32 @@ def threshold(values: np.ndarray) -> float:
     return at
 
 
+def content_blocks(ratios: np.ndarray, containers: np.ndarray, regions: np.ndarray, around: dict[int, int], sigma: float) -> np.ndarray:
+    """Which blocks are content, by the clusters of their smoothed ratios.
+
+    An article with a block of the high cluster is content, and so are the blocks directly in the
+    articles around it. Elsewhere the containers of the high cluster are, and blocks that
+    adjoin it in the page and reach half the threshold, like a closing line in a ``<div>`` of its own.
+    """
+    smoothed = np.empty(len(ratios))
+    order = np.argsort(regions, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(regions[order])) + 1):  # no text ratio leaks out of an article
+        weight = 1.0 if regions[part[0]] else OUTSIDE
+        smoothed[part] = smooth(np.minimum(ratios[part], FULL_RATIO), sigma) * weight
+    border = min(threshold(smoothed), smoothed.max())
+    high = smoothed >= border
+    articles: set[int] = set()
+    for region in set(regions[high].tolist()):
+        while region and region not in articles:
+            articles.add(region)
+            region = around[region]
+    outside = regions == 0
+    near = outside & (smoothed >= border / 2)
+    run = np.cumsum(~near)
+    return (np.isin(regions, list(articles)) | outside & np.isin(containers, containers[outside & high])
+            | near & np.isin(run, run[outside & high]))
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page, its blocks joined by an empty line; empty for null, empty or textless pages."""
     if not html:
@@ -138,20 +175,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = parser.blocks
-    if parser.articles:
-        def in_article(c: int) -> bool:
-            while c and c not in parser.articles:
-                c = parser.parents[c]
-            return bool(c)
-        blocks = [b for b in blocks if in_article(b[2])] or blocks
-    if not blocks:
+    if not parser.blocks:
         return ""
-    ratios = smooth(np.array([len(t) / n for t, n, _ in blocks]), sigma)
-    content = {c for (_, _, c), r in zip(blocks, ratios) if r >= min(threshold(ratios), ratios.max())}
-    if parser.articles:  # inside an article every part belongs to it
-        content |= {c for _, _, c in blocks}
-    return "\n\n".join(t for t, _, c in blocks if c in content)
+    texts, ratios, containers = zip(*parser.blocks)
+    containers = np.array(containers)
+    kept = content_blocks(np.array(ratios), containers, np.array(parser.regions)[containers], parser.around, sigma)
+    return "\n\n".join(t for t, keep in zip(texts, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -144,3 +144,21 @@ def test_texts_against_their_neighbours(spark):
 def test_headings_and_paragraphs_stay_whatever_they_are_called():
     page = "<article><h2 id='related-work'>Related work</h2><p class='share-price'>The price rose.</p><div class='share'>Share</div></article>"
     assert html_text.main_text(page) == "Related work\n\nThe price rose."
+
+
+STORY = "<p>" + "The river rose over night and the town woke to wet streets. " * 3 + "</p>"
+CARD = "<article><h3><a href='/x'>More news</a></h3><p>Read on</p></article>"
+
+
+@pytest.mark.parametrize("page, kept, left_out", [
+    (f"<body><div>{STORY * 3}<p>Short.</p></div>{CARD * 4}", ["The river", "Short."], ["More news", "Read on"]),
+    (f"<body><main><h1>Flood</h1><article>{STORY * 3}</article>{CARD * 4}</main>", ["Flood", "The river"], ["More news", "Read on"]),
+    (f"<body><div><div>{STORY * 3}</div><div><p>All are safe now.</p></div></div>", ["The river", "All are safe now."], []),
+    (f"<body><div>{'We keep your data. ' * 90}</div><article>{STORY}<p>Yes.</p></article>", ["The river", "Yes."], ["your data"]),
+    (f"<body><div><a href='/a'>{'A long list of links to other pages ' * 5}</a></div><div>{STORY * 3}</div>", ["The river"], ["other pages"]),
+])
+def test_regions_are_chosen_by_their_text(page, kept, left_out, monkeypatch):
+    text = html_text.main_text(page)
+    assert all(t in text for t in kept) and not any(t in text for t in left_out)
+    monkeypatch.setattr(html_text, "threshold", lambda ratios: -1e9)
+    assert all(t in html_text.main_text(page) for t in kept + left_out)
