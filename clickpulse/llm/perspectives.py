@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from clickpulse.llm.components import stored
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
-#: Different rows with one turn number that still count as part of a dialogue.
-SAME_TURN = 64
 #: Turns before a part that are repeated in it.
 REPEATED = 8
+#: Messages whose spans are gathered at a time, so that long dialogues do not copy one long list for every turn.
+BLOCK = 512
 
 
 def _plain(text: Column) -> Column:
@@ -33,7 +33,7 @@ def _message(said: Column, me: Column) -> Column:
 
 def _learned(messages: Column) -> Column:
     """Where the learned contents begin and end in the joined text, in characters."""
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start:int,end:int>>")
 
     def add(done: Column, m: Column) -> Column:
         start = done["at"] + F.char_length(m["head"])
@@ -41,11 +41,17 @@ def _learned(messages: Column) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("at"), F.when(m["learn"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(messages, nothing, add, lambda done: done["spans"])
+    def add_block(blocks: Column, i: Column) -> Column:
+        begin = F.struct(F.element_at(blocks, -1)["at"].alias("at"), no_spans.alias("spans"))
+        return F.concat(blocks, F.array(F.aggregate(F.slice(messages, i * BLOCK + 1, F.lit(BLOCK)), begin, add)))
+
+    first = F.array(F.struct(F.lit(0).alias("at"), no_spans.alias("spans")))
+    blocks = F.sequence(F.lit(0), F.floor((F.size(messages) - 1) / BLOCK).cast("int"))
+    return F.flatten(F.aggregate(blocks, first, add_block, lambda done: F.transform(done, lambda b: b["spans"])))
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                        text: str = "text", system: str = "system", max_turns: int | None = None, max_bytes: int = 16 << 20) -> DataFrame:
+                        text: str = "text", system: str = "system", max_bytes: int = 16 << 20) -> DataFrame:
     """Render every dialogue once for each participant, with that speaker as the assistant.
 
     Returns the conversation's id, ``part``, ``perspective`` (the speaker who is the assistant),
@@ -53,8 +59,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     Each span covers one thing the assistant says and the marker that ends it.
 
     A dialogue is rendered whole, as part 0. Only one with more than ``max_bytes`` of text, which a task
-    could not hold once per view, becomes several parts of about that size, or of ``max_turns`` turn
-    numbers each if that is given. Every part is rendered for all participants of the dialogue. It
+    could not hold once per view, becomes several parts of about that size. Every part is rendered for all participants of the dialogue. It
     begins with ``n_repeated`` messages from before it, which are not learned again: all system
     messages and the last turns. ``n_turns`` does not count them.
 
@@ -62,37 +67,31 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     - A null speaker is a user without a name and has no view of its own. A dialogue in which nobody has
       a view is rendered once, with a null ``perspective`` and nothing to learn.
     - A null text is empty. A row that occurs twice counts once.
-    - Different rows with the same turn number follow each other by speaker and text. If there are more
-      than ``max_turns`` of them, or 64 without it, they are rendered apart from the dialogue, with part -1.
+    - Different rows with the same turn number follow each other by speaker and text. If they alone have
+      more than ``max_bytes``, they are dealt over the parts that begin there, and are not repeated.
     - A row without a conversation or turn number has no known neighbours and is a dialogue by itself, with part -1.
     - Other columns are left out, as the rows of a dialogue may differ in them.
     """
-    crowd = max_turns or SAME_TURN
     said = ["turn", "speaker", "text", "system"]
     rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"),
                         _plain(F.col(text)).alias("text"), F.coalesce(F.col(speaker) == system, F.lit(False)).alias("system"))
     size = F.coalesce(F.octet_length(text), F.lit(0)) + F.coalesce(F.octet_length(speaker), F.lit(0)) + 40
     counted = (turns.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull())
-               .groupBy(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"))
-               .agg(F.count_distinct(F.xxhash64(speaker, text)).alias("count"), F.sum(size.cast("long")).alias("bytes"))
-               .withColumn("crowded", F.col("count") > crowd))
+               .groupBy(F.col(conversation).alias("conversation"), F.col(turn).alias("turn")).agg(F.sum(size.cast("long")).alias("bytes")))
     dialogue = Window.partitionBy("conversation")
-    own = F.when(F.col("crowded"), 0).otherwise(F.col("bytes"))
-    before = F.sum(own).over(dialogue.orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)) - own
-    part = F.floor(F.col("turn") / max_turns) if max_turns else F.floor(before / max_bytes)
-    # few turns are crowded or in long dialogues; stored, their size is known when the join is planned
-    placed = stored(counted.withColumn("part", part.cast("long"))
-                    .withColumn("last", F.max(F.when(~F.col("crowded"), F.col("part"))).over(dialogue))
-                    .where(F.col("crowded") | (F.col("last") > 0))
-                    .withColumn("left", F.row_number().over(Window.partitionBy("conversation", "part", "crowded").orderBy(F.desc("turn"))))
-                    .drop("bytes"), "placed-turns")
+    end = F.sum("bytes").over(dialogue.orderBy("turn").rowsBetween(Window.unboundedPreceding, 0))
+    part = F.floor((end - F.col("bytes")) / max_bytes)
+    shelves = F.when(F.col("bytes") > max_bytes, F.floor(end / max_bytes) - part + 1).otherwise(1)
+    # few turns are in long dialogues; stored, their size is known when the join is planned
+    placed = stored(counted.withColumn("first", part).withColumn("shelves", shelves)
+                    .withColumn("last", F.max(F.col("first") + F.col("shelves") - 1).over(dialogue)).where("last > 0")
+                    .withColumn("left", F.row_number().over(Window.partitionBy("conversation", "first").orderBy(F.desc("turn"))))
+                    .withColumn("left", F.when(F.col("shelves") == 1, F.col("left"))).drop("bytes"), "placed-turns")
     digest = F.xxhash64(*said)
     alone = F.col("conversation").isNull() | F.col("turn").isNull()
-    apart = alone | F.coalesce("crowded", F.lit(False))
     rows = rows.join(placed, ["conversation", "turn"], "left").select(
-        "conversation", *said, F.when(apart, -1).otherwise(F.coalesce("part", F.lit(0))).cast("long").alias("part"),
-        F.when(alone, digest).when(F.col("crowded"), F.pmod(digest, F.ceil(F.col("count") / crowd))).otherwise(0).alias("shelf"),
-        F.when(~apart, F.col("last")).alias("last"), F.when(~apart, F.col("left")).alias("left"))
+        "conversation", *said, F.when(alone, -1).otherwise(F.coalesce(F.col("first") + F.pmod(digest, "shelves"), F.lit(0))).cast("long").alias("part"),
+        F.when(alone, digest).otherwise(0).alias("shelf"), "last", "left")
     everyone = stored(rows.where((F.col("last") > 0) & ~F.col("system") & F.col("speaker").isNotNull()).groupBy("conversation")
                       .agg(F.collect_set("speaker").alias("everyone")).withColumn("long", F.lit(True)), "participants")
     # a turn of a long dialogue is also part of what follows: system messages to the end, the last turns in the next part

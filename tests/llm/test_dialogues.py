@@ -40,13 +40,17 @@ def test_odd_rows(spark):
     assert [trap + END] in found.values() and any(k[3].startswith(f"{BEGIN}user name=a b\n{trap}") for k in found)
 
 
-def test_long_dialogues_and_crowded_turns_lose_nothing(spark):
-    long = [(1, i, "al" if i % 2 else "bo", f"t{i}") for i in range(10)]
-    crowd = [(2, 7, "al", f"u{i}") for i in range(40)]
-    found = rendered(spark, long + crowd + [(2, 8, "bo", "end")], max_turns=4)
-    learned = [text for texts in found.values() for text in texts]
-    assert sorted(learned) == sorted(t[3] + END for t in long + crowd + [(2, 8, "bo", "end")])
-    assert {k[1] for k in found if k[0] == 1} == {0, 1, 2} and {k[1] for k in found if k[0] == 2} == {-1, 2}
+def test_crowded_turns_stay_in_their_dialogue(spark):
+    crowd = [(2, 7, "al", f"u{i:03}") for i in range(700)]
+    turns = [(2, 0, "system", "be kind"), (2, 1, "cy", "hi"), *crowd, (2, 8, "bo", "end")]
+    found = rendered(spark, turns)
+    assert {k[:3] for k in found} == {(2, 0, "al"), (2, 0, "bo"), (2, 0, "cy")}
+    assert {k[2]: texts for k, texts in found.items()} == {"al": [t[3] + END for t in crowd], "bo": ["end" + END], "cy": ["hi" + END]}
+    found = rendered(spark, turns, max_bytes=8000)
+    assert sorted(t for texts in found.values() for t in texts) == sorted(t[3] + END for t in turns[1:])
+    assert {k[1:3] for k in found} == {(p, who) for p in range(5) for who in ("al", "bo", "cy")}
+    assert max(len(k[3]) for k in found) < 16_000
+    assert all("bo\nend" in k[3] for k in found if k[1:3] == (4, "al"))
 
 
 def test_a_dialogue_of_many_turns_is_rendered_whole(spark):
