@@ -30,6 +30,7 @@ from clickpulse.sources import topic as tp
 from clickpulse.sources import topic_copy as cpy
 from clickpulse.sources import visitor_store as store
 from clickpulse.sources.payload_fields import payload_fields
+from clickpulse.streaming import carts
 from clickpulse.streaming import jobs as sj
 from clickpulse.streaming import replay as rp
 from clickpulse.workspace import materialize, new_folder
@@ -476,6 +477,14 @@ def served_view_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sj.read_served(spark.newSession(), "recent_product_hours")
 
 
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in visitors' carts for 120 minutes, served every micro-batch, to send reminders."""
+    root = new_folder(spark, "carts")
+    sink = carts.AbandonedCarts(f"{root}/table", "abandoned_carts")
+    _run_to_end(sj.update_stream(sj.event_stream(_topic_stream(spark, folder)), sink, f"{root}/checkpoint", "availableNow"))
+    return spark.newSession().table("abandoned_carts")
+
+
 def visitor_sketch_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each micro-batch's visitor sketches into a stored, hour-partitioned sketch table;
     returns its keys with estimates, last-seen times and the batch that last changed them."""

@@ -14,6 +14,7 @@ from clickpulse.sources import catalog as cat
 from clickpulse.sources import lake as lk
 from clickpulse.sources import topic_sql as ts
 from clickpulse.sources import visitor_store as store
+from clickpulse.streaming import carts
 from clickpulse.tables import ARCHIVE_AS_OF_SQL
 
 from .conftest import data_dir, duck_for, rows_of, sql_rows
@@ -58,6 +59,7 @@ CASES = {
     "lake_replayed_batches": (jobs.lake_replayed_batches, lk.LAKE_REPLAYED_BATCHES_SQL),
     "underexposed_products": (jobs.underexposed_products, sql_views.UNDEREXPOSED_PRODUCTS_SQL),
     "purchase_funnel": (jobs.purchase_funnel, shoppers.PURCHASE_FUNNEL_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, carts.ABANDONED_CARTS_SQL),
     "purchase_attribution": (jobs.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),
     "visitor_sessions": (jobs.visitor_sessions, sessions.VISITOR_SESSIONS_SQL),
     "related_products": (jobs.related_products, sessions.RELATED_PRODUCTS_SQL),
