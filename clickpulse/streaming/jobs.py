@@ -7,7 +7,7 @@
 - ``ServedTable``: publishes a query's result every micro-batch as a new immutable version
   folder and points a global temporary view at it, so other sessions read a complete
   version, never a half-written one.
-- ``idle_expiry_stream``: running counts whose keys expire after a stretch of processing time
+- ``idle_expiry_counts``: running counts whose keys expire after a stretch of processing time
   without input (``applyInPandasWithState``).
 - ``SketchTable``: a stored table of sketches that each micro-batch merges into, keyed by
   version so a retried batch rewrites its own version instead of merging twice.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -483,57 +483,58 @@ class SlidingLatest:
 
 # ---------------------------------------------------------------- idle expiry
 
-IDLE_STATE_SCHEMA = "purchase_count LONG, add_to_cart_count LONG, page_view_count LONG, last_slot LONG"
+IDLE_STATE_SCHEMA = "purchase_count LONG, add_to_cart_count LONG, page_view_count LONG, updated_at LONG"
 IDLE_OUTPUT_SCHEMA = ("product STRING, timestamp_hour LONG, purchase_count LONG, "
-                      "add_to_cart_count LONG, page_view_count LONG, last_slot LONG, expired BOOLEAN")
+                      "add_to_cart_count LONG, page_view_count LONG, updated_at LONG, expired BOOLEAN")
+ACTIONS = ("purchase", "add_to_cart", "page_view")
 
 
 def _idle_counts_fn(timeout_ms: int):
     """State function: add a batch's counts, restarting from zero after an idle gap."""
 
+    def row(key, counts: list[int], updated_at: int, expired: bool) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *counts, updated_at, expired)], columns=[*PRODUCT_HOUR, *COUNT_COLUMNS, "updated_at", "expired"])
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        product, hour = key
         if state.hasTimedOut:
-            last = state.get[3]
+            updated_at = state.get[3]
             state.remove()
-            yield pd.DataFrame([{"product": product, "timestamp_hour": hour, "purchase_count": 0,
-                                 "add_to_cart_count": 0, "page_view_count": 0,
-                                 "last_slot": last, "expired": True}])
+            yield row(key, [0, 0, 0], updated_at, True)
             return
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True)
-        first_slot = int(rows["slot"].min())
-        counts = [0, 0, 0]
+        counts, first, last = [0, 0, 0], None, None
+        for rows in batches:  # a busy key's rows come in pieces and are never held together
+            actions = rows["action"].value_counts()
+            counts = [n + int(actions.get(a, 0)) for n, a in zip(counts, ACTIONS)]
+            low, high = int(rows["clock_ms"].min()), int(rows["clock_ms"].max())
+            first, last = (low, high) if first is None else (min(first, low), max(last, high))
         if state.exists:
-            p, a, v, last = state.get
-            if (first_slot - last) * SLOT_MS <= timeout_ms:
-                counts = [p, a, v]
-        counts[0] += int((rows["action"] == "purchase").sum())
-        counts[1] += int((rows["action"] == "add_to_cart").sum())
-        counts[2] += int((rows["action"] == "page_view").sum())
-        last_slot = int(rows["slot"].max())
-        state.update((counts[0], counts[1], counts[2], last_slot))
-        state.setTimeoutTimestamp(last_slot * SLOT_MS + timeout_ms + 1)
-        yield pd.DataFrame([{"product": product, "timestamp_hour": hour, "purchase_count": counts[0],
-                             "add_to_cart_count": counts[1], "page_view_count": counts[2],
-                             "last_slot": last_slot, "expired": False}])
+            *before, updated_at = state.get
+            if first - updated_at <= timeout_ms:
+                counts = [a + b for a, b in zip(before, counts)]
+            last = max(last, updated_at)
+        state.update((*counts, last))
+        state.setTimeoutTimestamp(last + timeout_ms + 1)
+        yield row(key, counts, last, False)
 
     return update
 
 
-def idle_expiry_counts(events: DataFrame, timeout_ms: int = IDLE_TIMEOUT_MS,
-                       clock_delay: str = "0 seconds") -> DataFrame:
+def idle_expiry_counts(events: DataFrame, timeout_ms: int = IDLE_TIMEOUT_MS, clock: Column | None = None) -> DataFrame:
     """Running counts per key whose state is dropped after ``timeout_ms`` without input.
 
-    Idle time is measured on the message (arrival) clock, which the watermark on
-    ``batch_time`` turns into an event-time timeout: once the stream's clock passes a key's
-    last update plus the timeout, Spark calls the function with ``hasTimedOut`` and the state
-    is removed; an expired row (``expired = true``) tells the serving side to drop the key. A
-    key that gets new input after the gap starts again from zero.
+    Idle time is processing time: all rows of a micro-batch carry its start, however old their
+    messages are, so a partition that lags behind loses nothing. Spark takes that clock for the
+    watermark, and once it has passed a key's last update by the timeout, the state is removed and
+    a row with ``expired = true`` tells the serving side to drop the key. The clock stands still while
+    no messages come at all. A key that gets new input after the gap starts again from zero.
+
+    ``clock`` replays a stream by another time, such as the arrival time of its messages. Rows
+    behind the latest time of an earlier micro-batch are then lost.
     """
-    clocked = (events.withColumn("batch_time", F.timestamp_millis(F.col("slot") * SLOT_MS))
-               .withWatermark("batch_time", clock_delay)
-               .select(*PRODUCT_HOUR, "action", "slot", "batch_time"))
+    # One millisecond of delay, because Spark drops rows that are as old as the watermark.
+    clocked = (events.withColumn("batch_time", F.current_timestamp() if clock is None else clock)
+               .withWatermark("batch_time", "1 millisecond")
+               .select(*PRODUCT_HOUR, "action", "batch_time", F.unix_millis("batch_time").alias("clock_ms")))
     return clocked.groupBy(*PRODUCT_HOUR).applyInPandasWithState(
         _idle_counts_fn(timeout_ms), IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)

@@ -16,6 +16,11 @@ from .fixtures import H0, edge_batches, edge_messages, event_payload, message_ro
 H = 3_600_000
 
 
+def arrival():
+    """Replays idle time by the arrival of messages instead of the time they are processed."""
+    return F.timestamp_millis(F.col("slot") * sj.SLOT_MS)
+
+
 def _source(spark, folder):
     return tp.read_topic_files_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
 
@@ -108,7 +113,7 @@ def test_idle_expiry_stream_matches_replay(spark, scratch):
     write_batch_files(src, batches)
     events = sj.event_stream(_source(spark, src))
     sink = sj.LatestPerKey(f"{scratch}/served", "idle_counts", ["product", "timestamp_hour"])
-    q = sj.update_stream(sj.idle_expiry_counts(events), sink, f"{scratch}/ck", "availableNow")
+    q = sj.update_stream(sj.idle_expiry_counts(events, clock=arrival()), sink, f"{scratch}/ck", "availableNow")
     assert q.awaitTermination(300)
     live = sj.read_served(spark, "idle_counts").select(
         "product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
@@ -261,7 +266,7 @@ def test_idle_expiry_sink_survives_restart(spark, scratch):
     def run():
         events = sj.event_stream(_source(spark, src))
         sink = sj.LatestPerKey(f"{scratch}/served", "restart_idle_counts", ["product", "timestamp_hour"])
-        q = sj.update_stream(sj.idle_expiry_counts(events), sink, f"{scratch}/ck", "availableNow")
+        q = sj.update_stream(sj.idle_expiry_counts(events, clock=arrival()), sink, f"{scratch}/ck", "availableNow")
         assert q.awaitTermination(300)
 
     write_batch_files(src, batches[:2])
@@ -273,6 +278,28 @@ def test_idle_expiry_sink_survives_restart(spark, scratch):
     assert rows_of(live) == [("A", H0, 1, 0, 1), ("B", H0, 0, 0, 1), ("C", H0, 1, 0, 1)]
 
 
+def test_idle_expiry_loses_no_row_of_a_lagging_partition(spark, scratch):
+    src = f"{scratch}/topic"
+    view = lambda batch, partition, offset, product: message_row(batch, partition, offset, event_payload(H0, "page_view", "v", product))
+    hour = 900  # micro-batches
+    times = iter([None, 3_000_000_000_000, 3_000_000_000_000 + sj.IDLE_TIMEOUT_MS - 1000, 3_000_000_000_000 + 2 * sj.IDLE_TIMEOUT_MS - 1500])
+
+    def run(rows):
+        write_batch_files(src, [rows])
+        at = next(times)
+        sink = sj.LatestPerKey(f"{scratch}/served", "lagging_idle_counts", ["product", "timestamp_hour"])
+        counts = sj.idle_expiry_counts(sj.event_stream(_source(spark, src)), clock=at and F.timestamp_millis(F.lit(at)))
+        q = sj.update_stream(counts, sink, f"{scratch}/ck", "availableNow")
+        assert q.awaitTermination(120)
+        return {r["product"]: r.page_view_count for r in sj.read_served(spark, "lagging_idle_counts").collect()}
+
+    assert run([view(9 * hour, 0, 0, "A"), view(9 * hour, 0, 1, "B")]) == {"A": 1, "B": 1}
+    # Partition 1 is nine hours behind. By then both keys have been idle for long.
+    assert run([view(0, 1, 0, "A"), view(1, 1, 1, "C")]) == {"A": 1, "C": 1}
+    assert run([view(2, 1, 2, "A")]) == {"A": 2, "C": 1}
+    assert run([view(3, 1, 3, "A")]) == {"A": 3}
+
+
 def test_rocksdb_state_store_gives_the_same_counts(spark, scratch):
     from clickpulse import settings
     src = f"{scratch}/topic"
