@@ -447,38 +447,47 @@ def console_stream(rows: DataFrame, output_mode: str = "update", trigger: str |
     return _start(writer, trigger)
 
 
+PANES = "batch bigint, newest bigint"
+
+
 class SlidingLatest:
     """``foreachBatch`` sink publishing the keys updated in the last ``window_ms`` of stream time.
 
-    Input rows are a running aggregation's updated keys (update mode) with their ``last_slot``.
-    Each batch merges them over the newest stored version below it (newest row per key wins)
-    and publishes, under the global view ``name``, the keys whose last update lies in the window
-    that ends with this batch. Keys that fell out of the window stay stored, so they reappear
-    when updated again; each batch writes its own version folder, so a retried or restarted
-    batch rewrites its own version from the same previous one.
+    Input rows are a running aggregation's updated keys (update mode) with their ``last_slot``. Each
+    batch writes only them, as a pane of its own, and a short list of the panes that still reach into
+    the window that ends with the newest update. The global view ``name`` shows the latest row of
+    each key in these panes. A key that fell out of the window comes back with its full counts when
+    it is updated again, since the aggregation's state keeps them. A retried or restarted batch writes
+    its own pane and list again, from the list before it.
     """
 
     def __init__(self, root: str, name: str, window_ms: int = 28_000):
         self.root, self.name, self.window_ms = root, name, window_ms
+        self._made: set[int] = set()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{self.root}/{self.name}"
-        path = f"{folder}/version={batch_id}"
-        previous_path = latest_version(spark, folder, batch_id)
-        keys = list(PRODUCT_HOUR)
-        if previous_path is not None:
-            previous = spark.read.parquet(previous_path)
-            cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
-            merged = previous.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        newest = stored.select(F.max("last_slot")).first()[0]
-        span = self.window_ms // SLOT_MS - 1
-        visible = stored if newest is None else stored.where(F.col("last_slot") >= F.lit(newest - span))
-        visible.createOrReplaceGlobalTempView(self.name)
+        pane = lambda n: f"{folder}/panes/batch={n}"
+        batch.write.mode("overwrite").parquet(pane(batch_id))
+        self._made.add(batch_id)
+        updated = spark.read.schema(batch.schema).parquet(pane(batch_id)).select(F.max("last_slot")).first()[0]
+        before = latest_version(spark, f"{folder}/window", batch_id)
+        shown = {r.batch: r.newest for r in spark.read.schema(PANES).parquet(before).collect()} if before else {}
+        panes = shown if updated is None else shown | {batch_id: updated}
+        begin = max(panes.values(), default=0) - (self.window_ms // SLOT_MS - 1)
+        panes = {n: newest for n, newest in panes.items() if newest >= begin}
+        (spark.createDataFrame(list(panes.items()), PANES).coalesce(1)
+         .write.mode("overwrite").parquet(f"{folder}/window/version={batch_id}"))
+        values = [c for c in batch.columns if c not in PRODUCT_HOUR]
+        stored = (spark.read.option("basePath", f"{folder}/panes").parquet(*map(pane, panes or [batch_id]))
+                  .groupBy(*PRODUCT_HOUR).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+                  .select(*PRODUCT_HOUR, "latest.*"))
+        stored.where(F.col("last_slot") >= begin).createOrReplaceGlobalTempView(self.name)
+        # The view before this one may still be read; panes that neither shows are not.
+        for gone in [n for n in self._made if n < batch_id and n not in panes and n not in shown]:
+            remove_own_folder(spark, pane(gone))
+            self._made.discard(gone)
 
 
 # ---------------------------------------------------------------- idle expiry

@@ -203,6 +203,23 @@ def test_hourly_served_table_updates_only_touched_hours(spark, scratch):
     assert len(os.listdir(f"{scratch}/tables/hourly_counts/hours/batch=0")) >= 2
 
 
+def test_sliding_window_stores_only_what_each_batch_updates(spark, scratch):
+    schema = "product string, timestamp_hour bigint, page_view_count bigint, last_slot bigint"
+    batches = [[("A", H0, 1, 10), (None, H0, 1, 10)], [("B", H0, 1, 12)], [], [("B", H0, 2, 16)], [("C", H0, 1, 3)], [("A", H0, 2, 17)], [("C", H0, 2, 40)], [("D", H0, 1, 41)]]
+    shown = []
+    for n, rows in enumerate(batches):
+        if n in (0, 3):  # a restart
+            sink = sj.SlidingLatest(f"{scratch}/served", "pane_counts")
+        for _ in range(1 + n % 2):  # a retried batch
+            sink(spark.createDataFrame(rows, schema), n)
+        shown.append({(r["product"], r.page_view_count) for r in sj.read_served(spark, "pane_counts").collect()})
+        assert spark.read.parquet(f"{scratch}/served/pane_counts/panes/batch={n}").count() == len(rows)
+    first = {("A", 1), (None, 1)}
+    assert shown == [first, first | {("B", 1)}, first | {("B", 1)}, first | {("B", 2)}, first | {("B", 2)}, {("A", 2), ("B", 2)}, {("C", 2)}, {("C", 2), ("D", 1)}]
+    kept = {int(f.split("=")[1]) for f in os.listdir(f"{scratch}/served/pane_counts/panes")}
+    assert {6, 7} <= kept and not kept & {3, 4, 5}  # folders of the first run are not this one's to remove
+
+
 def test_sketch_table_idle_expiry_matches_replay(spark, scratch):
     src = f"{scratch}/topic"
     plan = [(0, [("v1", "A"), ("v2", "A"), ("v3", "B")]), (1, [("v4", "A")]),
