@@ -94,6 +94,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     disclosing = stored(private_terms.disclosing_terms(docs), "disclosing-terms")
     found = private_terms.with_private_spans(docs, disclosing)
     base = F.filter("spans", lambda s: s["kind"] < len(private_terms.PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(private_terms.PATTERNS)]
+    counts = [private_terms.spans_of_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in private_terms.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(private_terms.span_list(base).cast("binary"), 256).alias("base_sha256"),
                         private_terms.span_list(F.col("spans")).alias("spans"))

@@ -165,6 +165,12 @@ def without_values(text: Column, found: Column) -> Column:
     return F.when(found.isNull(), text).otherwise(replaced(text, TERM, lambda m: F.when(F.array_contains(found, F.lower(m)), name(m)).otherwise(m)))
 
 
+def spans_of_kind(spans: Column, kind: str) -> Column:
+    """How many spans are of this kind of personal value."""
+    number = list(PATTERNS).index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, [*PATTERNS, "term"]))

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from clickpulse.llm.jobs import personal_data
 from clickpulse.llm.private_terms import base_spans, disclosing_terms, running_sums, with_private_spans
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -37,6 +38,14 @@ def test_base_spans_equal_plain_search(spark):
     assert found == {i: spans_of(t) for i, t in enumerate(texts)}
 
 
+def test_each_kind_is_counted_by_itself(spark, scratch):
+    # made-up values, none of which is anyone's data
+    texts = ["1.2.3.4 and 5.6.7.8", "4111 1111 1111 1111", "x@y.zz, +43 660 1234567, a@b.cc, 9.9.9.9", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = personal_data(spark, scratch).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(r) for r in rows] == [(0, 2, 0, 0), (0, 0, 1, 0), (2, 1, 0, 1), (0, 0, 0, 0)]
+
+
 def test_running_sums(spark):
     lists = [[], [5], list(range(1700)), [1] * 1000]
     got = [r[0] for r in spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, x array<int>").orderBy("i").select(running_sums(F.col("x"))).collect()]
