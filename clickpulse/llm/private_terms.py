@@ -113,19 +113,40 @@ def disclosing_terms(docs: DataFrame, text: str = "text", threshold: float = DIS
     mentions = docs.select(F.explode(base_spans(F.col(text), context=True)).alias("m")).groupBy(
         "m.value", F.array_sort(F.array_distinct("m.beside")).alias("beside")).agg(F.count("*").alias("n"))
     mentions = stored(mentions, "mentions")
-    values = mentions.groupBy("value").agg(F.sum("n").alias("n_value"), F.count("*").alias("places"), F.min("beside").alias("first")).where("places > 1")
-    shared = F.size(F.array_intersect("beside", "first")) / F.size(F.array_union("beside", "first"))
-    pairs = (mentions.join(values, "value").withColumn("elsewhere", shared < 0.5)
-             .select("value", "n_value", "n", "first", "elsewhere", F.explode("beside").alias("term"))
-             .groupBy("value", "term").agg(F.first("n_value").alias("n_value"), F.sum("n").alias("n_both"),
-                                           F.max(F.array_contains("first", F.col("term")) & ~F.col("elsewhere")).alias("in_first"),
-                                           F.max("elsewhere").alias("in_other"))
-             .where("in_first AND in_other"))
-    pairs = stored(pairs, "value-terms")
+    values = mentions.groupBy("value").agg(F.sum("n").alias("n_value"), F.count("*").alias("places")).where("places > 1").drop("places")
+    pairs = (mentions.select("value", "n", F.explode("beside").alias("term"))
+             .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("places"))
+             .where("places > 1").drop("places").join(values, "value"))
     counts = stored(word_counts(docs, text), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
     share = 1 - F.log2(F.greatest(F.col("n") / F.col("n_both"), F.lit(1.0))) / F.log2(F.lit(float(total)) / F.col("n_value"))
-    return pairs.join(counts, "term").groupBy("term").agg(F.max(share).alias("disclosed")).where(F.col("disclosed") >= threshold)
+    likely = stored(pairs.join(counts, "term").select("value", "term", share.alias("disclosed")).where(F.col("disclosed") >= threshold), "value-terms")
+    return likely.join(in_unlike_places(likely, mentions), ["value", "term"]).groupBy("term").agg(F.max("disclosed").alias("disclosed"))
+
+
+def likeness(a: str, b: str) -> Column:
+    """The share of two places' terms that both have."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def in_unlike_places(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The (value, term) pairs for which two places with the term share less than half of their terms.
+
+    Each place is compared with one of its pair, which settles most pairs. One minus the likeness is
+    a distance, so of two unlike places at least one is less than 75 % like that first one. Only
+    such places of the pairs still open are compared with all others.
+    """
+    key = ["value", "term"]
+    places = mentions.select("value", "beside", F.explode("beside").alias("term")).join(pairs, key, "left_semi")
+    firsts = places.groupBy(*key).agg(F.min("beside").alias("first"))
+    compared = stored(places.join(firsts, key).select(*key, "beside", likeness("beside", "first").alias("like_first")), "places")
+    least = compared.groupBy(*key).agg(F.min("like_first").alias("least"))
+    # a little more than 75 %, for rounding
+    still_open = least.where("least >= 0.5 AND least < 0.7501").select(*key)
+    rest = compared.join(still_open, key)
+    others = rest.select(*key, F.col("beside").alias("other"))
+    unlike = rest.where("like_first < 0.7501").join(others, key).where(likeness("beside", "other") < 0.5)
+    return least.where("least < 0.5").select(*key).unionByName(unlike.select(*key).distinct())
 
 
 def with_private_spans(docs: DataFrame, disclosing: DataFrame, text: str = "text", spans: str = "spans", cleaned: str = "cleaned_text") -> DataFrame:

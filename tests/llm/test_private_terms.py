@@ -69,3 +69,17 @@ def test_a_name_that_stands_beside_one_address_is_marked_everywhere(spark, odd_d
     odd = {r.doc_id: r for r in with_private_spans(odd_docs, disclosing).collect()}
     assert len(odd) == odd_docs.count() and odd[0].cleaned_text is None and odd[0].spans == []
     assert disclosing_terms(odd_docs.where("false")).collect() == []
+
+
+def test_two_unlike_places_are_found_among_many(spark):
+    # made-up names and addresses; the place that sorts first has none of the names
+    filler = [f"w{i} x{i} y{i}" for i in range(300)]
+    places = ["aa ab ac one@mail.example.com ad ae af", "Quorbel ba bb one@mail.example.com bc bd be", "Quorbel ca cb one@mail.example.com cc cd ce"]
+    # two of these share 6 of 14 terms, but each shares 6 of 10 with the third
+    common = "a1 a2 a3 a4 a5 Vintrex"
+    places += [f"{common} two@mail.example.com", f"{common} b1 b2 b3 b4 two@mail.example.com", f"{common} c1 c2 c3 c4 two@mail.example.com"]
+    docs = spark.createDataFrame(list(enumerate(filler + places)), "doc_id bigint, text string")
+    assert {"quorbel", "vintrex"} <= {r.term for r in disclosing_terms(docs).collect()}
+    # without the last place, all places of the second address are more alike
+    fewer = docs.where(~F.contains("text", F.lit("c1 c2")))
+    assert "vintrex" not in {r.term for r in disclosing_terms(fewer).collect()}
