@@ -49,7 +49,16 @@ def dedup_replays(lake: DataFrame) -> DataFrame:
     column all stay. The shuffle is keyed by the whole row, so a hot product or hour spreads
     over many tasks.
     """
-    return lake.select(*LAKE_COLUMNS).dropDuplicates(LAKE_COLUMNS)
+    return by_whole_row(lake).dropDuplicates(LAKE_COLUMNS)
+
+
+def by_whole_row(lake: DataFrame) -> DataFrame:
+    """The lake's rows dealt so that equal ones meet in a task.
+
+    Nearly all rows differ, so a task that groups what it reads from a file before the shuffle
+    would only gather the whole file in memory.
+    """
+    return lake.select(*LAKE_COLUMNS).repartition(*LAKE_COLUMNS)
 
 
 def replayed_batches(lake: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
+
+from clickpulse import jobs
 from clickpulse.plans import batch_job as bj
 from clickpulse.schemas import BATCH_OUTPUT
 
+from .conftest import data_dir
 from .fixtures import H0, lake_frame
 
 H = 3_600_000
@@ -44,3 +48,10 @@ def test_upsert_replaces_only_produced_hours(spark, scratch):
     got = sorted((r.run_id, r.product, r.timestamp_hour, r.purchase_count)
                  for r in spark.read.schema(BATCH_OUTPUT).parquet(out).collect())
     assert got == [(1, "A", H0 + H, 5), (1, "A", H0 + H, 5), (2, "A", H0, 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.lake_dedup_replays])
+def test_rows_are_dealt_to_tasks_before_copies_are_sought(spark, job):
+    """A task that seeks copies in what it reads from a file would keep nearly the whole file in memory."""
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate")
