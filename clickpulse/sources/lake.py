@@ -68,7 +68,7 @@ def replayed_batches(lake: DataFrame) -> DataFrame:
     ``extra_rows``, the copies a de-duplication would drop. Identical rows are first counted
     per whole row (a shuffle keyed by the row, spread evenly), then per range.
     """
-    per_row = lake.select(*LAKE_COLUMNS).groupBy(*LAKE_COLUMNS).agg(F.count("*").alias("copies"))
+    per_row = by_whole_row(lake).groupBy(*LAKE_COLUMNS).agg(F.count("*").alias("copies"))
     per_batch = per_row.groupBy("topic", "kafkaPartition", "fromOffset", "untilOffset").agg(
         F.sum("copies").cast("long").alias("rows"), F.count("*").alias("distinct_rows"))
     return (per_batch.withColumn("extra_rows", F.col("rows") - F.col("distinct_rows"))
