@@ -50,7 +50,7 @@ def test_upsert_replaces_only_produced_hours(spark, scratch):
     assert got == [(1, "A", H0 + H, 5), (1, "A", H0 + H, 5), (2, "A", H0, 1)]
 
 
-@pytest.mark.parametrize("job", [jobs.lake_dedup_replays, jobs.lake_replayed_batches])
+@pytest.mark.parametrize("job", [jobs.lake_dedup_replays, jobs.lake_replayed_batches, jobs.activity_by_product_deduped])
 def test_rows_are_dealt_to_tasks_before_copies_are_sought(spark, job):
     """A task that seeks copies in what it reads from a file would keep nearly the whole file in memory."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
