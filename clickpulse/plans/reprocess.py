@@ -61,7 +61,11 @@ def reprocess_lake(spark: SparkSession, messages: DataFrame, lake_path: str, lak
     first = F.col("offset") - F.pmod("offset", F.lit(RANGE_OFFSETS))
     events = with_hour(one_per_offset(good_events(due).drop("timestamp", "timestampType"))).withColumns({
         "kafkaPartition": F.col("partition"), "fromOffset": F.greatest(first, "start"), "untilOffset": F.least(first + RANGE_OFFSETS, "end")})
-    write_lake(events, f"{root}/rows", mode="errorifexists")
+    events = events.persist()  # counted by folder before they are written
+    try:
+        write_lake(events, f"{root}/rows", mode="errorifexists")
+    finally:
+        events.unpersist()
 
     columns = ", ".join(f"CAST(`{c}` AS {LAKE[c].dataType.simpleString()}) AS `{c}`" for c in LAKE_COLUMNS)
     name = topic.replace("\\", "\\\\").replace("'", "\\'")

@@ -26,16 +26,25 @@ def lake_rows(events: DataFrame) -> DataFrame:
     return events.select(*[F.col(c).cast(LAKE[c].dataType).alias(c) for c in LAKE_COLUMNS])
 
 
+#: Rows of one partition folder that go into one file.
+FILE_ROWS = 1_000_000
+
+
 def write_lake(rows: DataFrame, path: str, mode: str = "append",
                max_records_per_file: int | None = None) -> None:
     """Write lake rows nested by topic, kafkaPartition and timestamp_hour, in that order.
 
-    Rows are clustered by the folder columns with Spark's ``REBALANCE`` hint: each folder's
-    rows meet in one task (one file per folder), while adaptive execution splits a folder that
-    outgrows the advisory partition size over several tasks and merges small ones, so a hot
-    hour never lands in a single task.
+    A folder's rows meet in one task and make one file, however large the lake is; opening files
+    would otherwise take longer than writing rows. A folder of more than ``FILE_ROWS`` rows is dealt
+    over several tasks, so a hot hour never lands in a single one. ``rows`` are read twice, first
+    only to count them by folder.
     """
-    clustered = lake_rows(rows).hint("rebalance", *LAKE_PARTITION_COLUMNS)
+    rows = lake_rows(rows)
+    # one row for each folder
+    folders = rows.groupBy(*LAKE_PARTITION_COLUMNS).agg(F.ceil(F.count("*") / FILE_ROWS).alias("files"))
+    share = F.pmod(F.xxhash64(*LAKE_COLUMNS), F.coalesce("files", F.lit(1)))
+    clustered = (rows.join(F.broadcast(folders), LAKE_PARTITION_COLUMNS, "left").withColumn("share", share)
+                 .repartition(*LAKE_PARTITION_COLUMNS, "share").select(*LAKE_COLUMNS))
     writer = clustered.write.mode(mode).partitionBy(*LAKE_PARTITION_COLUMNS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

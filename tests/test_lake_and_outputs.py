@@ -8,8 +8,9 @@ import pytest
 from clickpulse import jobs
 from clickpulse.plans import batch_job as bj
 from clickpulse.schemas import BATCH_OUTPUT
+from clickpulse.sources import lake as lk
 
-from .conftest import data_dir
+from .conftest import data_dir, rows_of
 from .fixtures import H0, lake_frame
 
 H = 3_600_000
@@ -55,3 +56,25 @@ def test_rows_are_dealt_to_tasks_before_copies_are_sought(spark, job):
     """A task that seeks copies in what it reads from a file would keep nearly the whole file in memory."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate")
+
+
+def lake_of(spark, hours, rows):
+    return lake_frame(spark, [{"topic": "t", "kafkaPartition": 0, "timestamp_hour": i % hours * H, "visitor": f"v{i}", "product": f"p{i % 7}", "fromOffset": i} for i in range(rows)])
+
+
+def test_a_lake_folder_is_one_file_unless_it_is_large(spark, scratch, monkeypatch):
+    size, merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = lake_of(spark, 20, 4000).repartition(8)
+    spark.conf.set(size, "1k")
+    spark.conf.set(merged, "false")
+    try:
+        lk.write_lake(rows, f"{scratch}/whole")
+        monkeypatch.setattr(lk, "FILE_ROWS", 50)
+        lk.write_lake(rows, f"{scratch}/dealt")
+    finally:
+        spark.conf.unset(size)
+        spark.conf.unset(merged)
+    files = lambda name: [r.files for r in lk.files_per_partition_folder(spark, f"{scratch}/{name}").collect()]
+    assert files("whole") == [1] * 20
+    assert len(files("dealt")) == 20 and all(1 < n <= 4 for n in files("dealt"))
+    assert rows_of(lk.read_lake(spark, f"{scratch}/dealt")) == rows_of(lk.read_lake(spark, f"{scratch}/whole")) == rows_of(lk.lake_rows(rows))
