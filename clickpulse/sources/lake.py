@@ -67,7 +67,23 @@ def by_whole_row(lake: DataFrame) -> DataFrame:
     Nearly all rows differ, so a task that groups what it reads from a file before the shuffle
     would only gather the whole file in memory.
     """
-    return lake.select(*LAKE_COLUMNS).repartition(*LAKE_COLUMNS)
+    return deal(lake.select(*LAKE_COLUMNS), tasks_for(lake), *LAKE_COLUMNS)
+
+
+#: Rows that one task groups or sorts, and so holds in memory.
+TASK_ROWS = 250_000
+
+
+def tasks_for(rows: DataFrame, task_rows: int | None = None) -> int:
+    """How many tasks share the rows. Counting a stored table reads only the footers of its files."""
+    return -(-rows.count() // (task_rows or TASK_ROWS))
+
+
+def deal(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """Rows equal in ``columns`` meet in one task, of ``tasks`` if that is more than run at once."""
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *columns)
+    return rows.repartition(*columns)
 
 
 def replayed_batches(lake: DataFrame) -> DataFrame:

@@ -78,3 +78,10 @@ def test_a_lake_folder_is_one_file_unless_it_is_large(spark, scratch, monkeypatc
     assert files("whole") == [1] * 20
     assert len(files("dealt")) == 20 and all(1 < n <= 4 for n in files("dealt"))
     assert rows_of(lk.read_lake(spark, f"{scratch}/dealt")) == rows_of(lk.read_lake(spark, f"{scratch}/whole")) == rows_of(lk.lake_rows(rows))
+
+
+def test_a_larger_lake_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    rows = lake_of(spark, 20, 4000)
+    monkeypatch.setattr(lk, "TASK_ROWS", 100)
+    once = lk.dedup_replays(rows.unionAll(rows))
+    assert once.rdd.getNumPartitions() == 80 and once.count() == 4000
