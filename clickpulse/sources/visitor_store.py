@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.offsets import unread_messages
 from clickpulse.schemas import EVENT_FIELDS, LAKE
-from clickpulse.sources.lake import dedup_replays
+from clickpulse.sources.lake import FILE_ROWS, dedup_replays, tasks_for
 from clickpulse.sources.topic import DEFAULT_TOPIC, good_events
 from clickpulse.sources.topic_sql import GOOD_MESSAGES
 
@@ -34,10 +34,14 @@ SELECT source, adjustedTimestamp, referrer, action, prevPage, visitor, page, pro
 def write_visitor_store(lake: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES, visitors_per_file: int = VISITORS_PER_FILE) -> None:
     """Append the lake's rows to the store in ``path``, copies of a row once. Rows without a visitor are left out.
 
-    Ranges also split by time, so a visitor with very many events fills several files.
+    Ranges also split by time, so a visitor with very many events fills several files. A file has
+    about ``FILE_ROWS`` rows at most, which one task sorts.
     """
-    (dedup_replays(lake).where("visitor IS NOT NULL").repartitionByRange("visitor", "adjustedTimestamp")
-     .sortWithinPartitions("visitor", "adjustedTimestamp").write.mode("append")
+    files, order = tasks_for(lake, FILE_ROWS), ("visitor", "adjustedTimestamp")
+    rows = dedup_replays(lake).where("visitor IS NOT NULL")
+    many = files > lake.sparkSession.sparkContext.defaultParallelism
+    ((rows.repartitionByRange(files, *order) if many else rows.repartitionByRange(*order))
+     .sortWithinPartitions(*order).write.mode("append")
      .option("parquet.block.size", row_group_bytes)
      .option("parquet.bloom.filter.enabled#visitor", "true")
      .option("parquet.bloom.filter.expected.ndv#visitor", visitors_per_file)

@@ -9,6 +9,7 @@ from clickpulse import jobs
 from clickpulse.plans import batch_job as bj
 from clickpulse.schemas import BATCH_OUTPUT
 from clickpulse.sources import lake as lk
+from clickpulse.sources import visitor_store
 
 from .conftest import data_dir, rows_of
 from .fixtures import H0, lake_frame
@@ -85,3 +86,11 @@ def test_a_larger_lake_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(lk, "TASK_ROWS", 100)
     once = lk.dedup_replays(rows.unionAll(rows))
     assert once.rdd.getNumPartitions() == 80 and once.count() == 4000
+
+
+def test_a_larger_visitor_store_has_more_files(spark, scratch, monkeypatch):
+    rows = lake_of(spark, 20, 4000)
+    monkeypatch.setattr(visitor_store, "FILE_ROWS", 200)
+    visitor_store.write_visitor_store(rows, f"{scratch}/store")
+    assert len(spark.read.parquet(f"{scratch}/store").inputFiles()) > 8
+    assert spark.read.parquet(f"{scratch}/store").count() == 4000
