@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.sources.lake import dedup_replays
+from clickpulse.schemas import LAKE_COLUMNS
+from clickpulse.sources.lake import deal, tasks_for
 
 #: A visitor who does nothing for longer than this begins a new session.
 SESSION_GAP_MS = 2 * 60 * 60 * 1000
@@ -38,26 +39,31 @@ def visitor_sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
     """Each visitor's sessions: when they began and ended, what was seen and bought, and where from.
 
     Events at most ``gap_ms`` apart belong together. Time is first cut into steps of that length.
-    Events in one step are always in one session, so they are summed up before a visitor's steps are
-    put in order, and even a robot with a third of all clicks is a short list by then. Copies of a row
+    Events in one step are always in one session, so they are summed up by product before a visitor's
+    are put in order, and even a robot with a third of all clicks is a short list by then. Copies of a row
     count once and rows without a visitor are left out; events without a time are one session.
+
+    Rows move twice: to the task of their visitor and step, then, summed up, to that of their visitor.
     """
-    time = F.col("adjustedTimestamp")
+    time, tasks = F.col("adjustedTimestamp"), tasks_for(activity)
     referrer = F.struct(time.alias("time"), F.isnull("referrer").alias("unknown"), F.col("referrer"))
     # a time of -1 has the step before that of 0
-    steps = (dedup_replays(activity).where("visitor IS NOT NULL")
-             .groupBy("visitor", (time - F.pmod(time, F.lit(gap_ms + 1))).alias("step"), "product")
+    rows = (activity.select(*LAKE_COLUMNS).where("visitor IS NOT NULL")
+            .withColumn("step", time - F.pmod(time, F.lit(gap_ms + 1))))
+    steps = (deal(rows, tasks, "visitor", "step").dropDuplicates([*LAKE_COLUMNS, "step"])
+             .groupBy("visitor", "step", "product")
              .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events"),
-                  F.count_if(F.col("action") == "purchase").alias("purchases"), F.min(referrer).alias("entry")))
-    ordered = Window.partitionBy("visitor").orderBy("step")
-    opens = F.coalesce(F.col("first") - F.lag("last").over(ordered) > gap_ms, F.lit(True))
-    numbered = (steps.groupBy("visitor", "step").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-                .withColumn("opens", opens).select("visitor", "step", F.count_if("opens").over(ordered).alias("session")))
-    same = (F.col("s.visitor") == F.col("n.visitor")) & F.col("s.step").eqNullSafe(F.col("n.step"))
-    parts = steps.alias("s").join(numbered.alias("n"), same).select("s.*", "n.session")
+                  F.count_if(F.col("action") == "purchase").alias("purchases"), F.min(referrer)["referrer"].alias("referrer"))
+             .drop("step"))
+    ordered = Window.partitionBy("visitor").orderBy("first")
+    before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") - before > gap_ms, F.col("first").isNotNull())
+    parts = (deal(steps, tasks, "visitor").withColumn("opens", opens)
+             .withColumn("session", F.count_if("opens").over(ordered)))
+    entry = F.struct("first", F.isnull("referrer").alias("unknown"), "referrer")
     products = parts.groupBy("visitor", "session", "product").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
-        F.sum("purchases").alias("purchases"), F.min("entry").alias("entry"))
+        F.sum("purchases").alias("purchases"), F.min(entry).alias("entry"))
     return products.groupBy("visitor", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("event_count"),
         F.count("product").alias("product_count"), F.sum("purchases").alias("purchase_count"),

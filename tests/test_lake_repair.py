@@ -54,6 +54,12 @@ def test_sessions_cross_steps_and_null_values(spark):
     assert {r[6] for r in found if r[0] == "a"} == {None, "r3", "r5"}
 
 
+def test_rows_move_twice_to_make_sessions(spark):
+    rows = [{"visitor": f"v{i % 9}", "adjustedTimestamp": H0 + i} for i in range(100)]
+    plan = sessions.visitor_sessions(lake_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_pairs_of_busy_visitors_are_made_in_blocks(spark, monkeypatch):
     rows = [{"visitor": v, "product": f"p{i}", "action": "page_view"} for v, n in (("x", 11), ("y", 11), ("z", 3)) for i in range(n)]
     whole = rows_of(sessions.related_products(lake_frame(spark, rows)))
