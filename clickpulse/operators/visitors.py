@@ -24,23 +24,27 @@ def number_visitors(lake: DataFrame) -> DataFrame:
 
 
 def visitor_bitmaps(lake: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Per product and hour, its visitors as bitmaps of 32,768 numbers each.
+    """Per product and hour, its visitors as bitmaps of 64 numbers each.
 
-    A product hour with only null visitors has one row without a bitmap.
+    An hour sees few of all visitors, so larger bitmaps would be nearly empty. A product hour with
+    only null visitors has one row without a bitmap.
     """
-    seen = lake.select(*PRODUCT_HOUR, "visitor").distinct().join(numbers, "visitor", "left")
-    return seen.groupBy(*PRODUCT_HOUR, F.expr("bitmap_bucket_number(number)").alias("piece")).agg(
-        F.when(F.max("number").isNotNull(), F.expr("bitmap_construct_agg(bitmap_bit_position(number))")).alias("visitors"))
+    bit = F.expr("shiftleft(1L, CAST(number & 63 AS INT))")
+    return (lake.select(*PRODUCT_HOUR, "visitor").join(numbers, "visitor", "left")
+            .groupBy(*PRODUCT_HOUR, F.shiftright("number", 6).alias("piece")).agg(F.bit_or(bit).alias("visitors")))
 
 
 def exact_visitors(bitmaps: DataFrame) -> DataFrame:
-    """Exact distinct visitors per hour and day, for each product and the whole site, from stored hours."""
+    """Exact distinct visitors per hour and day, for each product and the whole site, from stored hours.
+
+    All bitmaps of the same visitors meet in one task, which merges them for every group at once.
+    """
     hour, day, none = F.col("timestamp_hour"), day_bucket("timestamp_hour"), F.lit(None).cast("string")
     groups = F.array(*[F.struct(F.lit(scope).alias("scope"), product.alias("product"), F.lit(period).alias("period"), start.alias("period_start"))
                        for scope, product in (("product", F.col("product")), ("site", none)) for period, start in (("hour", hour), ("day", day))])
     keys = ["scope", "product", "period", "period_start"]
-    merged = (bitmaps.select(F.explode(groups).alias("g"), "piece", "visitors").select("g.*", "piece", "visitors")
-              .groupBy(*keys, "piece").agg(F.expr("bitmap_count(bitmap_or_agg(visitors))").alias("n")))
+    merged = (bitmaps.repartition("piece").select(F.explode(groups).alias("g"), "piece", "visitors").select("g.*", "piece", "visitors")
+              .groupBy(*keys, "piece").agg(F.coalesce(F.bit_count(F.bit_or("visitors")), F.lit(0)).alias("n")))
     return merged.groupBy(*keys).agg(F.sum("n").cast("long").alias("unique_visitors"))
 
 

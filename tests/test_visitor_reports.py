@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from clickpulse.operators import visitors as vis
 from clickpulse.plans.sql_functions import activity_day_over_day, register_functions
 from clickpulse.schemas import KAFKA_MESSAGE
@@ -28,6 +30,12 @@ def test_bitmaps_count_each_visitor_once(spark, scratch):
     assert len(found) == 16
 
 
+def test_an_hour_with_few_visitors_is_stored_small(spark):
+    table = lake(spark, [("A", h * H, f"v{h}", "x") for h in range(50)])
+    bitmaps = vis.visitor_bitmaps(table, vis.number_visitors(table).localCheckpoint())
+    assert bitmaps.agg(F.max(F.length(F.col("visitors").cast("string")))).first()[0] <= 20
+
+
 def test_returning_visitors_are_close(spark):
     rows = [("A", d * DAY, f"v{i}", "x") for d, span in ((0, range(30_000)), (1, range(20_000, 50_000)), (5, range(60_000, 60_010))) for i in span]
     found = {r[1:3]: r[3] for r in map(tuple, vis.returning_visitors(vis.daily_summaries(lake(spark, rows + [(None, 0, None, "x"), (None, DAY, "v1", "x")]))).collect()) if r[0]}
