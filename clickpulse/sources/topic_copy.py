@@ -25,6 +25,8 @@ from clickpulse.sources.topic import DEFAULT_TOPIC, one_per_offset, subscribe
 
 #: Offsets in one folder of a copy, and in one task of a micro-batch.
 BLOCK_OFFSETS = 200_000
+#: Messages that a task decodes at a time, and bytes of a row group, which it reads at once.
+BATCH_ROWS, ROW_GROUP_BYTES = 10_000, 4 << 20
 COLUMNS = [f.name for f in KAFKA_MESSAGE.fields]
 
 
@@ -32,7 +34,8 @@ def write_topic_copy(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC)
     """Store each message of ``topic`` once, by partition and block of offsets."""
     rows = one_per_offset(subscribe(messages, topic))
     rows = rows.withColumns({"p": F.col("partition"), "block": F.floor(F.col("offset") / BLOCK_OFFSETS)})
-    rows.repartition("p", "block").write.mode("append").partitionBy("p", "block").parquet(path)
+    (rows.repartition("p", "block").write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
+     .partitionBy("p", "block").parquet(path))
 
 
 class OffsetRange(InputPartition):
@@ -114,9 +117,10 @@ class TopicCopyReader(DataSourceStreamReader):
         files = ds.dataset(partition.folder, filesystem=self.fs, format="parquet")
         schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
                             ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC")), ("timestampType", pa.int32())])
-        for batch in files.to_batches(columns=COLUMNS, filter=wanted):
+        for batch in files.to_batches(columns=COLUMNS, filter=wanted, batch_size=BATCH_ROWS, batch_readahead=1, fragment_readahead=1, use_threads=False):
             if batch.num_rows:
                 yield batch.cast(schema)
+        pa.default_memory_pool().release_unused()  # the worker lives on, and its memory counts for the next task
 
 
 class TopicCopy(DataSource):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators.offsets import starting_offsets
 from clickpulse.plans import streaming_job as sjob
 from clickpulse.schemas import KAFKA_MESSAGE
+from clickpulse.sources import topic_copy
 from clickpulse.sources.topic_copy import read_topic_copy, write_topic_copy
 from clickpulse.streaming import jobs as sj
 
@@ -55,6 +56,14 @@ def test_a_topic_copy_is_read_from_any_offset_in_bounded_batches(spark, scratch)
     assert rows == [(0, o) for o in range(20, 30)] and sizes == [4, 4, 2]
 
 
+def test_a_topic_copy_is_decoded_in_small_pieces(spark, scratch):
+    write_topic_copy(messages(spark, range(25_000)), f"{scratch}/topic")
+    reader = topic_copy.TopicCopyReader({"path": f"{scratch}/topic"})
+    ranges = reader.partitions({"0": 0}, {"0": 25_000})
+    sizes = [batch.num_rows for r in ranges for batch in reader.read(r)]
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
+
+
 def test_removed_offsets_stop_the_stream_unless_told_otherwise(spark, scratch):
     write_topic_copy(messages(spark, range(10, 14)), f"{scratch}/topic")
     starts = json.dumps({"shop-clicks": {"0": 5}})
