@@ -77,7 +77,8 @@ def test_a_lake_folder_is_one_file_unless_it_is_large(spark, scratch, monkeypatc
         spark.conf.unset(merged)
     files = lambda name: [r.files for r in lk.files_per_partition_folder(spark, f"{scratch}/{name}").collect()]
     assert files("whole") == [1] * 20
-    assert len(files("dealt")) == 20 and all(1 < n <= 4 for n in files("dealt"))
+    dealt = files("dealt")  # some of a folder's four parts may meet in one task
+    assert len(dealt) == 20 and max(dealt) == 4 and sum(dealt) > 40
     assert rows_of(lk.read_lake(spark, f"{scratch}/dealt")) == rows_of(lk.read_lake(spark, f"{scratch}/whole")) == rows_of(lk.lake_rows(rows))
 
 
