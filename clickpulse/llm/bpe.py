@@ -1,7 +1,7 @@
 """Byte-level BPE encoding with a pair occurrence index, and decoding.
 
 A block of texts is cut into pieces that the tokenizer never joins, and each distinct piece is
-encoded once per task. New words of a block are encoded together: an index maps every adjacent
+encoded once per task. New words of a block are encoded many at a time: an index maps every adjacent
 symbol pair to all its positions, the active merge ranks are applied in ascending order, and each
 merge adds the pairs it creates to the lists of their own ranks.
 """
@@ -30,6 +30,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 REMEMBERED = 400_000
 #: The same for byte-level vocabularies, where the words within pieces are remembered as well.
 BYTE_PIECES, BYTE_WORDS = 150_000, 50_000
+#: New words that are encoded together. The index over their symbols takes many times their bytes.
+WORDS_TOGETHER = 10_000
 
 TEXT_BLOCK_BYTES = 4_000_000
 
@@ -136,7 +138,9 @@ class ByteBpe:
             known = {w: known[w] for w in dict.fromkeys(chain.from_iterable(parts)) if w in known}
         known.update({w: [special[w]] for w in new if w in special})
         new = [w for w in new if w not in special]
-        known.update(zip(new, self.encode_words(new)))
+        for at in range(0, len(new), WORDS_TOGETHER):
+            part = new[at:at + WORDS_TOGETHER]
+            known.update(zip(part, self.encode_words(part)))
         return [known[p[0]] if len(p) == 1 else [t for w in p for t in known[w]] for p in parts]
 
 
@@ -144,15 +148,11 @@ class Decoder:
     """The texts of token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
 
     def __init__(self, bytes_of: dict[int, bytes]):
-        texts = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
-        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.flat = np.frombuffer(b"".join(texts), np.uint8)
+        self.texts = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
 
     def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        at, ends = gather(self.sizes, ids)
-        data = self.flat[at].tobytes()
-        bounds = ends[offsets].tolist()
-        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
+        text_of, bounds = self.texts.__getitem__, offsets.tolist()
+        return pa.array([b"".join(map(text_of, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 class PieceIds:

@@ -11,11 +11,12 @@ below one in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.llm.text import ALPHANUMERIC, blocks, text_bytes, words
@@ -108,18 +109,14 @@ def search_shard(terms: np.ndarray, ends: np.ndarray, positions: np.ndarray, phr
             yield int(p), int(phrases.ends[p] - firsts[p]), starts
 
 
-def find_phrases(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
-    """``index`` with the matches of ``phrases`` in each shard, added to those of earlier searches.
+def search(phrases: Broadcast[Phrases], slop: int = 0) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's step that adds the matches of ``phrases`` in each shard to those of earlier searches.
 
     A match is a document of the shard, a range of its words, and the item it belongs to; the
     ranges of one item in one document are disjoint.
     """
-    if "matches" not in index.columns:
-        index = index.withColumn("matches", F.expr(f"cast(array() as {MATCHES})"))
-    broadcast = index.sparkSession.sparkContext.broadcast(phrases)
-
-    def task(batches) -> Iterator[pa.RecordBatch]:
-        wanted = broadcast.value
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = phrases.value
         for batch in batches:
             matches = []
             for row in range(batch.num_rows):
@@ -135,7 +132,7 @@ def find_phrases(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame
             at = batch.schema.get_field_index("matches")
             yield batch.set_column(at, "matches", pa.array(matches, batch.schema.field(at).type))
 
-    return index.mapInArrow(task, index.schema)
+    return task
 
 
 def shard_arrays(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
@@ -154,9 +151,14 @@ def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def per_document(index: DataFrame) -> DataFrame:
-    """One row per indexed document: its key, its words, those inside any match, and the items matched."""
+def per_document(index: DataFrame, searches: Sequence[Callable]) -> DataFrame:
+    """One row per indexed document: its key, its words, those inside any match, and the items matched.
+
+    All ``searches`` run in the same task, since each step of its own would keep one more Python worker.
+    """
     def task(batches) -> Iterator[pa.RecordBatch]:
+        for step in searches:
+            batches = step(batches)
         for batch in batches:
             for row in range(batch.num_rows):
                 counts = np.frombuffer(batch.column("counts")[row].as_py(), np.int64)
@@ -171,7 +173,8 @@ def per_document(index: DataFrame) -> DataFrame:
                     names=["key", "n_words", "n_hit", "items"])
 
     key_type = index.schema["keys"].dataType.elementType.simpleString()
-    return index.select("keys", "counts", "matches").mapInArrow(task, f"key {key_type}, n_words bigint, n_hit bigint, items array<string>")
+    index = index.withColumn("matches", F.expr(f"cast(array() as {MATCHES})"))
+    return index.mapInArrow(task, f"key {key_type}, n_words bigint, n_hit bigint, items array<string>")
 
 
 def contamination(index: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text", size: int = 13,
@@ -184,14 +187,16 @@ def contamination(index: DataFrame, benchmark: DataFrame, item: str = "item_id",
     and each part is sent to the tasks and searched in turn. Null item texts match nothing; a null
     id is left out of ``items``.
     """
-    ids, texts, held = [], [], 0
+    ids, texts, held, searches = [], [], 0, []
+    broadcast = index.sparkSession.sparkContext.broadcast
     rows = benchmark.select(F.col(item).cast("string"), F.col(text)).where(F.length(text) > 0)
     for name, words_ in rows.toLocalIterator():
         ids.append(name)
         texts.append(words_)
         held += len(words_)
         if held > PART_BYTES:
-            index = find_phrases(index, item_phrases(ids, texts, size), slop)
+            searches.append(search(broadcast(item_phrases(ids, texts, size)), slop))
             ids, texts, held = [], [], 0
-    found = per_document(find_phrases(index, item_phrases(ids, texts, size), slop))
+    searches.append(search(broadcast(item_phrases(ids, texts, size)), slop))
+    found = per_document(index, searches)
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))

@@ -5,7 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from clickpulse.llm import near_duplicates as near
+from clickpulse.llm import near_duplicates as near, phrase_index
+from clickpulse.llm.components import stored
 from clickpulse.llm.near_duplicates import near_duplicates
 from clickpulse.llm.phrase_index import build_index, contamination
 from clickpulse.llm.repeated_text import remove_repeated_text
@@ -94,6 +95,15 @@ def test_phrases_in_documents(spark):
         (0, 0, [], False), (0, 0, [], False), (1, 0, [], False)]
 
 
+def test_a_benchmark_in_parts_is_searched_in_one_step(spark, monkeypatch):
+    index = stored(build_index(documents(spark, ["one two three four", "five six", "seven"])), "index")
+    benchmark = spark.createDataFrame([("a", "one two"), ("b", "three four"), ("c", "six")], "item_id string, text string")
+    monkeypatch.setattr(phrase_index, "PART_BYTES", 1)
+    found = contamination(index, benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r.n_hit, r["items"]) for r in found.orderBy("key").collect()] == [(4, ["a", "b"]), (1, ["c"]), (0, [])]
+
+
 def test_phrases_with_slack(spark):
     index = build_index(documents(spark, ["alpha beta extra gamma", "gamma far from beta and alpha"]))
     benchmark = spark.createDataFrame([(1, "alpha beta gamma")], "item_id int, text string")

@@ -3,8 +3,10 @@
 import json
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +53,28 @@ def test_a_merge_that_makes_an_earlier_pair():
         assert own.encode_words([word])[0] == library.encode(word).ids
 
 
+def test_new_words_are_encoded_and_decoded_in_little_memory():
+    """Beside its result, neither step holds much more than the texts."""
+    text = definition("byte_bpe_50k.json")
+    own, decoder = bpe.ByteBpe(text), bpe.byte_decoder(text)
+    words = [f"{random.Random(i).getrandbits(40):x}" for i in range(60_000)]  # made up
+    size = sum(map(len, words))
+    tracemalloc.start()
+    try:
+        coded = own.encode_pieces(words)
+        held, peak = tracemalloc.get_traced_memory()
+        assert peak - held < 35 * size
+        ids, ends = np.array([t for tokens in coded for t in tokens], np.int32), np.cumsum([0, *map(len, coded)])
+        decoder(ids[:1], np.array([0, 1]))  # loads modules on first use
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        texts = decoder(ids, ends[::100])
+        assert tracemalloc.get_traced_memory()[1] - held < 12 * size
+    finally:
+        tracemalloc.stop()
+    assert texts.to_pylist() == ["".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+
+
 def test_token_files_hold_library_ids_in_order(spark, odd_docs, scratch):
     text = definition("word_bpe_49k.json")
     library = Tokenizer.from_str(text)
