@@ -155,8 +155,12 @@ class ArchiveWriter:
         msgs = one_per_offset(batch) if self.dedupe_copies else batch
         ranges = msgs.groupBy("topic", "partition").agg(
             F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"))
-        decoded = decode(msgs).join(F.broadcast(ranges), ["topic", "partition"]).persist()
+        # Only the quarantine needs raw payloads.
+        decoded = decode(msgs).drop("key", "timestampType").withColumn("value", F.when(F.col("payload_status") == BAD, F.col("value")))
+        decoded = decoded.join(F.broadcast(ranges), ["topic", "partition"]).persist()
         try:
+            # Fill the cache before two branches of one plan ask for it at once and both decode the batch.
+            decoded.count()
             good = lake_rows(with_hour(decoded.where(F.col("payload_status") == GOOD))
                              .withColumnRenamed("partition", "kafkaPartition"))
             if retry and path_exists(spark, self.lake_path):
@@ -300,6 +304,17 @@ def serve_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{SERVED_PROPERTY}' = 'true') AS {query}")
 
 
+def updated_rows(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` with the rows of ``updates`` in place of those with the same keys, and its new ones.
+
+    The plan reads ``updates`` in one place only. For a second one, Spark would not use a micro-batch's
+    cached rows, but aggregate the batch and save its state again.
+    """
+    new = updates.withColumn("_updated", F.lit(True))
+    both = stored.join(new, [stored[k].eqNullSafe(new[k]) for k in keys], "full_outer")
+    return both.select(*[F.when(new["_updated"], new[c]).otherwise(stored[c]).alias(c) for c in updates.columns])
+
+
 #: Rows of one hour that go into one file of a served table.
 SERVED_FILE_ROWS = 1_000_000
 POINTER = "timestamp_hour bigint, batch bigint, n_rows bigint, newest bigint"
@@ -359,8 +374,7 @@ class HourlyServedTable:
             if old:
                 stored = (spark.read.schema(updates.schema).option("basePath", f"{self.path}/hours")
                           .parquet(*[self._folder(pointer[h][1], h) for h in old]).select(updates.columns))
-                same = [stored[k].eqNullSafe(updates[k]) for k in self.keys]
-                merged = stored.join(updates.select(*self.keys), same, "left_anti").unionByName(updates)
+                merged = updated_rows(stored, updates, self.keys)
             files = {h: -(-n // SERVED_FILE_ROWS) for h, n in rows.items()}
             share = F.element_at(F.create_map(*[F.lit(x) for item in files.items() for x in item]), F.col("timestamp_hour"))
             (merged.repartition(sum(files.values()), "timestamp_hour", F.pmod(F.xxhash64(*self.keys), share))
@@ -565,13 +579,9 @@ class LatestPerKey:
         folder = f"{self.root}/{self.name}"
         path = f"{folder}/version={batch_id}"
         previous_path = latest_version(spark, folder, batch_id)
-        updates = batch
+        merged = batch
         if previous_path is not None:
-            previous = spark.read.parquet(previous_path)
-            cond = [previous[k].eqNullSafe(updates[k]) for k in self.keys]
-            merged = previous.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
-        else:
-            merged = updates
+            merged = updated_rows(spark.read.parquet(previous_path), batch, self.keys)
         merged.where(~F.col("expired")).write.mode("overwrite").parquet(path)
         spark.read.parquet(path).createOrReplaceGlobalTempView(self.name)
 

@@ -203,6 +203,19 @@ def test_hourly_served_table_updates_only_touched_hours(spark, scratch):
     assert len(os.listdir(f"{scratch}/tables/hourly_counts/hours/batch=0")) >= 2
 
 
+def test_a_served_batch_is_aggregated_once(spark, scratch):
+    src = f"{scratch}/topic"
+    # Each batch updates both products of an hour; from the second one on, that hour is already served.
+    write_batch_files(src, [[message_row(n, 0, 2 * n + i, event_payload(H0, "page_view", f"v{n}", product))
+                             for i, product in enumerate([None, "A"])] for n in range(3)])
+    q = sj.serve_hourly(sj.running_activity_and_sketches(sj.event_stream(_source(spark, src))), f"{scratch}/tables",
+                        {"once_counts": sj.activity_view}, f"{scratch}/ck", "availableNow")
+    assert q.awaitTermination(300)
+    served = sj.read_served(spark, "once_counts").select("product", "page_view_count").collect()
+    assert {tuple(r) for r in served} == {(None, 3), ("A", 3)} and len(served) == 2
+    assert [p.stateOperators[0].numRowsUpdated for p in q.recentProgress if p.numInputRows] == [2, 2, 2]
+
+
 def test_sliding_window_stores_only_what_each_batch_updates(spark, scratch):
     schema = "product string, timestamp_hour bigint, page_view_count bigint, last_slot bigint"
     batches = [[("A", H0, 1, 10), (None, H0, 1, 10)], [("B", H0, 1, 12)], [], [("B", H0, 2, 16)], [("C", H0, 1, 3)], [("A", H0, 2, 17)], [("C", H0, 2, 40)], [("D", H0, 1, 41)]]
